@@ -125,12 +125,23 @@ def _json_entries(text: Column) -> Column:
     marked = F.concat(F.lit("["), F.regexp_replace(text, _JSON_STRING, '""'), F.lit(',{"end":0}]'))
 
     def entry(member: Column, outline: Column) -> Column:
-        value = member["value"]
-        as_json = F.coalesce(F.when(outline == "", json_text(value)), value, F.lit("null"))
-        return _entry(member["key"], value, as_json)
+        key, value = member["key"], member["value"]
+        other = _without_surrogate_escapes(value)
+        return F.when(outline == "", _entry(key, value, json_text(value))).otherwise(
+            _entry(key, other, F.coalesce(other, F.lit("null")))
+        )
 
     def entries(outlines: Column) -> Column:
         ends_there = F.map_contains_key(F.get(outlines, 1), "end")
         return F.when(ends_there, F.zip_with(members, F.map_values(F.get(outlines, 0)), entry))
 
     return bind(F.from_json(marked, "array<map<string,string>>", _STRICT_JSON), entries)
+
+
+def _without_surrogate_escapes(json: Column) -> Column:
+    """Restore the emoji and other astral characters that ``from_json`` escapes in a nested value.
+
+    The JSON is quoted as a string in all but those escapes, and that string is then decoded.
+    """
+    quoted = F.regexp_replace(F.to_json(F.array(json)), r"(\\{4})|\\(\\uD[89A-F])", "$1$2")
+    return F.when(json.contains("\\uD"), F.get_json_object(quoted, "$[0]")).otherwise(json)

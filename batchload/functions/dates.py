@@ -40,10 +40,7 @@ def parse_series_time(text: ColumnOrName) -> Column:
 
 def parse_instant(text: ColumnOrName) -> Column:
     """``YYYY-MM-DD[(T| )HH:MM:SS[Z| UTC|+HH:MM]]`` in UTC, with the offset applied."""
-    offset = F.regexp_extract(text, rf"({_OFFSET})\z", 1)
-    zone = F.coalesce(F.nullif(offset, F.lit("")), F.lit("+00:00"))
-    in_utc = wall_clock(F.substring(text, 1, 19)) - zone.try_cast("interval hour to minute")
-    return F.when(matches(text, f"{_DATE}(?:[T ]{_CLOCK}(?:Z| UTC|{_OFFSET})?)?"), in_utc)
+    return F.when(matches(text, f"{_DATE}(?:[T ]{_CLOCK}(?:Z| UTC|{_OFFSET})?)?"), utc_clock(text))
 
 
 def parse_typed_time(text: ColumnOrName) -> Column:
@@ -73,6 +70,13 @@ def wall_clock(text: ColumnOrName) -> Column:
     return column(text).try_cast("timestamp_ntz")
 
 
+def utc_clock(text: ColumnOrName) -> Column:
+    """ISO text as a time in UTC. Text without an offset is taken to be in UTC already."""
+    at_end = F.lit(rf"{_OFFSET}\z")
+    offset = F.coalesce(F.regexp_substr(text, at_end), F.lit("+00:00"))
+    return wall_clock(F.regexp_replace(text, at_end, "")) - offset.cast("interval hour to minute")
+
+
 def month_number(name: Column) -> Column:
     """1 to 12 for an English month name in any case, full or abbreviated."""
     short_names = ",".join(month[:3].lower() for month in MONTHS)

@@ -14,11 +14,13 @@ _MONTH_NAME = rf"(?<![a-z])({_MONTH_WORDS})(?![a-z])"
 _ORDINAL_DAY = r"(?<![\d'])(\d\d?)(?:st|nd|rd|th)?(?!\d)"
 _YEAR = r"(\d{4}|'?\d\d)(?!\d)"
 _GAP = r"[\s,./-]*+(?:of\s++)?"
+_ZONE_NAME = r"(?!oct|sept)(?:z|utc|msk|[a-z]{1,4}t)\b"
+_ZONE_OFFSET = r"[+-]\d\d?(?::?\d\d)?(?![\d-])"
 
 # A time of day, with what may trail it. The groups are hour, minute, second and half of the day.
 _FREE_CLOCK = (
     r"(?<![\d:])(\d\d?)(?=:\d|\s*+[ap]\.?m\b)(?::(\d\d?)(?::(\d\d?(?:\.\d++)?))?)?"
-    r"(?:\s*+([ap])\.?m\b\.?)?(?:\s*+(?:gmt|utc)?[+-]\d\d?(?::?\d\d)?(?![\d-]))?"
+    rf"(?:\s*+([ap])\.?m\b\.?)?(?:\s*+{_ZONE_NAME})?(?:\s*+{_ZONE_OFFSET})?"
 )
 _COMPACT_TIME = r"(?<!\d)(\d{8})t?(\d\d)(\d\d)(\d\d)(?!\d)"
 

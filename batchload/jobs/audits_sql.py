@@ -46,7 +46,8 @@ WITH source AS (
 stored AS (SELECT {day("observed_at")} AS day, * FROM dw_readings),
 findings AS (
     SELECT s.day, 'source' AS side,
-        CASE count(d.reading_id) WHEN 0 THEN 'missing' WHEN 1 THEN NULL ELSE 'doubled' END AS finding
+        CASE count(d.reading_id) WHEN 0 THEN 'missing' WHEN 1 THEN NULL
+             ELSE 'doubled' END AS finding
     FROM source s
     LEFT JOIN stored d ON d.reading_id = s.reading_id AND d.day IS NOT DISTINCT FROM s.day
     GROUP BY s.day, s.reading_id

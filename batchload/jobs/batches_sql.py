@@ -15,7 +15,8 @@ FROM (
 PARSED_BATCHES = f"""
 WITH {REQUEST_KEYS}
 SELECT request_id, key AS batch_key,
-    CASE WHEN notation IS NULL THEN 'bad' WHEN key IS NULL THEN 'empty' ELSE 'parsed' END AS outcome,
+    CASE WHEN notation IS NULL THEN 'bad' WHEN key IS NULL THEN 'empty'
+         ELSE 'parsed' END AS outcome,
     as_text AS batch_value, start_time
 FROM requests LEFT JOIN request_keys USING (request_id)"""
 

@@ -39,7 +39,7 @@ CLEAN_REPORTS = Schema(
 def rows_to_table_cleaned(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, load_time: datetime = LOAD_TIME
 ) -> DataFrame:
-    """Replace the table ``clean_reports`` by the field reports with their day and ZIP code cleaned."""
+    """Replace ``clean_reports`` by the field reports, with their day and ZIP code cleaned."""
     transforms = Transforms(
         renames={"day_text": "day"},
         row_hook=partial(cleaning.sentinels_to_null, sentinels=[""]),
@@ -76,7 +76,8 @@ def date_parse_free_form(
     """
     signed_at = parse_free_time("signed_text", load_time.year).alias("signed_at")
     reports = read_table(spark, data_dir, "field_reports")
-    return reports.select("report_id", "signed_text", signed_at).select("*", *_truncations("signed_at"))
+    parsed = reports.select("report_id", "signed_text", signed_at)
+    return parsed.select("*", *_truncations("signed_at"))
 
 
 def period_floor(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,7 +177,9 @@ def user_hooks(spark: SparkSession, data_dir: str) -> DataFrame:
             "complete": rows["value_int"].isNotNull() & rows["value_num"].isNotNull(),
         },
     )
-    return transforms.apply(read_table(spark, data_dir, "readings"), partial(conform, schema=schema))
+    return transforms.apply(
+        read_table(spark, data_dir, "readings"), partial(conform, schema=schema)
+    )
 
 
 def _truncations(time: str) -> list[Column]:

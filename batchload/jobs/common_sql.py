@@ -202,7 +202,8 @@ checked AS (
              WHEN batch_time IS NULL THEN 'not_a_time'
              WHEN date_trunc(grain, batch_time) <> batch_time THEN 'not_rounded'
         END AS reason
-    FROM requests LEFT JOIN shapes USING (request_id) LEFT JOIN jobs ON jobs.job_id = requests.job_id
+    FROM requests LEFT JOIN shapes USING (request_id)
+    LEFT JOIN jobs ON jobs.job_id = requests.job_id
 )"""
 
 PERIOD_READINGS = f"""

@@ -33,7 +33,7 @@ from batchload.sinks.points import SeriesSink, series_table
 from batchload.sinks.table import TableSink
 from batchload.sources.delimited import PIPES, Dialect, assemble_records, read_lines, read_records
 from batchload.storage import scratch_folder
-from batchload.streaming.increments import catch_up
+from batchload.streaming.increments import arriving_files, catch_up
 
 CSV_HEADER = "id day city zip_code attribute value_int value_numeric value_float remark".split()
 CSV_RENAMES = {"attribute": "condition", "value_numeric": "value_num"}
@@ -73,7 +73,9 @@ def csv_to_table_append(
     """Append CSV files to the typed table ``delivered_readings``, each whole or not at all."""
     output = Output(records.sparkSession, out_dir)
     rows = _accept_files(records, Layout(DELIVERED, renames=CSV_RENAMES), output)
-    schema = Schema({"file_id": INTEGER, **DELIVERED.columns, "dw_created": TIME, "dw_updated": TIME})
+    schema = Schema(
+        {"file_id": INTEGER, **DELIVERED.columns, "dw_created": TIME, "dw_updated": TIME}
+    )
     table = output.table("delivered_readings", schema.struct)
     TableSink(table, strategy=Strategy.APPEND, schema=schema).write(rows, load_time=load_time)
     return table.read()
@@ -89,11 +91,11 @@ def csv_to_table_quarantine(
     )
     layout = Layout(schema, null_texts=NULL_TEXTS, exact_width=True)
     rows, refused = accept_records(read_table(spark, data_dir, "csv_lines"), layout)
-    quarantined = output.replace("quarantine", refused)
-    loaded = output.replace("checked_readings", rows)
-    return quarantined.selectExpr("line_id", "file_id", "reason AS outcome", "bad_column").unionByName(
-        loaded.withColumn("outcome", F.lit("loaded")), allowMissingColumns=True
+    quarantined = output.replace("quarantine", refused).selectExpr(
+        "line_id", "file_id", "reason AS outcome", "bad_column"
     )
+    loaded = output.replace("checked_readings", rows).withColumn("outcome", F.lit("loaded"))
+    return quarantined.unionByName(loaded, allowMissingColumns=True)
 
 
 def csv_to_csv_overwrite(
@@ -167,7 +169,9 @@ def psv_to_points(records: DataFrame, out_dir: str | None = None) -> DataFrame:
     sink = SeriesSink(table, PointShape("feed", time_column="day"), sequence="line_id")
     sink.write(rows.drop("file_id"))
     tags = "array_join(transform(map_entries(tags), tag -> concat(tag.key, '=', tag.value)), ',')"
-    return sink.read().selectExpr("point_time", f"{tags} AS tags", "explode(values) AS (field, number)")
+    return sink.read().selectExpr(
+        "point_time", f"{tags} AS tags", "explode(values) AS (field, number)"
+    )
 
 
 def csv_scan_named(records: DataFrame, out_dir: str | None = None) -> DataFrame:
@@ -180,7 +184,9 @@ def csv_scan_named(records: DataFrame, out_dir: str | None = None) -> DataFrame:
     return _accept_files(records, layout, Output(records.sparkSession, out_dir)).drop("line_id")
 
 
-def csv_scan_positional(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def csv_scan_positional(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Read pipe-separated files whose layout is unknown, as one row per field."""
     fields, refused = positional_fields(read_table(spark, data_dir, "psv_lines"), PIPES)
     Output(spark, out_dir).report("refused_files", refused)
@@ -193,7 +199,7 @@ def csv_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_feed_files(spark: SparkSession, inbox: str, out_dir: str | None = None) -> DataFrame:
-    """Append the pipe-separated files that reached ``inbox`` since the last call, each exactly once.
+    """Append the pipe-separated files that are new in ``inbox``, each exactly once.
 
     A delivery must be moved into the folder whole. A refused one never holds up the others.
     """
@@ -207,7 +213,8 @@ def stream_feed_files(spark: SparkSession, inbox: str, out_dir: str | None = Non
             records = assemble_records(lines, scratch, PIPES, delivery_number)
             sink.write(_accept_files(records, layout, output, increment), increment=increment)
 
-    catch_up(read_lines(spark.readStream, inbox, PIPES), output.progress_path("feed_files"), load)
+    stream = read_lines(arriving_files(spark), inbox, PIPES)
+    catch_up(stream, output.progress_path(sink.name), load)
     return sink.table.read()
 
 

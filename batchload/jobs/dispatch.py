@@ -27,6 +27,7 @@ from batchload.plans.job import RunClock
 from batchload.schema import INTEGER, TEXT, TIME, Schema, numeric
 from batchload.sinks.base import INPUT_MESSAGE, Strategy
 from batchload.sinks.parquet_table import Increment, Partitioning
+from batchload.sinks.run_log import RunLog
 from batchload.sinks.table import TableSink
 from batchload.storage import checkpoint
 from batchload.streaming.increments import catch_up, first_deliveries
@@ -60,11 +61,13 @@ def run_job(
         if current is None:
             raise BatchError(f"{job_id!r} is no job, or its time zone is unknown")
         batch_text = current.batch
-    request = spark.createDataFrame([(None, None, job_id, batch_text)], SOURCE_TABLES["load_requests"])
+    request = spark.createDataFrame(
+        [(None, None, job_id, batch_text)], SOURCE_TABLES["load_requests"]
+    )
     checked = require_valid(request, jobs)
     output = Output(spark, out_dir)
     if not queue:
-        return _run_requests(checked, data_dir, output, load_time)
+        return _run_requests(checked, data_dir, output, _full_history(output, data_dir), load_time)
     batch = checked.select("job_id", time_batch_json("batch_time").alias("batch"))
     enqueue(batch, output.queue)
     return batch
@@ -76,7 +79,8 @@ def job_run_requests(
     """Run all load requests and return how each fared. A refused one stops no other."""
     jobs = read_table(spark, data_dir, "job_defs")
     checked = checkpoint(validate_requests(distinct_requests(spark, data_dir), jobs))
-    return _run_requests(checked, data_dir, Output(spark, out_dir), load_time)
+    output = Output(spark, out_dir)
+    return _run_requests(checked, data_dir, output, output.history(), load_time)
 
 
 def schedule_enqueue_ready(
@@ -85,9 +89,10 @@ def schedule_enqueue_ready(
     """One scheduling pass: enqueue the current batch of every job that is ready for it."""
     output = Output(spark, out_dir)
     jobs = read_table(spark, data_dir, "job_defs")
-    history = output.history(start_from=table_path(data_dir, "job_runs"))
+    history = _full_history(output, data_dir)
     output.report("faulty_jobs", faulty_jobs(jobs))
-    batches = checkpoint(ready(current_batches(jobs, now), history.read()).select("job_id", "batch"))
+    due = ready(current_batches(jobs, now), history.read())
+    batches = checkpoint(due.select("job_id", "batch"))
     enqueue(batches, output.queue)
     return batches.withColumn("payload", payload())
 
@@ -100,7 +105,7 @@ def scheduled_catch_up(
     The runs are recorded after the data is stored. A stop in between only repeats the upsert.
     """
     output, clock = Output(spark, out_dir), RunClock(now)
-    history = output.history(start_from=table_path(data_dir, "job_runs"))
+    history = _full_history(output, data_dir)
     jobs = read_table(spark, data_dir, "job_defs").where("schedule = 'once'")
     owed = checkpoint(ready(batches_so_far(jobs, now), history.read()).select(*_RUN, "grain"))
     summaries = _with_totals(owed, data_dir)
@@ -115,8 +120,9 @@ def worker_queue_stream(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, load_time: datetime = LOAD_TIME
 ) -> DataFrame:
     """The worker: run the load requests that arrived since its last start, each exactly once."""
+    output = Output(spark, out_dir)
     requests = stream_table(spark, data_dir, "load_requests")
-    return _work_off(requests, "load_requests", data_dir, Output(spark, out_dir), load_time)
+    return _work_off(requests, "load_requests", data_dir, output, output.history(), load_time)
 
 
 def work_off_queue(
@@ -124,12 +130,27 @@ def work_off_queue(
 ) -> DataFrame:
     """Run what ``run_job`` and ``schedule_enqueue_ready`` have put in the queue of ``out_dir``."""
     output = Output(spark, out_dir)
-    requests = queued_requests(spark.readStream, output.queue)
-    return _work_off(requests, "queue", data_dir, output, load_time)
+    requests = queued_requests(spark, output.queue)
+    history = _full_history(output, data_dir)
+    return _work_off(requests, "queue", data_dir, output, history, load_time)
+
+
+def schedule_and_work(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, now: datetime = SCHEDULE_TIME
+) -> DataFrame:
+    """One whole cycle: enqueue the jobs that are ready, then let the worker run the queue."""
+    out_dir = Output(spark, out_dir).root
+    schedule_enqueue_ready(spark, data_dir, out_dir, now)
+    return work_off_queue(spark, data_dir, out_dir, now)
+
+
+def _full_history(output: Output, data_dir: str) -> RunLog:
+    """The job's history, begun as a copy of the runs so far."""
+    return output.history(start_from=table_path(data_dir, "job_runs"))
 
 
 def _run_requests(
-    checked: DataFrame, data_dir: str, output: Output, load_time: datetime
+    checked: DataFrame, data_dir: str, output: Output, history: RunLog, load_time: datetime
 ) -> DataFrame:
     """Replace the roll-up per weather of each validly requested batch, and record the runs."""
     clock = RunClock(load_time)
@@ -142,24 +163,32 @@ def _run_requests(
     sink = TableSink(table, strategy=Strategy.REPLACE_PARTITION, schema=WEATHER_ROLLUPS)
     sink.write(batches.join(totals, "period"), batches.select("job_id", "batch"))
 
-    sizes = totals.groupBy("period").agg(F.count("*").alias("groups"), F.sum("readings").alias("readings"))
+    sizes = totals.groupBy("period").agg(
+        F.count("*").alias("groups"), F.sum("readings").alias("readings")
+    )
     ran = valid.join(lookup_table(sizes), "period", "left").fillna(0, ["groups", "readings"])
     runs = _successes(ran, F.col("groups"), table.name)
-    output.history().record(runs, clock.start, clock.now())
+    history.record(runs, clock.start, clock.now())
 
     refused = requests.where("reason IS NOT NULL").selectExpr(
         "request_id", "job_id", "IF(reason = 'unknown_job', reason, 'invalid_batch') AS status"
     )
-    results = runs.select("request_id", "job_id", "status", "batch_time", "rows_processed", "readings")
+    results = runs.select(
+        "request_id", "job_id", "status", "batch_time", "rows_processed", "readings"
+    )
     return results.unionByName(refused, allowMissingColumns=True)
 
 
 def _work_off(
-    requests: DataFrame, stream: str, data_dir: str, output: Output, load_time: datetime
+    requests: DataFrame,
+    stream: str,
+    data_dir: str,
+    output: Output,
+    history: RunLog,
+    load_time: datetime,
 ) -> DataFrame:
     """Upsert a summary per requested batch, which also counts how often the batch has run."""
     jobs = read_table(output.spark, data_dir, "job_defs")
-    history = output.history()
     table = output.table("worker_summaries", COUNTED_SUMMARIES.struct, _BY_BATCH_MONTH)
     sink = TableSink(
         table,
@@ -174,7 +203,9 @@ def _work_off(
         arrived = arrived.withColumn("created_at", F.col("requested_at"))
         fresh = first_deliveries(arrived, "request_id", history.table)
         checked = checkpoint(validate_requests(fresh, jobs))
-        skipped = checked.where("reason IS NOT NULL").select("request_id", "job_id", "batch_text", "reason")
+        skipped = checked.where("reason IS NOT NULL").select(
+            "request_id", "job_id", "batch_text", "reason"
+        )
         output.report("skipped_requests", skipped, increment)
 
         valid = checked.where("reason IS NULL").withColumn("batch", time_batch_json("batch_time"))
@@ -206,8 +237,8 @@ def _totals_for(batches: DataFrame, data_dir: str, *tags: str) -> DataFrame:
 
 
 def _with_totals(batches: DataFrame, data_dir: str) -> DataFrame:
-    totals = _totals_for(batches, data_dir)
-    return batches.withColumn("period", _period()).join(totals, "period", "left").fillna(0, ["readings"])
+    periods = batches.withColumn("period", _period())
+    return periods.join(_totals_for(batches, data_dir), "period", "left").fillna(0, ["readings"])
 
 
 def _successes(batches: DataFrame, rows: Column, table: str) -> DataFrame:

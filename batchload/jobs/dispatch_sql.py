@@ -3,7 +3,8 @@
 from batchload.jobs.common_sql import CHECKED_REQUESTS, GRAINS, PERIOD_READINGS, time_batch
 from batchload.jobs.history_sql import DUE, IS_READY, TIME_JOBS
 
-_ITS_PERIOD = "p.grain IS NOT DISTINCT FROM b.grain AND period_start IS NOT DISTINCT FROM batch_time"
+_ITS_PERIOD = """
+    p.grain IS NOT DISTINCT FROM b.grain AND period_start IS NOT DISTINCT FROM batch_time"""
 
 REQUEST_RESULTS = f"""
 WITH {CHECKED_REQUESTS}, {PERIOD_READINGS}
@@ -22,13 +23,24 @@ FROM checked b LEFT JOIN periods p ON {_ITS_PERIOD}
 WHERE reason IS NULL
 GROUP BY ALL"""
 
-READY_PAYLOADS = f"""
-WITH {TIME_JOBS},
+_CURRENT_BATCHES = f"""
+{TIME_JOBS},
 batches AS (
-    SELECT job_id, schedule, {time_batch("current_batch")} AS batch FROM time_jobs
+    SELECT job_id, schedule, grain, current_batch AS batch_time,
+        {time_batch("current_batch")} AS batch
+    FROM time_jobs
     UNION ALL
-    SELECT job_id, schedule, '{{}}' FROM job_defs WHERE (grain IN {GRAINS}) IS NOT TRUE
-)
+    SELECT job_id, schedule, NULL, NULL, '{{}}' FROM job_defs WHERE (grain IN {GRAINS}) IS NOT TRUE
+)"""
+
+READY_SUMMARIES = f"""
+WITH {_CURRENT_BATCHES}, {PERIOD_READINGS}
+SELECT job_id, batch_time, CAST(1 AS BIGINT) AS runs, coalesce(readings, 0) AS readings, total
+FROM batches b LEFT JOIN periods p ON {_ITS_PERIOD}
+WHERE {IS_READY}"""
+
+READY_PAYLOADS = f"""
+WITH {_CURRENT_BATCHES}
 SELECT job_id, batch, '{{"batch":' || batch || ',"job_id":' || to_json(job_id) || '}}' AS payload
 FROM batches b WHERE {IS_READY}"""
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchload.functions.periods import moment
+from batchload.jobs.output import LOAD_TIME
 from batchload.jobs.tables import read_table
 from batchload.operators import history
 from batchload.operators.lineage import reload_order
@@ -28,6 +29,13 @@ def history_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.batch_status(read_table(spark, data_dir, "job_runs")).drop("failed_runs")
 
 
+def history_pending_runs(
+    spark: SparkSession, data_dir: str, now: datetime = LOAD_TIME
+) -> DataFrame:
+    """List the pending runs, which hold back their batches, and tell which of them look dead."""
+    return history.pending_runs(read_table(spark, data_dir, "job_runs"), now)
+
+
 def history_last_ended(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the last ended run of every job and batch."""
     runs = read_table(spark, data_dir, "job_runs").select(

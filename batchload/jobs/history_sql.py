@@ -1,6 +1,6 @@
 """What the history reports must return, in DuckDB SQL."""
 
-from batchload.jobs.common_sql import GRAINS, day, floor, local_time, time_batch
+from batchload.jobs.common_sql import GRAINS, LOAD_TIME, day, floor, local_time, time_batch
 
 _CLOCK = local_time("TIMESTAMP '2024-03-15 23:30:00'", "zones.name")
 
@@ -68,6 +68,17 @@ SELECT job_id, batch, count(*) AS runs,
     pending_runs > 0 AS has_pending, bool_or(status = 'success') AS was_successful
 FROM job_runs GROUP BY job_id, batch"""
 
+PENDING_RUNS = f"""
+SELECT run_id, job_id, batch, status,
+    coalesce(IF(status = 'running', started_at, queued_at), updated_at) AS pending_since,
+    (epoch_us({LOAD_TIME}) - epoch_us(pending_since)) / 1e6 AS pending_secs,
+    EXISTS (
+        SELECT 1 FROM job_runs later
+        WHERE later.job_id = r.job_id AND later.batch = r.batch
+            AND later.status IN ('success', 'error') AND later.created_at > r.created_at
+    ) AS superseded
+FROM job_runs r WHERE status IN ('queued', 'running')"""
+
 LAST_ENDED_RUNS = """
 SELECT job_id, batch, run_id, status, ended_at, rows_processed, message
 FROM job_runs WHERE status IN ('success', 'error')

@@ -19,7 +19,8 @@ def _reloaded(batches: str, same_batch: str = "b.day = t.obs_day") -> str:
 
 
 def _days(first: str, last: str) -> str:
-    return f"unnest(generate_series(TIMESTAMP '{first}', TIMESTAMP '{last}', INTERVAL 1 DAY)) AS day"
+    days = f"generate_series(TIMESTAMP '{first}', TIMESTAMP '{last}', INTERVAL 1 DAY)"
+    return f"unnest({days}) AS day"
 
 
 DAY_RELOADED = _reloaded("SELECT TIMESTAMP '2024-03-10' AS day")

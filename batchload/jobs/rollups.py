@@ -77,7 +77,9 @@ def rollup_late_refresh(
     _build_if_new(refresh, readings, "station_id", since)
 
     is_new = F.col("received_at") >= moment(since)
-    touched_days = lookup_table(readings.where(is_new).selectExpr("date(observed_at) AS day").distinct())
+    touched_days = lookup_table(
+        readings.where(is_new).selectExpr("date(observed_at) AS day").distinct()
+    )
     of_those_days = in_batch(readings, touched_days, {"day": "observed_at"})
     totals = _daily_totals(of_those_days, "station_id", F.bool_or(is_new).alias("touched"))
     refresh.write(totals.where("touched"), load_time=load_time)
@@ -94,7 +96,9 @@ def rollup_time_buckets(
     """Count and sum the readings per bucket of a time range, showing empty buckets too."""
     readings = read_table(spark, data_dir, "readings")
     span = TimeRange("observed_at", start, end)
-    return rollups.time_buckets(readings, span, width, n=F.count("value_int"), total=F.sum("value_num"))
+    return rollups.time_buckets(
+        readings, span, width, n=F.count("value_int"), total=F.sum("value_num")
+    )
 
 
 def rollup_by_tag(

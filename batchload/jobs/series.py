@@ -82,8 +82,9 @@ def series_to_table_upsert(
             "value": parse_text("value", SERIES_READINGS.columns["value"]),
         }
     )
+    by_month = Partitioning("point_time", "month")
     sink = TableSink(
-        output.table("series_readings", SERIES_READINGS.struct, Partitioning("point_time", "month")),
+        output.table("series_readings", SERIES_READINGS.struct, by_month),
         strategy=Strategy.UPSERT,
         schema=SERIES_READINGS,
         order_by=("result_id", "tuple_no"),
@@ -108,17 +109,20 @@ def series_to_points_hourly(
     shape = PointShape(schema=schema, series_column="series")
     samples = flatten(results, ["time", "city", "value"]).select(
         F.concat("series_name", F.lit("_1h")).alias("series"),
-        shape.tag(F.col("city")).alias("city"),
+        "city",
         parse_series_time("time").alias("time"),
         parse_text("value", FLOAT).alias("value"),
     )
-    hourly = samples.groupBy("series", "city", floor_time("time", "hour").alias("time")).agg(
+    hour = floor_time("time", "hour").alias("time")
+    hourly = samples.groupBy("series", shape.tag(F.col("city")).alias("tag"), hour).agg(
+        # Any one spelling of the city will do, since the sink turns each into this same tag.
+        F.any_value("city").alias("city"),
         F.count("value").alias("samples"),
         F.min("value").alias("lowest"),
         F.max("value").alias("highest"),
     )
     sink = SeriesSink(series_table(spark, output.table_path("hourly_points"), "month"), shape)
-    sink.write(hourly.dropna(subset=["series", "time", "lowest"]))
+    sink.write(hourly.drop("tag").dropna(subset=["series", "time", "lowest"]))
     return sink.read().select(
         "series", "tags.city", "point_time", "values.samples", "values.lowest", "values.highest"
     )
@@ -156,7 +160,9 @@ def points_line_export(spark: SparkSession, data_dir: str, out_dir: str | None =
     return sink.read(spark)
 
 
-def points_inferred(spark: SparkSession, data_dir: str, load_time: datetime = LOAD_TIME) -> DataFrame:
+def points_inferred(
+    spark: SparkSession, data_dir: str, load_time: datetime = LOAD_TIME
+) -> DataFrame:
     """Turn the free cells of each field report into a point, and list its tags and values."""
     reports = read_table(spark, data_dir, "field_reports").select("report_id", "cells").distinct()
     points = cells_to_points(reports, "cells", PointShape("field_reports"), load_time)

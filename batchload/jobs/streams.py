@@ -12,12 +12,13 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from batchload.functions.periods import floor_time
 from batchload.jobs.output import LOAD_TIME, Output
 from batchload.jobs.reloads import READING_TO_WAREHOUSE
 from batchload.jobs.series import WEATHER_POINT
-from batchload.jobs.tables import read_table, stream_table, table_path
+from batchload.jobs.tables import SOURCE_TABLES, stream_table, table_path
 from batchload.jobs.warehouse import BY_OBS_DAY, WAREHOUSE
 from batchload.operators.history import event_states
 from batchload.operators.points import PointShape
@@ -51,9 +52,9 @@ def stream_upsert(
     newer one, and a redelivered change without a key from being inserted twice.
     """
     output = Output(spark, out_dir)
-    columns = Schema({"change_id": INTEGER}).laid_over(read_table(spark, data_dir, "dw_readings").schema)
+    columns = StructType.fromDDL(SOURCE_TABLES["dw_readings"]).add("change_id", INTEGER)
     table = output.table(
-        "current_readings", columns.struct, BY_OBS_DAY, table_path(data_dir, "dw_readings")
+        "current_readings", columns, BY_OBS_DAY, table_path(data_dir, "dw_readings")
     )
     sink = TableSink(
         table,
@@ -68,7 +69,9 @@ def stream_upsert(
         rows = changes.where("reading_id IS NOT NULL").unionByName(keyless)
         sink.write(rows, load_time=load_time, increment=increment)
 
-    catch_up(stream_table(spark, data_dir, "reading_changes"), output.progress_path(table.name), load)
+    catch_up(
+        stream_table(spark, data_dir, "reading_changes"), output.progress_path(table.name), load
+    )
     return table.read().drop("change_id")
 
 
@@ -154,7 +157,7 @@ def stream_points(
 
 
 def stream_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Keep each run's status current from its events; one older than the stored state is ignored."""
+    """Keep each run's status current from its events, ignoring any older than its state."""
     output = Output(spark, out_dir)
     names = ("run_id", "job_id", "batch", "status", "updated_at", "rows_processed", "message")
     schema = replace(RUNS.select(*names), key="run_id").with_columns(event_id=INTEGER)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from batchload.session import configure
 from batchload.sources.series import RESULT_COLUMNS
+from batchload.streaming.increments import arriving_files
 
 SOURCE_TABLES = {
     "readings": """
@@ -74,8 +75,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The files of a source table as they arrive."""
     increment_bytes = _INCREMENT_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    reader = configure(spark).readStream.schema(SOURCE_TABLES[name])
-    # By default a file is ignored if it is a week older than the newest one seen.
-    reader = reader.options(maxBytesPerTrigger=increment_bytes, maxFileAge="36500d")
+    reader = arriving_files(configure(spark)).option("maxBytesPerTrigger", increment_bytes)
     # A plain path would have to be a folder; a pattern may also match a single file.
-    return reader.parquet(table_path(data_dir, f"{{{name}}}"))
+    return reader.schema(SOURCE_TABLES[name]).parquet(table_path(data_dir, f"{{{name}}}"))

@@ -33,7 +33,8 @@ def merged(
     return f"""
     WITH winners AS (
         SELECT * FROM ({incoming})
-        QUALIFY {keyless} OR row_number() OVER (PARTITION BY {", ".join(key)} ORDER BY rank DESC) = 1
+        QUALIFY {keyless}
+            OR row_number() OVER (PARTITION BY {", ".join(key)} ORDER BY rank DESC) = 1
     )
     SELECT {values} FROM dw_readings d LEFT JOIN winners w ON {same_key}
     UNION ALL

@@ -104,7 +104,7 @@ def reconcile(
 
 
 def lag_misses(rows: DataFrame, time: str, arrival: str, lags_secs: Sequence[int]) -> DataFrame:
-    """Per ``batch_day`` and lag: its ``rows``, and those ``missed`` by a load that long after it."""
+    """Per ``batch_day`` and lag: its ``rows``, and those ``missed`` by a load at that lag."""
     day = floor_time(time, "day")
     overdue = column(arrival) - F.timestamp_add("DAY", F.lit(1), day)
     misses = [
@@ -131,7 +131,9 @@ def delay_percentiles(
     """
     delay = seconds_between(time, arrival).cast("double")
     shares = [percent / 100 for percent in percents]
-    estimates = [F.get("delays", at).alias(f"p{percent}_secs") for at, percent in enumerate(percents)]
+    estimates = [
+        F.get("delays", at).alias(f"p{percent}_secs") for at, percent in enumerate(percents)
+    ]
     return (
         rows.where(column(time).isNotNull() & column(arrival).isNotNull())
         .groupBy(*tags)

@@ -41,7 +41,7 @@ def trace_renames(renames: Renames) -> tuple[dict[str, str | None], list[str]]:
 
 
 def renamed_positions(names: Sequence[str], renames: Renames = ()) -> dict[str, int]:
-    """Each name that exists after ``renames``, with the position in ``names`` that it stands for."""
+    """Each name that exists after ``renames``, with the position in ``names`` behind it."""
     positions = {name: position for position, name in enumerate(names)}
     origins, needed = trace_renames(renames)
     if missing := [name for name in needed if name not in positions]:
@@ -69,7 +69,9 @@ def conform(rows: DataFrame, schema: Schema, carry: Iterable[str] = ()) -> DataF
         return rows
     present = _pick(rows, {name: positions[name] for name in wanted if name in positions})
     absent = {
-        name: F.lit(None).cast(kind) for name, kind in schema.columns.items() if name not in positions
+        name: F.lit(None).cast(kind)
+        for name, kind in schema.columns.items()
+        if name not in positions
     }
     return present.withColumns(absent).selectExpr(*map(quoted, wanted)) if absent else present
 
@@ -105,7 +107,7 @@ def _pick(rows: DataFrame, positions: Mapping[str, int]) -> DataFrame:
 
 def _checked_cast(name: str, found: DataType, kind: DataType) -> Column:
     value = column(name)
-    rounds = isinstance(found, FractionalType) and isinstance(kind, IntegralType)
-    message = F.concat(F.lit(f"{name} cannot hold as {kind.simpleString()}: "), value.cast("string"))
-    converted = (F.round(value) if rounds else value).try_cast(kind)
+    drops_fraction = isinstance(found, FractionalType) and isinstance(kind, IntegralType)
+    converted = (F.round(value) if drops_fraction else value).try_cast(kind)
+    message = F.concat(F.lit(f"{name} is not a {kind.simpleString()}: "), value.cast("string"))
     return F.when(value.isNotNull(), F.coalesce(converted, F.raise_error(message)))

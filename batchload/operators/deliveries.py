@@ -92,7 +92,7 @@ def positional_fields(records: DataFrame, dialect: Dialect) -> Delivery:
         "*", "IF(fields IS NULL, 'broken_quoting', NULL) AS reason", "string(NULL) AS bad_column"
     )
     accepted, refused = _refuse_faulty_files(split)
-    fields = accepted.select("file_id", "line_id", F.posexplode("fields").alias("field_no", "field"))
+    fields = accepted.selectExpr("file_id", "line_id", "posexplode(fields) AS (field_no, field)")
     content = _field_text(F.col("field"), dialect)
     return Delivery(fields.withColumn("content", content).drop("field"), refused)
 
@@ -214,16 +214,12 @@ def _refuse_faulty_files(checked: DataFrame) -> Delivery:
 
 
 def _split_fields(record: Column, dialect: Dialect) -> Column:
-    """A record's fields, still in their quotes, or null if its quoting is broken.
-
-    Quantifiers are possessive: a long field must not cost a stack frame per character.
-    """
+    """A record's fields, still in their quotes, or null if its quoting is broken."""
     quote, separator = re.escape(dialect.quote), re.escape(dialect.separator)
-    field = rf"{quote}(?:[^{quote}]++|{quote}{quote})*+{quote}|[^{quote}{separator}\r\n]*+"
     terminated = F.concat(record, F.lit(dialect.separator))
     return F.when(~record.rlike(rf"[{quote}\r\n]"), F.split(record, separator)).when(
-        matches(terminated, f"(?:(?:{field}){separator})++"),
-        F.regexp_extract_all(terminated, F.lit(f"({field}){separator}")),
+        matches(terminated, f"(?:{dialect.field}{separator})++"),
+        F.regexp_extract_all(terminated, F.lit(f"({dialect.field}){separator}")),
     )
 
 

@@ -1,15 +1,18 @@
 """Questions about the run history, answered for all jobs and batches at once.
 
 A run is ``new``, ``queued``, ``running``, ``success`` or ``error``. Its ``batch`` is key-sorted
-JSON. Everything here is one aggregate, so a job with a large share of the runs is no bottleneck.
+JSON. Runs are aggregated before they are shuffled, so a job with most of them is no bottleneck.
 """
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from batchload.functions.periods import floor_time, seconds_between
+from batchload.functions.periods import floor_time, moment, seconds_between
+from batchload.operators.joins import lookup_table
 from batchload.operators.merge import latest_per_key
 
 QUEUED, RUNNING, SUCCESS, ERROR = "queued", "running", "success", "error"
@@ -48,7 +51,14 @@ def event_states(events: DataFrame) -> DataFrame:
     """Each status event as the state in which it leaves its run."""
     updated_at = F.col("event_at").alias("updated_at")
     return events.select(
-        "run_id", "job_id", "batch", "status", updated_at, _rows_if_successful(), "message", "event_id"
+        "run_id",
+        "job_id",
+        "batch",
+        "status",
+        updated_at,
+        _rows_if_successful(),
+        "message",
+        "event_id",
     )
 
 
@@ -64,9 +74,38 @@ def batch_status(runs: DataFrame) -> DataFrame:
     )
 
 
+def pending_runs(runs: DataFrame, now: datetime) -> DataFrame:
+    """The queued and running runs, each with the seconds for which it has been so.
+
+    A run is ``superseded`` if a later run of its job and batch has already ended, which means that
+    it is most likely dead and only keeps the batch from being scheduled.
+    """
+    ended = (
+        runs.where(has_status(*ENDED))
+        .groupBy("job_id", "batch")
+        .agg(F.max("created_at").alias("last_ended_run"))
+    )
+    since = F.expr(f"coalesce(IF(status = '{RUNNING}', started_at, queued_at), updated_at)")
+    return (
+        runs.where(has_status(*PENDING))
+        .join(lookup_table(ended), ["job_id", "batch"], "left")
+        .select(
+            "run_id",
+            "job_id",
+            "batch",
+            "status",
+            since.alias("pending_since"),
+            seconds_between(since, moment(now)).cast("double").alias("pending_secs"),
+            F.expr("(last_ended_run > created_at) IS TRUE AS superseded"),
+        )
+    )
+
+
 def last_ended(runs: DataFrame) -> DataFrame:
     """Per job and batch, the run that ended last. No end time counts as earliest."""
-    return latest_per_key(runs.where(has_status(*ENDED)), ["job_id", "batch"], ["ended_at", "run_id"])
+    return latest_per_key(
+        runs.where(has_status(*ENDED)), ["job_id", "batch"], ["ended_at", "run_id"]
+    )
 
 
 def daily_metrics(runs: DataFrame) -> DataFrame:
@@ -75,7 +114,10 @@ def daily_metrics(runs: DataFrame) -> DataFrame:
     def mean(span: str) -> Column:
         return F.try_divide(F.sum(span).cast("double"), F.count(span))
 
-    spans = {"wait": span_secs("queued_at", "started_at"), "run": span_secs("started_at", "ended_at")}
+    spans = {
+        "wait": span_secs("queued_at", "started_at"),
+        "run": span_secs("started_at", "ended_at"),
+    }
     return (
         runs.withColumns(spans)
         .groupBy("job_id", floor_time("created_at", "day").alias("run_day"))

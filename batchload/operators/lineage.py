@@ -9,7 +9,7 @@ from batchload.storage import checkpoint, observed
 
 
 def reload_order(jobs: DataFrame) -> DataFrame:
-    """Each job's ``root_job_id`` and ``depth`` along ``upstream_job_id``, or that it is ``blocked``.
+    """Each job's ``root_job_id`` and ``depth`` along ``upstream_job_id``, unless ``blocked``.
 
     A root has no known upstream job. A blocked job is on a loop or downstream of one.
 

@@ -8,7 +8,7 @@ sorted by name. A point without values gets the value 1 under the name ``value``
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
 
@@ -18,11 +18,11 @@ from pyspark.sql import types as T
 
 from batchload.functions.casts import finite, to_number
 from batchload.functions.columns import column, last_wins_map
-from batchload.functions.dates import parse_series_time
+from batchload.functions.dates import parse_series_time, utc_clock
 from batchload.functions.periods import moment, seconds_between
 from batchload.functions.text import tag_key, tag_key_of, tag_value
 from batchload.operators.conform import cast_columns
-from batchload.schema import TIME, Schema, column_types
+from batchload.schema import TEXT, TIME, Schema, column_types
 
 _EPOCH = datetime(1970, 1, 1)
 # The first and last microsecond that fit a signed 64-bit count of nanoseconds.
@@ -79,7 +79,7 @@ def to_points(
     Null, NaN and infinite declared values are omitted. Values are doubles, or with
     ``values_as_text`` their digits, which keeps large integers and decimals exact for export.
     """
-    rows = cast_columns(rows, shape.schema.with_columns(**{shape.time_column: TIME}))
+    rows = _cast_in_utc(rows, shape.schema.with_columns(**{shape.time_column: TIME}))
     tags, values = defaultdict(list), defaultdict(list)
     for name, kind in column_types(rows.schema).items():
         if name in (shape.time_column, shape.series_column, *carry):
@@ -97,12 +97,18 @@ def to_points(
             tags[key].append(shape.tag(cell.cast("string")))
 
     times = [column(shape.time_column)] if shape.time_column in rows.columns else []
+    # Of several candidates for one name, the last that is not null counts.
+    contents = [
+        F.coalesce(*reversed(candidates)).alias(prefix + key)
+        for prefix, entries in (("_tag_", tags), ("_value_", values))
+        for key, candidates in entries.items()
+    ]
     value_type = "string" if values_as_text else "double"
-    points = rows.select(
+    points = rows.select("*", *contents).select(
         shape.series_name().alias("series"),
         F.coalesce(*times, moment(load_time)).alias("point_time"),
-        _named_map(tags, "string").alias("tags"),
-        _named_map(values, value_type).alias("values"),
+        _map_of_columns("_tag_", tags, "string").alias("tags"),
+        _map_of_columns("_value_", values, value_type).alias("values"),
         *map(column, carry),
     )
     return _with_default_value(points, value_type)
@@ -160,10 +166,12 @@ def point_entries(points: DataFrame) -> DataFrame:
     """A row per tag and value: its ``kind``, ``entry_name`` and ``tag_text`` or ``number``."""
     entries = """inline(concat(
         transform(map_entries(tags), entry -> struct(
-            'tag' AS kind, entry.key AS entry_name, entry.value AS tag_text, double(NULL) AS number
+            'tag' AS kind, entry.key AS entry_name,
+            entry.value AS tag_text, double(NULL) AS number
         )),
         transform(map_entries(values), entry -> struct(
-            'value' AS kind, entry.key AS entry_name, string(NULL) AS tag_text, entry.value AS number
+            'value' AS kind, entry.key AS entry_name,
+            string(NULL) AS tag_text, entry.value AS number
         ))
     ))"""
     return points.selectExpr("*", entries).drop("tags", "values")
@@ -207,6 +215,18 @@ def line_protocol(points: DataFrame) -> DataFrame:
     return points.select(line.alias("point_line"))
 
 
+def _cast_in_utc(rows: DataFrame, schema: Schema) -> DataFrame:
+    """Like ``cast_columns``, but a time that has a zone is converted instead of losing it."""
+    in_utc = {}
+    for name, kind in column_types(rows.schema).items():
+        value = column(name)
+        if schema.columns.get(name) == TIME and kind == TEXT:
+            in_utc[name] = F.coalesce(utc_clock(value).cast("string"), value)
+        elif schema.columns.get(name) == TIME and isinstance(kind, T.TimestampType):
+            in_utc[name] = F.timestamp_add("MICROSECOND", F.unix_micros(value), moment(_EPOCH))
+    return cast_columns(rows.withColumns(in_utc), schema)
+
+
 def _entry(key: Column, value: Column) -> Column:
     return F.struct(key.alias("key"), value.alias("value"))
 
@@ -222,16 +242,16 @@ def _digits(number: Column, kind: T.DataType) -> Column:
     return (number if isinstance(kind, T.DecimalType) else finite(number)).cast("string")
 
 
-def _named_map(candidates: dict[str, list[Column]], value_type: str) -> Column:
-    """A map from each name to its last non-null candidate. Sorting happens here, not per row."""
-    pairs = [
-        part
-        for name in sorted(candidates)
-        for part in (F.lit(name), F.coalesce(*reversed(candidates[name])))
-    ]
-    if not pairs:
-        return F.create_map().cast(f"map<string, {value_type}>")
-    return F.map_filter(F.create_map(*pairs), lambda _, content: content.isNotNull())
+def _map_of_columns(prefix: str, keys: Iterable[str], value_type: str) -> Column:
+    """A map from each key to the column ``prefix + key``, leaving out nulls.
+
+    The keys are sorted here rather than per row, and no lambda keeps it from generated code.
+    """
+    nothing = f"CAST(map() AS map<string, {value_type}>)"
+    entries = (
+        f"IF({prefix}{key} IS NULL, {nothing}, map('{key}', {prefix}{key}))" for key in sorted(keys)
+    )
+    return F.expr(f"map_concat({', '.join([nothing, *entries])})")
 
 
 def _with_default_value(points: DataFrame, value_type: str) -> DataFrame:

@@ -25,7 +25,7 @@ def batch_entries(requests: DataFrame, *, strict: bool = False) -> DataFrame:
 
     With ``strict``, bad text fails the job instead.
     """
-    outcome = "CASE WHEN batch IS NULL THEN 'bad' WHEN size(batch) = 0 THEN 'empty' ELSE 'parsed' END"
+    outcome = "IF(batch IS NULL, 'bad', IF(size(batch) = 0, 'empty', 'parsed'))"
     text = F.col("value.text")
     start = F.when(F.col("key") == TIME_KEY, parse_instant(text))
     return (
@@ -43,7 +43,7 @@ def batch_entries(requests: DataFrame, *, strict: bool = False) -> DataFrame:
 
 
 def label_requests(requests: DataFrame) -> DataFrame:
-    """Each parseable request's ``batch_json`` and ``batch_id``, and whether that label ``collides``.
+    """Each parseable request's ``batch_json`` and ``batch_id``, and whether that ``collides``.
 
     A label collides if another batch has it too, so that their files would overwrite each other.
     """
@@ -61,7 +61,7 @@ def label_requests(requests: DataFrame) -> DataFrame:
 
 
 def validate_requests(requests: DataFrame, jobs: DataFrame) -> DataFrame:
-    """Add to each request the ``reason`` to refuse it, or null, and its ``grain`` and ``batch_time``.
+    """Add the ``reason`` to refuse each request, or null, and its ``grain`` and ``batch_time``.
 
     The reason is ``unknown_job`` or one of ``batch_fault``. Grain and time are null for a job
     without batching. Spark broadcasts ``jobs`` while it is within the broadcast threshold, and
@@ -86,5 +86,7 @@ def require_valid(requests: DataFrame, jobs: DataFrame) -> DataFrame:
     """The strict form of ``validate_requests``: any refused request raises ``BatchError``."""
     checked = checkpoint(validate_requests(requests, jobs))
     if refused := checked.where("reason IS NOT NULL").first():
-        raise BatchError(f"cannot run {refused.job_id!r} for {refused.batch_text!r}: {refused.reason}")
+        raise BatchError(
+            f"cannot run {refused.job_id!r} for {refused.batch_text!r}: {refused.reason}"
+        )
     return checked

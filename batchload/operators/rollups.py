@@ -90,28 +90,24 @@ def calendar_levels(
     )
     sums = [F.sum(name).alias(name) for name in ("rows", "measured", "total")]
     total_type = level.agg(*sums).schema["total"].dataType
-    summaries = []
+    levels = []
     for grain in GRAINS:
         period = floor_time("period_start", grain).alias("period_start")
         level = level.groupBy(period, *tags, member).agg(*sums)
-        summary = level.groupBy("period_start", *tags).agg(*sums, F.count(member).alias("members"))
-        summaries.append(
-            summary.select(
-                F.lit(grain).alias("grain"),
-                "period_start",
-                *tags,
-                "rows",
-                F.col("total").cast(total_type),
-                F.expr("try_divide(double(total), measured) AS mean"),
-                "members",
-            )
+        levels.append(level.withColumn("grain", F.lit(grain)))
+    return (
+        reduce(DataFrame.union, levels)
+        .groupBy("grain", "period_start", *tags)
+        .agg(
+            F.sum("rows").alias("rows"),
+            F.sum("total").cast(total_type).alias("total"),
+            F.expr("try_divide(double(sum(total)), sum(measured)) AS mean"),
+            F.count(member).alias("members"),
         )
-    return reduce(DataFrame.unionByName, summaries)
+    )
 
 
-def period_totals(
-    rows: DataFrame, time: str, value: str, tags: Sequence[str] = ()
-) -> DataFrame:
+def period_totals(rows: DataFrame, time: str, value: str, tags: Sequence[str] = ()) -> DataFrame:
     """``rows`` and the ``total`` of ``value`` for every ``grain`` and ``period_start`` with data.
 
     The row whose grain and period are both null covers everything, rows without a time included.
@@ -130,7 +126,7 @@ def period_totals(
 
 
 def with_local_day(rows: DataFrame, time: str, zones: DataFrame, key: str) -> DataFrame:
-    """Add ``local_day``: the midnight of a UTC time in the ``time_zone`` that ``zones`` has for ``key``.
+    """Add ``local_day``: the midnight of a UTC time in the ``time_zone`` of the row's ``key``.
 
     UTC stands in where there is no such zone. Spark broadcasts ``zones`` while it is within the
     broadcast threshold, and beyond that splits the shuffle partitions of hot keys.

@@ -6,11 +6,16 @@ the folders making up the table. Readers see the version before or after a load,
 
 Superseded folders stay where they are, so a running reader is never cut off. Removing them is left
 to the owner's retention policy; ``Table.unused_folders`` lists them.
+
+Of two loads that overlap, the slower is refused. That check is free of races only where a rename
+fails on an existing target, as on HDFS; elsewhere, run one load per table at a time.
 """
 
 from __future__ import annotations
 
+import itertools
 import json
+from collections import Counter
 from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
@@ -149,20 +154,25 @@ class Table:
     @contextmanager
     def change(self, increment: Increment | None = None) -> Iterator[Change]:
         """Collect changes and publish them together, unless the ``with`` block raises."""
-        with self._files.temporary_folder(f"{self.path}/_staging") as staging:
-            change = Change(self, self._files, staging, f"data/{unique_name('load')}")
+        with self._files.own_folder(f"{self.path}/data", keep=True) as folder:
+            change = Change(self, self._files, folder.removeprefix(f"{self.path}/"))
             yield change
-            if self._files.exists(staging):
-                self._files.make_folder(f"{self.path}/data")
-                self._files.move(staging, f"{self.path}/{change.target}")
         base = change.version
         increments = {**base.increments, **dict([increment] if increment else [])}
         self._publish(
             replace(base, number=base.number + 1, folders=change.folders, increments=increments)
         )
 
+    def compact(self, max_folders: int = 1) -> None:
+        """Rewrite the partitions that small loads have spread over more than ``max_folders``."""
+        with self.change() as change:
+            pieces = Counter(change.folders.values())
+            if scattered := {label for label, count in pieces.items() if count > max_folders}:
+                change.drop(scattered)
+                change.insert(change.read(scattered).hint("rebalance"))
+
     def unused_folders(self) -> list[str]:
-        """The output of earlier loads that is no longer any part of the table."""
+        """The output of loads that is no part of the table. Ask only while no load is running."""
         in_use = {folder.split("/")[1] for folder in self.version.folders}
         data = f"{self.path}/data"
         return [f"{data}/{name}" for name in self._files.names(data) if name not in in_use]
@@ -214,12 +224,10 @@ class Snapshot:
 class Change(Snapshot):
     """An unpublished change. Reads still see the version on which it is based."""
 
-    def __init__(self, table: Table, files: FileSystem, staging: str, target: str):
+    def __init__(self, table: Table, files: FileSystem, load_folder: str):
         super().__init__(table)
         self._files = files
-        self._staging = staging
-        self._writes = 0
-        self.target = target
+        self._new_folders = (f"{load_folder}/{number}" for number in itertools.count(1))
         self.folders = dict(self.version.folders)
 
     def drop(self, partitions: Collection[str] | None = None) -> None:
@@ -232,8 +240,8 @@ class Change(Snapshot):
 
         Rebalancing gathers a small partition into one file and spreads a large one over many tasks.
         """
-        self._writes += 1
-        path, folder = (f"{root}/{self._writes}" for root in (self._staging, self.target))
+        folder = next(self._new_folders)
+        path = f"{self._table.path}/{folder}"
         partitioning, columns = self.version.partitioning, self.version.columns
         if partitioning is None:
             watched, observation = observed(rows, **metrics)

@@ -7,21 +7,23 @@ counts, so they are read as text and split into fields by ``batchload.operators.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from batchload.functions.columns import matches
 from batchload.operators.joins import lookup_table
 from batchload.storage import new_folder, write_and_reread
 
 FileId = Callable[[Column], Column]
 
-# A quote that stays open for longer than this is taken to be broken. Without a bound, one stray
-# quote would gather the rest of a huge file into a single record.
-MAX_OPEN_QUOTE_BYTES = 256 << 20
+# A quoted field that runs over more lines than this is taken to be broken. Without a bound, two
+# stray quotes could gather most of a huge file into a single record.
+MAX_LINES_PER_RECORD = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -37,6 +39,21 @@ class Dialect:
         if len(self.separator) != 1 or len(self.quote) != 1 or self.separator == self.quote:
             raise ValueError("separator and quote must be two different single characters")
 
+    @property
+    def quoted_text(self) -> str:
+        """A pattern for what stands between a field's quotes.
+
+        Its quantifiers are possessive, or a long field would cost a stack frame per character.
+        """
+        quote = re.escape(self.quote)
+        return f"(?:[^{quote}]++|{quote}{quote})*+"
+
+    @property
+    def field(self) -> str:
+        """A pattern for one field: wholly in quotes, or free of quotes, separators and breaks."""
+        quote, separator = re.escape(self.quote), re.escape(self.separator)
+        return rf"(?:{quote}{self.quoted_text}{quote}|[^{quote}{separator}\r\n]*+)"
+
 
 CSV = Dialect()
 PIPES = Dialect(separator="|", header=False)
@@ -70,77 +87,88 @@ def assemble_records(
 ) -> DataFrame:
     """Join the output of ``read_lines`` into records, keeping a copy of the lines in ``folder``.
 
-    A line with an odd number of quotes opens or closes a quoted field. Counting such lines per
-    split tells every split whether it starts inside a field, so one file is assembled by as many
-    tasks as it has splits. If there are no such lines at all, nothing is shuffled.
+    Only the lines that open or close a multi-line field are ordered, split by split, so one file is
+    assembled by as many tasks as it has splits, and single-line records are never shuffled. A quote
+    that finds no partner spoils just its own line.
     """
-    unquoted = F.replace("raw_line", F.lit(dialect.quote))
-    toggles = (F.length("raw_line") - F.length(unquoted)) % 2
     # Positions depend on how the scan was cut into tasks, so they are stored before being reused.
-    numbered = lines.withColumns({"position": F.monotonically_increasing_id(), "toggles": toggles})
-    stored, seen = write_and_reread(numbered, folder, multiline=F.max("toggles"))
+    position = F.monotonically_increasing_id()
+    marked = lines.withColumns({"position": position, "role": _quote_role(dialect)})
+    stored, seen = write_and_reread(marked, folder, marks=F.count("role"))
 
     splits = lookup_table(_describe_splits(stored, file_id or (lambda path: path)))
     placed = stored.join(splits, ["path", "split"]).withColumn(
         "line_id", F.expr("lines_before + position - first_position + 1")
     )
-    records = _join_continued_lines(placed, dialect) if seen["multiline"] else placed
-    return records.select("file_id", "line_id", "raw_line")
+    single = placed.select("file_id", "line_id", "raw_line")
+    if not seen["marks"]:
+        return single
+
+    members = lookup_table(_lines_of_long_records(placed.where("role IS NOT NULL")))
+    pieces = F.sort_array(F.collect_list(F.struct("line_id", "raw_line")))["raw_line"]
+    joined = (
+        single.join(members, ["file_id", "line_id"])
+        .groupBy("file_id", "first_line")
+        .agg(F.array_join(pieces, dialect.line_end))
+    )
+    return single.join(members, ["file_id", "line_id"], "left_anti").union(joined)
+
+
+def _quote_role(dialect: Dialect) -> Column:
+    """Whether a line ``opens`` a multi-line field, ``closes`` one or could do ``either``."""
+    quote, separator = re.escape(dialect.quote), re.escape(dialect.separator)
+    opens = matches("raw_line", f"(?:{dialect.field}{separator})*+{quote}{dialect.quoted_text}")
+    closes = matches("raw_line", f"{dialect.quoted_text}{quote}(?:{separator}{dialect.field})*+")
+    role = F.when(opens, F.when(closes, "either").otherwise("opens")).when(closes, "closes")
+    return F.when(F.contains("raw_line", F.lit(dialect.quote)), role)
 
 
 def _describe_splits(lines: DataFrame, file_id: FileId) -> DataFrame:
-    """One row per split. ``opened_in`` is the earlier split whose last record it continues."""
-    earlier = (
-        Window.partitionBy("file_id")
-        .orderBy("path", "split")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    opener = F.expr("IF(toggles > 0, struct(lines_before, bytes_before + bytes AS end), NULL)")
-    continues = f"toggles_before % 2 = 1 AND bytes_before - opener.end <= {MAX_OPEN_QUOTE_BYTES}"
+    """Per split: its first position, and the lines and marked lines before it in its file."""
+    earlier = _earlier_splits("path", "split")
     return (
         lines.groupBy("path", "split")
         .agg(
             F.count("*").alias("lines"),
-            F.sum("toggles").alias("toggles"),
-            F.expr("sum(octet_length(raw_line) + 1) AS bytes"),
+            F.count("role").alias("marks"),
             F.min("position").alias("first_position"),
-            F.expr("min(position) FILTER (WHERE toggles = 1) AS first_toggle"),
         )
         .withColumn("file_id", file_id(F.col("path")))
         .withColumns(
             {
                 f"{name}_before": F.coalesce(F.sum(name).over(earlier), F.lit(0))
-                for name in ("lines", "toggles", "bytes")
+                for name in ("lines", "marks")
             }
         )
-        .withColumn("opener", F.last(opener, ignorenulls=True).over(earlier))
-        .selectExpr(
-            "path",
-            "split",
-            "file_id",
-            "lines_before",
-            "first_position",
-            "first_toggle",
-            f"IF({continues}, opener.lines_before, NULL) AS opened_in",
-        )
     )
 
 
-def _join_continued_lines(lines: DataFrame, dialect: Dialect) -> DataFrame:
-    """Send each line to the split in which its record starts, and join the record there."""
-    home = F.expr("coalesce(IF(position > first_toggle, NULL, opened_in), lines_before)")
-    so_far = (
-        Window.partitionBy("file_id", "home")
-        .orderBy("line_id")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+def _lines_of_long_records(marks: DataFrame) -> DataFrame:
+    """``(file_id, first_line, line_id)`` for every line of a record that has several.
+
+    Opening and closing lines alternate, so a line that could be either is decided by its distance
+    from the last line that could not. ``phase`` is the parity of the opening lines' numbers as of
+    that line; it changes only where a quote had no partner.
+    """
+    in_split = Window.partitionBy("file_id", "lines_before").orderBy("line_id")
+    phase = F.expr("CASE role WHEN 'opens' THEN number % 2 WHEN 'closes' THEN 1 - number % 2 END")
+    numbered = marks.withColumn("number", F.col("marks_before") + F.row_number().over(in_split))
+    phased = numbered.withColumn("phase", F.last(phase, ignorenulls=True).over(in_split))
+    inherited = F.last("last_phase", ignorenulls=True).over(_earlier_splits("lines_before"))
+    carried = (
+        phased.groupBy("file_id", "lines_before")
+        .agg(F.max_by("phase", "number").alias("last_phase"))
+        .withColumn("inherited", inherited)
     )
-    starts_record = (F.sum("toggles").over(so_far) - F.col("toggles")) % 2 == 0
-    pieces = F.sort_array(F.collect_list(F.struct("line_id", "raw_line")))["raw_line"]
+    is_closing = "number % 2 <> coalesce(phase, inherited, 1)"
     return (
-        lines.withColumn("home", home)
-        .withColumn("start", F.when(starts_record, F.col("line_id")))
-        .withColumn("start", F.max("start").over(so_far))
-        .groupBy("file_id", "home", "start")
-        .agg(F.array_join(pieces, dialect.line_end).alias("raw_line"))
-        .withColumnRenamed("start", "line_id")
+        phased.join(carried, ["file_id", "lines_before"])
+        .groupBy("file_id", F.expr(f"number - int({is_closing}) AS opened_by"))
+        .agg(F.min("line_id").alias("first_line"), F.max("line_id").alias("last_line"))
+        .where(f"last_line - first_line BETWEEN 1 AND {MAX_LINES_PER_RECORD - 1}")
+        .selectExpr("file_id", "first_line", "explode(sequence(first_line, last_line)) AS line_id")
     )
+
+
+def _earlier_splits(*order: str) -> WindowSpec:
+    return Window.partitionBy("file_id").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)

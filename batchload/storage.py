@@ -71,13 +71,15 @@ class FileSystem:
             raise failure(f"could not move {source} to {target}")
 
     @contextmanager
-    def temporary_folder(self, parent: str) -> Iterator[str]:
-        """A new folder under ``parent``, removed on exit with whatever is still in it."""
-        folder = f"{parent}/{unique_name('work')}"
+    def own_folder(self, parent: str, *, keep: bool = False) -> Iterator[str]:
+        """A new folder under ``parent``, removed on exit; with ``keep``, only after an error."""
+        folder, completed = f"{parent}/{unique_name('load')}", False
         try:
             yield folder
+            completed = True
         finally:
-            self._hadoop.delete(self._path(folder), True)
+            if not (keep and completed):
+                self._hadoop.delete(self._path(folder), True)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -133,5 +135,5 @@ def write_and_reread(
 def scratch_folder(spark: SparkSession) -> Iterator[str]:
     """A folder in shared storage for results that are not needed after the ``with`` block."""
     parent = shared_folder(spark).rstrip("/")
-    with FileSystem(spark, parent).temporary_folder(parent) as folder:
+    with FileSystem(spark, parent).own_folder(parent) as folder:
         yield folder

@@ -11,8 +11,8 @@ import json
 from collections.abc import Callable
 from functools import cache
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from batchload.sinks.parquet_table import Increment, Table
 from batchload.storage import FileSystem
@@ -20,6 +20,11 @@ from batchload.storage import FileSystem
 IncrementLoad = Callable[[DataFrame, Increment], object]
 
 
+def arriving_files(spark: SparkSession) -> DataStreamReader:
+    """A stream reader for files of any age; by default Spark ignores those a week behind."""
+    return spark.readStream.option("maxFileAge", "36500d")
+
+
 def start_loading(
     stream: DataFrame, progress_folder: str, load: IncrementLoad, every: str | None = None
 ) -> StreamingQuery:
@@ -54,4 +59,6 @@ def first_deliveries(rows: DataFrame, key: str, seen: Table) -> DataFrame:
     A redelivery is a copy and so falls in the partition of the original. Only the keys of the
     partitions that ``rows`` touch are read, however long the stream has been running.
     """
-    return rows.dropDuplicates([key]).join(seen.read_near(rows).select(key), key, "left_anti")
+    # Narrowing the stored keys first spares them a shuffle whenever the increment is small.
+    repeated = seen.read_near(rows).select(key).join(rows, key, "left_semi")
+    return rows.dropDuplicates([key]).join(repeated, key, "left_anti")

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, DataFrameReader
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from batchload.functions.columns import json_text
 from batchload.sinks.base import LoadResult
 from batchload.sinks.folders import Publisher, write_text
+from batchload.storage import FileSystem
+from batchload.streaming.increments import arriving_files
 
 
 def payload() -> Column:
@@ -25,9 +26,10 @@ def enqueue(batches: DataFrame, folder: str) -> LoadResult:
     return LoadResult.logged(written, f"Enqueued {written} batches in {folder}")
 
 
-def queued_requests(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """A queue's payloads as requests. A malformed line has no job, and so is refused as unknown."""
-    lines = reader.text(folder, lineSep="\n", recursiveFileLookup=True)
+def queued_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """A queue as a stream of requests. A malformed line has no job, and is refused as unknown."""
+    FileSystem(spark, folder).make_folder(folder)
+    lines = arriving_files(spark).text(folder, lineSep="\n", recursiveFileLookup=True)
     return lines.selectExpr(
         "xxhash64(_metadata.file_name, value) AS request_id",
         "CAST(_metadata.file_modification_time AS timestamp_ntz) AS requested_at",
