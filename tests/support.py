@@ -7,11 +7,16 @@ import os
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from datetime import datetime
 from pathlib import Path
 from typing import Any
 
 import duckdb
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from batchload.jobs.tables import SOURCE_TABLES, table_path
 
@@ -23,6 +28,35 @@ def sample_data(scale: str) -> str:
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 
+def at(text: str) -> datetime:
+    return datetime.fromisoformat(text)
+
+
+def arrow_table(columns: str | StructType, rows: Iterable[tuple | dict]) -> pa.Table:
+    """Rows given as tuples, or as dicts in which absent columns are null."""
+    struct = StructType.fromDDL(columns) if isinstance(columns, str) else columns
+    records = [row if isinstance(row, dict) else dict(zip(struct.names, row)) for row in rows]
+    return pa.Table.from_pylist(records, to_arrow_schema(struct))
+
+
+def frame(spark: SparkSession, columns: str | StructType, *rows: tuple | dict) -> DataFrame:
+    """A small DataFrame that, unlike one made from a list, needs no Python worker to be read."""
+    return spark.createDataFrame(arrow_table(columns, rows), columns)
+
+
+def write_source(data_dir: Path, name: str, rows: Iterable[tuple | dict]) -> None:
+    """Add a file of rows to a source table."""
+    folder = Path(table_path(str(data_dir), name))
+    folder.mkdir(parents=True, exist_ok=True)
+    file = folder / f"part-{len(list(folder.iterdir()))}.parquet"
+    pq.write_table(arrow_table(SOURCE_TABLES[name], rows), file)
+
+
+def sample_rows(name: str) -> list[dict]:
+    """The rows of a source table in the smallest sample."""
+    return pq.read_table(table_path(sample_data("sf0.001"), name)).to_pylist()
+
+
 def bag(rows: DataFrame | Iterable[Iterable[Any]]) -> Counter:
     """Rows as a multiset, with doubles rounded so that the order of summation does not matter."""
 
@@ -70,10 +104,15 @@ def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
 
 def evaluate(spark: SparkSession, expression: Column, values: list, kind: str = "string") -> list:
     """An expression over the column ``x``, for each of ``values`` in order."""
-    rows = spark.createDataFrame(list(enumerate(values)), f"position int, x {kind}").coalesce(1)
+    rows = frame(spark, f"position int, x {kind}", *enumerate(values)).repartition(1)
     return [value for _, value in sorted(rows.select("position", expression).collect())]
 
 
+def assert_maps(spark: SparkSession, expression: Column, cases: dict, kind: str = "string") -> None:
+    """An expression over the column ``x`` turns each key of ``cases`` into its value."""
+    assert dict(zip(cases, evaluate(spark, expression, list(cases), kind))) == cases
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, Any]) -> Iterator[None]:
     """Change session settings for the ``with`` block."""
