@@ -7,14 +7,19 @@ import importlib
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from contextlib import suppress
 from datetime import datetime
+from typing import Any
 
 from pyspark.sql import DataFrame
 
 from batchload.batch import zone_free
 from batchload.errors import BatchError
 from batchload.jobs import dispatch
+from batchload.jobs.deliveries import read_inbox
+from batchload.operators.requests import batch_from_text
 from batchload.session import get_session
+from batchload.sources.delimited import Dialect
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -24,11 +29,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("batchload").setLevel(logging.INFO)
 
-    clock = zone_free(options.at)
-    offered = vars(options) | {"spark": get_session(), "load_time": clock, "now": clock}
-    accepted = inspect.signature(options.job).parameters
     try:
-        result = options.job(**{name: offered[name] for name in accepted if name in offered})
+        result = options.job(**_job_arguments(parser, options))
     except BatchError as refusal:
         parser.exit(2, f"{refusal}\n")
     if options.save:
@@ -37,26 +39,43 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(truncate=40)
 
 
+def _job_arguments(parser: argparse.ArgumentParser, options: argparse.Namespace) -> dict[str, Any]:
+    """The options under the names of the job's parameters."""
+    spark, clock = get_session(), zone_free(options.at)
+    given = {name: value for name, value in vars(options).items() if value is not None}
+    given |= {"spark": spark, "load_time": clock, "now": clock}
+    signature = inspect.signature(options.job)
+    if "batch" in given:
+        if "batch" not in signature.parameters:
+            parser.error(f"{options.job.__name__} takes no batch")
+        given["batch"] = batch_from_text(spark, options.batch)
+    if "inbox" in given and "records" in signature.parameters:
+        given["records"] = read_inbox(spark, options.inbox, Dialect(options.separator))
+    arguments = {name: given[name] for name in signature.parameters if name in given}
+    try:
+        signature.bind(**arguments)
+    except TypeError as mismatch:
+        parser.error(f"{options.job.__name__}: {mismatch}")
+    return arguments
+
+
 def _built_in_job(name: str) -> Callable[..., DataFrame]:
     module, _, function = name.partition(".")
-    try:
-        job = getattr(importlib.import_module(f"batchload.jobs.{module}"), function)
-    except (ModuleNotFoundError, AttributeError):
-        raise argparse.ArgumentTypeError(f"there is no job {name}") from None
-    parameters = list(inspect.signature(job).parameters) if inspect.isfunction(job) else []
-    if parameters[:2] != ["spark", "data_dir"]:
-        raise argparse.ArgumentTypeError(f"{name} is not a job over the source tables")
-    return job
+    with suppress(ModuleNotFoundError):
+        job = getattr(importlib.import_module(f"batchload.jobs.{module}"), function, None)
+        if inspect.isfunction(job):
+            return job
+    raise argparse.ArgumentTypeError(f"there is no job {name}")
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="batchload", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(name: str, purpose: str, needs_out: bool = True) -> argparse.ArgumentParser:
+    def command(name: str, purpose: str, required: bool = True) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=purpose, description=purpose)
-        added.add_argument("--data", dest="data_dir", required=True, help="the source tables")
-        added.add_argument("--out", dest="out_dir", required=needs_out, help="what the jobs store")
+        added.add_argument("--data", dest="data_dir", required=required, help="the source tables")
+        added.add_argument("--out", dest="out_dir", required=required, help="what the jobs store")
         added.add_argument("--at", type=datetime.fromisoformat, help="the clock; by default now")
         added.add_argument("--save", help="a new folder for the result, instead of showing it")
         return added
@@ -71,8 +90,11 @@ def _parser() -> argparse.ArgumentParser:
     schedule.set_defaults(job=dispatch.schedule_enqueue_ready)
     command("work", "run everything in the queue").set_defaults(job=dispatch.work_off_queue)
 
-    call = command("call", "run a job of batchload.jobs by name", needs_out=False)
+    call = command("call", "run a job of batchload.jobs by name", required=False)
     call.add_argument("job", type=_built_in_job, help="such as warehouse.load_upsert")
+    call.add_argument("--batch", help="key=value;... or JSON, for a job that takes a batch")
+    call.add_argument("--inbox", help="the folder of numbered files, for a job over deliveries")
+    call.add_argument("--separator", default=",", help="between the fields of those files")
     return parser
 
 

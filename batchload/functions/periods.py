@@ -29,11 +29,14 @@ _PERIOD_LENGTHS = {
 _UNLISTED_ZONES = ("EST", "GMT+0", "GMT-0", "HST", "MST")
 
 
-def moment(time: date | datetime | None) -> Column:
-    """A Python date or time as a zone-free literal; the present, in UTC, for ``None``."""
+def moment(time: date | datetime | str | None) -> Column:
+    """A date, a time or ISO text as a zone-free literal; the present, in UTC, for ``None``.
+
+    Text can also express the years before 1 and after 9999, which Python's own types cannot.
+    """
     if time is None or isinstance(time, datetime):
         time = zone_free(time)
-    return F.expr(f"TIMESTAMP_NTZ '{time.isoformat()}'")
+    return F.lit(str(time)).cast("timestamp_ntz")
 
 
 def floor_time(time: ColumnOrName, resolution: str) -> Column:

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 from batchload.functions import casts, text
 from batchload.functions.columns import bind
@@ -34,6 +36,30 @@ CLEAN_REPORTS = Schema(
         "dw_updated": TIME,
     }
 )
+CONVERTED_READINGS = Schema(
+    {
+        "reading_id": INTEGER,
+        "city": TEXT,
+        "value_int": INTEGER,
+        "value_num": numeric(10, 1),
+        "unmeasured": BooleanType(),
+        "pressure": TEXT,
+        "fahrenheit": numeric(13, 2),
+        "complete": BooleanType(),
+    }
+)
+READING_HOOKS = Transforms(
+    row_hook=lambda rows: {"unmeasured": rows["value_int"].eqNullSafe(-1)},
+    column_hooks={
+        "value_int": lambda counter: F.nullif(counter, F.lit(-1)),
+        "city": lambda city: F.when(city != "", city).otherwise("unknown"),
+        "pressure": lambda pressure: F.lit("0"),
+    },
+    output_hook=lambda rows: {
+        "fahrenheit": F.expr("CAST(value_num * 1.8 + 32 AS decimal(13, 2))"),
+        "complete": rows["value_int"].isNotNull() & rows["value_num"].isNotNull(),
+    },
+)
 
 
 def rows_to_table_cleaned(
@@ -60,11 +86,13 @@ def rows_scan_conform(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread_cells(reports, "cells", ["city", "weather", "depth", "pressure"])
 
 
-def date_trunc_text(spark: SparkSession, data_dir: str) -> DataFrame:
+def date_trunc_text(
+    spark: SparkSession, data_dir: str, resolutions: Sequence[str] = RESOLUTIONS
+) -> DataFrame:
     """Truncate each field report's typed date to every resolution from minute to year."""
     reports = read_table(spark, data_dir, "field_reports")
     parsed = reports.select("report_id", parse_typed_time("day_text").alias("time"))
-    return parsed.select("report_id", *_truncations("time"))
+    return parsed.select("report_id", *_truncations("time", resolutions))
 
 
 def date_parse_free_form(
@@ -151,36 +179,13 @@ def redact_secrets_json(
     return stored.select("job_id", F.inline(json_strings("config_json")))
 
 
-def user_hooks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag, clean and convert readings with a row hook, column hooks and an output hook."""
-    schema = Schema(
-        {
-            "reading_id": INTEGER,
-            "city": TEXT,
-            "value_int": INTEGER,
-            "value_num": numeric(10, 1),
-            "unmeasured": "boolean",
-            "pressure": TEXT,
-            "fahrenheit": numeric(13, 2),
-            "complete": "boolean",
-        }
-    )
-    transforms = Transforms(
-        row_hook=lambda rows: {"unmeasured": rows["value_int"].eqNullSafe(-1)},
-        column_hooks={
-            "value_int": lambda counter: F.nullif(counter, F.lit(-1)),
-            "city": lambda city: F.when(city != "", city).otherwise("unknown"),
-            "pressure": lambda pressure: F.lit("0"),
-        },
-        output_hook=lambda rows: {
-            "fahrenheit": F.expr("value_num * 1.8 + 32").cast(schema.columns["fahrenheit"]),
-            "complete": rows["value_int"].isNotNull() & rows["value_num"].isNotNull(),
-        },
-    )
-    return transforms.apply(
-        read_table(spark, data_dir, "readings"), partial(conform, schema=schema)
-    )
+def user_hooks(
+    spark: SparkSession, data_dir: str, transforms: Transforms = READING_HOOKS
+) -> DataFrame:
+    """Run the caller's row, column and output hooks; by default they flag, clean and convert."""
+    readings = read_table(spark, data_dir, "readings")
+    return transforms.apply(readings, partial(conform, schema=CONVERTED_READINGS))
 
 
-def _truncations(time: str) -> list[Column]:
-    return [truncated_text(time, name).alias(f"to_{name}") for name in RESOLUTIONS]
+def _truncations(time: str, resolutions: Sequence[str] = RESOLUTIONS) -> list[Column]:
+    return [truncated_text(time, name).alias(f"to_{name}") for name in resolutions]

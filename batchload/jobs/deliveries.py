@@ -165,7 +165,7 @@ def psv_to_points(records: DataFrame, out_dir: str | None = None) -> DataFrame:
     rows, refused = accept_records(records, layout)
     output.report("refused_records", refused)
 
-    table = series_table(output.spark, output.table_path("feed_points"), "month")
+    table = series_table(output.spark, output.table_path("feed_points"))
     sink = SeriesSink(table, PointShape("feed", time_column="day"), sequence="line_id")
     sink.write(rows.drop("file_id"))
     tags = "array_join(transform(map_entries(tags), tag -> concat(tag.key, '=', tag.value)), ',')"

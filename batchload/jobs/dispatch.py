@@ -1,46 +1,26 @@
-"""Running the registered jobs: on request, from a queue, and on their schedules.
-
-Each registered job rolls up the readings of its batch's period. Instead of a Spark job per run,
-the readings are aggregated once, and all runs look up their periods in that aggregate.
-"""
+"""Running the registered jobs: on request, from a queue, and on their schedules."""
 
 from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchload.errors import BatchError
 from batchload.functions.batches import time_batch_json
-from batchload.functions.periods import period_length
 from batchload.jobs.batches import distinct_requests
 from batchload.jobs.history import SCHEDULE_TIME
 from batchload.jobs.output import LOAD_TIME, Output
+from batchload.jobs.period_runs import PeriodRuns
 from batchload.jobs.tables import SOURCE_TABLES, read_table, stream_table, table_path
-from batchload.operators.history import SUCCESS
-from batchload.operators.joins import lookup_table
 from batchload.operators.readiness import batches_so_far, current_batches, faulty_jobs, ready
 from batchload.operators.requests import require_valid, validate_requests
-from batchload.operators.rollups import TimeRange, period_totals
-from batchload.plans.job import RunClock
-from batchload.schema import INTEGER, TEXT, TIME, Schema, numeric
-from batchload.sinks.base import INPUT_MESSAGE, Strategy
-from batchload.sinks.parquet_table import Increment, Partitioning
-from batchload.sinks.run_log import RunLog
-from batchload.sinks.table import TableSink
+from batchload.sinks.parquet_table import Increment
 from batchload.storage import checkpoint
 from batchload.streaming.increments import catch_up, first_deliveries
 from batchload.streaming.queue import enqueue, payload, queued_requests
 
-_RUN = {"job_id": TEXT, "batch": TEXT, "batch_time": TIME}
-_FIGURES = {"readings": INTEGER, "total": numeric(20, 1)}
-WEATHER_ROLLUPS = Schema({**_RUN, "weather": TEXT, **_FIGURES})
-SUMMARIES = Schema({**_RUN, **_FIGURES}, key=("job_id", "batch_time"))
-COUNTED_SUMMARIES = SUMMARIES.with_columns(runs=INTEGER)
-
-_BY_BATCH_MONTH = Partitioning("batch_time", "month")
-
 
 def run_job(
     spark: SparkSession,
@@ -61,16 +41,14 @@ def run_job(
         if current is None:
             raise BatchError(f"{job_id!r} is no job, or its time zone is unknown")
         batch_text = current.batch
-    request = spark.createDataFrame(
-        [(None, None, job_id, batch_text)], SOURCE_TABLES["load_requests"]
-    )
-    checked = require_valid(request, jobs)
-    output = Output(spark, out_dir)
-    if not queue:
-        return _run_requests(checked, data_dir, output, _full_history(output, data_dir), load_time)
-    batch = checked.select("job_id", time_batch_json("batch_time").alias("batch"))
-    enqueue(batch, output.queue)
-    return batch
+    request = {"job_id": job_id, "batch_text": batch_text}
+    checked = require_valid(spark.createDataFrame([request], SOURCE_TABLES["load_requests"]), jobs)
+    if queue:
+        batch = checked.select("job_id", time_batch_json("batch_time").alias("batch"))
+        enqueue(batch, Output(spark, out_dir).queue)
+        return batch
+    runs = _period_runs(spark, data_dir, out_dir, load_time, continue_history=True)
+    return _run_requests(checked, runs)
 
 
 def job_run_requests(
@@ -79,8 +57,7 @@ def job_run_requests(
     """Run all load requests and return how each fared. A refused one stops no other."""
     jobs = read_table(spark, data_dir, "job_defs")
     checked = checkpoint(validate_requests(distinct_requests(spark, data_dir), jobs))
-    output = Output(spark, out_dir)
-    return _run_requests(checked, data_dir, output, output.history(), load_time)
+    return _run_requests(checked, _period_runs(spark, data_dir, out_dir, load_time))
 
 
 def schedule_enqueue_ready(
@@ -89,7 +66,7 @@ def schedule_enqueue_ready(
     """One scheduling pass: enqueue the current batch of every job that is ready for it."""
     output = Output(spark, out_dir)
     jobs = read_table(spark, data_dir, "job_defs")
-    history = _full_history(output, data_dir)
+    history = output.history(start_from=table_path(data_dir, "job_runs"))
     output.report("faulty_jobs", faulty_jobs(jobs))
     due = ready(current_batches(jobs, now), history.read())
     batches = checkpoint(due.select("job_id", "batch"))
@@ -102,37 +79,30 @@ def scheduled_catch_up(
 ) -> DataFrame:
     """After downtime, load every batch that run-once jobs still owe; returns what was loaded.
 
-    The runs are recorded after the data is stored. A stop in between only repeats the upsert.
+    A stop between storing the data and recording the runs only repeats the same upsert.
     """
-    output, clock = Output(spark, out_dir), RunClock(now)
-    history = _full_history(output, data_dir)
+    runs = _period_runs(spark, data_dir, out_dir, now, continue_history=True)
     jobs = read_table(spark, data_dir, "job_defs").where("schedule = 'once'")
-    owed = checkpoint(ready(batches_so_far(jobs, now), history.read()).select(*_RUN, "grain"))
-    summaries = _with_totals(owed, data_dir)
-
-    table = output.table("batch_summaries", SUMMARIES.struct, _BY_BATCH_MONTH)
-    TableSink(table, strategy=Strategy.UPSERT, schema=SUMMARIES).write(summaries)
-    history.record(_successes(owed, F.lit(1), table.name), clock.start, clock.now())
-    return summaries.select("job_id", "batch_time", *_FIGURES)
+    owed = ready(batches_so_far(jobs, now), runs.history.read())
+    return runs.summarise(checkpoint(owed.select("job_id", "grain", "batch_time")))
 
 
 def worker_queue_stream(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, load_time: datetime = LOAD_TIME
 ) -> DataFrame:
     """The worker: run the load requests that arrived since its last start, each exactly once."""
-    output = Output(spark, out_dir)
+    runs = _period_runs(spark, data_dir, out_dir, load_time)
     requests = stream_table(spark, data_dir, "load_requests")
-    return _work_off(requests, "load_requests", data_dir, output, output.history(), load_time)
+    return _work_off(requests, "load_requests", read_table(spark, data_dir, "job_defs"), runs)
 
 
 def work_off_queue(
     spark: SparkSession, data_dir: str, out_dir: str, load_time: datetime = LOAD_TIME
 ) -> DataFrame:
     """Run what ``run_job`` and ``schedule_enqueue_ready`` have put in the queue of ``out_dir``."""
-    output = Output(spark, out_dir)
-    requests = queued_requests(spark, output.queue)
-    history = _full_history(output, data_dir)
-    return _work_off(requests, "queue", data_dir, output, history, load_time)
+    runs = _period_runs(spark, data_dir, out_dir, load_time, continue_history=True)
+    requests = queued_requests(spark, runs.output.queue)
+    return _work_off(requests, "queue", read_table(spark, data_dir, "job_defs"), runs)
 
 
 def schedule_and_work(
@@ -144,104 +114,40 @@ def schedule_and_work(
     return work_off_queue(spark, data_dir, out_dir, now)
 
 
-def _full_history(output: Output, data_dir: str) -> RunLog:
-    """The job's history, begun as a copy of the runs so far."""
-    return output.history(start_from=table_path(data_dir, "job_runs"))
+def _period_runs(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None,
+    load_time: datetime,
+    continue_history: bool = False,
+) -> PeriodRuns:
+    """With ``continue_history``, a new history starts from the runs in the source tables."""
+    output = Output(spark, out_dir)
+    history = output.history(table_path(data_dir, "job_runs") if continue_history else None)
+    return PeriodRuns(read_table(spark, data_dir, "readings"), output, history, load_time)
 
 
-def _run_requests(
-    checked: DataFrame, data_dir: str, output: Output, history: RunLog, load_time: datetime
-) -> DataFrame:
-    """Replace the roll-up per weather of each validly requested batch, and record the runs."""
-    clock = RunClock(load_time)
-    requests = checked.withColumns({"batch": time_batch_json("batch_time"), "period": _period()})
-    valid = requests.where("reason IS NULL")
-    totals = _totals_for(valid, data_dir, "weather")
-
-    batches = valid.select(*_RUN, "period").distinct()
-    table = output.table("weather_rollups", WEATHER_ROLLUPS.struct, _BY_BATCH_MONTH)
-    sink = TableSink(table, strategy=Strategy.REPLACE_PARTITION, schema=WEATHER_ROLLUPS)
-    sink.write(batches.join(totals, "period"), batches.select("job_id", "batch"))
-
-    sizes = totals.groupBy("period").agg(
-        F.count("*").alias("groups"), F.sum("readings").alias("readings")
+def _run_requests(checked: DataFrame, runs: PeriodRuns) -> DataFrame:
+    results = runs.roll_up_by_weather(checked.where("reason IS NULL")).select(
+        "request_id", "job_id", "status", "batch_time", "rows_processed", "readings"
     )
-    ran = valid.join(lookup_table(sizes), "period", "left").fillna(0, ["groups", "readings"])
-    runs = _successes(ran, F.col("groups"), table.name)
-    history.record(runs, clock.start, clock.now())
-
-    refused = requests.where("reason IS NOT NULL").selectExpr(
+    refused = checked.where("reason IS NOT NULL").selectExpr(
         "request_id", "job_id", "IF(reason = 'unknown_job', reason, 'invalid_batch') AS status"
     )
-    results = runs.select(
-        "request_id", "job_id", "status", "batch_time", "rows_processed", "readings"
-    )
     return results.unionByName(refused, allowMissingColumns=True)
 
 
-def _work_off(
-    requests: DataFrame,
-    stream: str,
-    data_dir: str,
-    output: Output,
-    history: RunLog,
-    load_time: datetime,
-) -> DataFrame:
-    """Upsert a summary per requested batch, which also counts how often the batch has run."""
-    jobs = read_table(output.spark, data_dir, "job_defs")
-    table = output.table("worker_summaries", COUNTED_SUMMARIES.struct, _BY_BATCH_MONTH)
-    sink = TableSink(
-        table,
-        strategy=Strategy.UPSERT,
-        schema=COUNTED_SUMMARIES,
-        null_keys_match=True,
-        accumulate={"runs": "sum"},
-    )
+def _work_off(requests: DataFrame, stream: str, jobs: DataFrame, runs: PeriodRuns) -> DataFrame:
+    """Run a stream of requests. The history tells which of them have run before."""
 
     def run(arrived: DataFrame, increment: Increment) -> None:
-        clock = RunClock(load_time)
-        arrived = arrived.withColumn("created_at", F.col("requested_at"))
-        fresh = first_deliveries(arrived, "request_id", history.table)
+        as_recorded = arrived.withColumn("created_at", F.col("requested_at"))
+        fresh = first_deliveries(as_recorded, "request_id", runs.history.table)
         checked = checkpoint(validate_requests(fresh, jobs))
-        skipped = checked.where("reason IS NOT NULL").select(
-            "request_id", "job_id", "batch_text", "reason"
-        )
-        output.report("skipped_requests", skipped, increment)
-
-        valid = checked.where("reason IS NULL").withColumn("batch", time_batch_json("batch_time"))
-        batches = valid.groupBy(*_RUN, "grain").agg(F.count("*").alias("runs"))
-        sink.write(_with_totals(batches, data_dir), increment=increment)
-        # The history tells which requests have run, so it is written last.
-        history.record(_successes(valid, F.lit(1), table.name), clock.start, clock.now(), increment)
-
-    catch_up(requests, output.progress_path(stream), run)
-    return table.read().select("job_id", "batch_time", "runs", *_FIGURES)
-
-
-def _period(start: str = "batch_time") -> Column:
-    """A join key for a grain and period that is not null for a job without batching either."""
-    return F.concat_ws(" ", "grain", F.col(start).cast("string"))
-
-
-def _totals_for(batches: DataFrame, data_dir: str, *tags: str) -> DataFrame:
-    """``readings`` and ``total`` per ``period`` and tags, reading only the span of ``batches``."""
-    readings = read_table(batches.sparkSession, data_dir, "readings")
-    end = F.col("batch_time") + period_length("grain")
-    span = batches.agg(F.bool_and(F.isnotnull("grain")), F.min("batch_time"), F.max(end))
-    all_timed, start, end = span.first()
-    if all_timed:
-        readings = TimeRange("observed_at", start, end).select(readings)
-    totals = period_totals(readings, "observed_at", "value_num", tags)
-    period = _period("period_start").alias("period")
-    return lookup_table(totals.select(period, *tags, F.col("rows").alias("readings"), "total"))
-
-
-def _with_totals(batches: DataFrame, data_dir: str) -> DataFrame:
-    periods = batches.withColumn("period", _period())
-    return periods.join(_totals_for(batches, data_dir), "period", "left").fillna(0, ["readings"])
-
+        verdicts = checked.select("request_id", "job_id", "batch_text", "reason")
+        runs.output.report("skipped_requests", verdicts.where("reason IS NOT NULL"), increment)
+        runs.summarise_and_count(checked.where("reason IS NULL"), increment)
 
-def _successes(batches: DataFrame, rows: Column, table: str) -> DataFrame:
-    message = F.format_string(INPUT_MESSAGE, rows, F.lit(table))
-    outcome = {"status": F.lit(SUCCESS), "rows_processed": rows, "message": message}
-    return batches.withColumns(outcome).withColumnRenamed("requested_at", "queued_at")
+    catch_up(requests, runs.output.progress_path(stream), run)
+    summaries = runs.worker_summaries().read()
+    return summaries.select("job_id", "batch_time", "runs", "readings", "total")

@@ -4,27 +4,32 @@ from __future__ import annotations
 
 from datetime import datetime
 from decimal import Decimal
+from types import MappingProxyType
 
 from pyspark.sql import DataFrame, SparkSession
 
 from batchload.jobs.tables import read_table
-from batchload.sources.query import run_query
+from batchload.sources.query import Parameters, run_query
 
-_WARM_READINGS_OF_CITY = """
+WARM_READINGS = """
     SELECT reading_id, station_id, time_zone, observed_at, value_num
     FROM readings JOIN stations USING (station_id)
     WHERE stations.city = :city AND observed_at >= :start AND value_num > :floor
 """
+WARM_PARAMETERS = MappingProxyType(
+    {"city": "Tarnip's Reach", "start": datetime(2024, 3, 1), "floor": Decimal("0.0")}
+)
 
 
 def sql_scan_params(
     spark: SparkSession,
     data_dir: str,
-    city: str = "Tarnip's Reach",
-    start: datetime = datetime(2024, 3, 1),
-    floor: Decimal = Decimal("0.0"),
+    sql: str = WARM_READINGS,
+    parameters: Parameters = WARM_PARAMETERS,
 ) -> DataFrame:
-    """Extract, by a parameterised SQL query, a city's readings above a temperature since a time."""
+    """Run the caller's query, with named or positional parameters, on readings and stations.
+
+    By default it extracts one city's readings above freezing since the start of the month.
+    """
     tables = {name: read_table(spark, data_dir, name) for name in ("readings", "stations")}
-    parameters = {"city": city, "start": start, "floor": floor}
-    return run_query(spark, _WARM_READINGS_OF_CITY, parameters, tables)
+    return run_query(spark, sql, parameters, tables)

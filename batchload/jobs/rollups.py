@@ -8,13 +8,13 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from batchload.batch import Batch
+from batchload.batch import Batches
 from batchload.functions.dates import parse_typed_time
 from batchload.functions.periods import floor_time, moment
 from batchload.functions.text import zip5
 from batchload.jobs.output import LOAD_TIME, Output
 from batchload.jobs.tables import read_table
-from batchload.jobs.warehouse import DAY_BATCH
+from batchload.jobs.warehouse import BY_OBS_DAY, DAY_BATCH
 from batchload.operators import rollups
 from batchload.operators.batching import in_batch
 from batchload.operators.joins import lookup_table
@@ -26,6 +26,7 @@ from batchload.sinks.table import TableSink
 
 MONTH_START = datetime(2024, 3, 1)
 
+_OBSERVED_DAY = {"day": "observed_at"}
 _FIGURES = {"readings": INTEGER, "total": numeric(20, 1), "dw_created": TIME, "dw_updated": TIME}
 WEATHER_DAYS = Schema(
     {"obs_day": TIME, "weather": TEXT, **_FIGURES}, partition_columns={"day": "obs_day"}
@@ -33,8 +34,6 @@ WEATHER_DAYS = Schema(
 STATION_DAYS = Schema(
     {"station_id": INTEGER, "obs_day": TIME, **_FIGURES}, key=("station_id", "obs_day")
 )
-# A day of a roll-up is small, so a folder per day would only make many tiny files.
-_BY_MONTH = Partitioning("obs_day", "month")
 
 
 def rollup_refresh_day(
@@ -42,7 +41,7 @@ def rollup_refresh_day(
     data_dir: str,
     out_dir: str | None = None,
     load_time: datetime = LOAD_TIME,
-    batch: Batch = DAY_BATCH,
+    batch: Batches = DAY_BATCH,
     first_load: datetime = datetime(2024, 3, 10, 12),
 ) -> DataFrame:
     """Recompute one day of the roll-up per day and weather, leaving the other days as they are.
@@ -50,10 +49,10 @@ def rollup_refresh_day(
     A roll-up that does not exist yet is first built from what was received before ``first_load``.
     """
     readings = read_table(spark, data_dir, "readings").where("observed_at IS NOT NULL")
-    table = Output(spark, out_dir).table("weather_days", WEATHER_DAYS.struct, _BY_MONTH)
+    table = Output(spark, out_dir).table("weather_days", WEATHER_DAYS.struct, BY_OBS_DAY)
     refresh = TableSink(table, strategy=Strategy.REPLACE_PARTITION, schema=WEATHER_DAYS)
     _build_if_new(refresh, readings, "weather", first_load)
-    of_batch = in_batch(readings, batch, {"day": "observed_at"})
+    of_batch = in_batch(readings, batch, _OBSERVED_DAY)
     refresh.write(_daily_totals(of_batch, "weather"), batch, load_time)
     return table.read()
 
@@ -72,7 +71,7 @@ def rollup_late_refresh(
     readings = read_table(spark, data_dir, "readings").where(
         "station_id IS NOT NULL AND observed_at IS NOT NULL"
     )
-    table = Output(spark, out_dir).table("station_days", STATION_DAYS.struct, _BY_MONTH)
+    table = Output(spark, out_dir).table("station_days", STATION_DAYS.struct, BY_OBS_DAY)
     refresh = TableSink(table, strategy=Strategy.UPSERT, schema=STATION_DAYS)
     _build_if_new(refresh, readings, "station_id", since)
 
@@ -80,7 +79,7 @@ def rollup_late_refresh(
     touched_days = lookup_table(
         readings.where(is_new).selectExpr("date(observed_at) AS day").distinct()
     )
-    of_those_days = in_batch(readings, touched_days, {"day": "observed_at"})
+    of_those_days = in_batch(readings, touched_days, _OBSERVED_DAY)
     totals = _daily_totals(of_those_days, "station_id", F.bool_or(is_new).alias("touched"))
     refresh.write(totals.where("touched"), load_time=load_time)
     return table.read()
@@ -177,13 +176,20 @@ def rollup_local_day(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def rollup_distinct_approx(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batch: Batches | None = None
 ) -> DataFrame:
-    """Estimate the reporting stations per day, month and quarter from stored daily sketches."""
-    readings = read_table(spark, data_dir, "readings")
+    """Estimate the reporting stations per day, month and quarter from stored daily sketches.
+
+    Only the days of ``batch`` are read and sketched again; without one, all days are.
+    """
+    readings, strategy = read_table(spark, data_dir, "readings"), Strategy.REPLACE_TABLE
+    if batch is not None:
+        readings, strategy = in_batch(readings, batch, _OBSERVED_DAY), Strategy.REPLACE_PARTITION
     daily = rollups.daily_sketches(readings, "observed_at", ["weather"], "station_id")
-    stored = Output(spark, out_dir).replace("station_sketches", daily)
-    periods = rollups.combine_sketches(stored, ["day", "month", "quarter"], ["weather"])
+    by_month = Partitioning("day", "month")
+    table = Output(spark, out_dir).table("station_sketches", daily.schema, by_month)
+    TableSink(table, strategy=strategy).write(daily, batch)
+    periods = rollups.combine_sketches(table.read(), ["day", "month", "quarter"], ["weather"])
     return periods.withColumnsRenamed({"rows": "readings", "members": "stations"})
 
 

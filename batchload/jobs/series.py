@@ -50,6 +50,7 @@ WEATHER_POINT = Schema(
         "value_float": FLOAT,
     }
 )
+WEATHER_SERIES = PointShape("weather", WEATHER_POINT, time_column="observed_at")
 
 
 def series_scan(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -82,9 +83,8 @@ def series_to_table_upsert(
             "value": parse_text("value", SERIES_READINGS.columns["value"]),
         }
     )
-    by_month = Partitioning("point_time", "month")
     sink = TableSink(
-        output.table("series_readings", SERIES_READINGS.struct, by_month),
+        output.table("series_readings", SERIES_READINGS.struct, Partitioning("point_time", "day")),
         strategy=Strategy.UPSERT,
         schema=SERIES_READINGS,
         order_by=("result_id", "tuple_no"),
@@ -129,7 +129,11 @@ def series_to_points_hourly(
 
 
 def table_to_points(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, load_time: datetime = LOAD_TIME
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    load_time: datetime = LOAD_TIME,
+    shape: PointShape = WEATHER_SERIES,
 ) -> DataFrame:
     """Store each reading as a point of ``weather``; one measured again replaces the earlier."""
     observed_at = F.col("observed_at")
@@ -140,7 +144,6 @@ def table_to_points(
         .select("reading_id", "observed_at", *WEATHER_POINT.columns)
     )
     table = series_table(spark, Output(spark, out_dir).table_path("weather_points"))
-    shape = PointShape("weather", WEATHER_POINT, time_column="observed_at")
     sink = SeriesSink(table, shape, sequence="reading_id")
     sink.write(readings, load_time=load_time)
     return sink.read().select(

@@ -164,7 +164,7 @@ def stream_history(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     table = output.table(
         "run_states",
         schema.struct,
-        Partitioning("updated_at", "month"),
+        Partitioning("updated_at", "day"),
         start_from=table_path(data_dir, "job_runs"),
     )
     sink = TableSink(

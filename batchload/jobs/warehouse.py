@@ -5,6 +5,7 @@ The jobs change a day-partitioned copy of the table in their output folder, and
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import replace
 from datetime import datetime
 from types import MappingProxyType
@@ -177,9 +178,16 @@ def load_reflected_schema(
 
 
 def load_table_hook(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, load_time: datetime = LOAD_TIME
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    load_time: datetime = LOAD_TIME,
+    hook: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
-    """Append the changes of registered stations, filling in a missing city from the register."""
+    """Append the changes after the caller's ``hook`` has worked on all of them, already stamped.
+
+    The default hook keeps those of registered stations, and fills in a missing city.
+    """
     cities = read_table(spark, data_dir, "stations").select("station_id", "city")
 
     def look_up_station(staged: DataFrame) -> DataFrame:
@@ -187,9 +195,8 @@ def load_table_hook(
         return staged.join(cities, "station_id").withColumn("city_name", city)
 
     changes = read_table(spark, data_dir, "reading_changes")
-    return load_warehouse(
-        changes, data_dir, out_dir, load_time, strategy=Strategy.APPEND, table_hook=look_up_station
-    )
+    settings = {"strategy": Strategy.APPEND, "table_hook": hook or look_up_station}
+    return load_warehouse(changes, data_dir, out_dir, load_time, **settings)
 
 
 def load_upsert_successive(
@@ -225,3 +232,13 @@ def recorded_append(
     sink = TableSink(table, strategy=Strategy.APPEND, schema=WAREHOUSE)
     job = Job("append_changes", lambda batch: changes, Load(sink), history)
     return job.run(load_time=load_time)
+
+
+def load_footprint(table: DataFrame, load_time: datetime = LOAD_TIME) -> DataFrame:
+    """Control totals of a warehouse table, and the rows that one load created and touched in it."""
+    return table.agg(
+        F.count("*").alias("table_rows"),
+        F.sum("value_num").alias("total"),
+        F.count_if(F.col("dw_created") == moment(load_time)).alias("created_rows"),
+        F.count_if(F.col("dw_updated") == moment(load_time)).alias("updated_rows"),
+    )

@@ -96,8 +96,9 @@ def in_batch(
     wanted = batch_table(rows.sparkSession, batches, rows.schema, partition_columns)
     for name in filter(is_instant, wanted.columns):
         # The join cannot skip files, but the range from the first to the last day can.
-        first, last = wanted.agg(F.min(column(name)), F.max(column(name))).first()
-        rows = rows.where(_within_days(name, rows.schema, F.lit(first), F.lit(last)))
+        extremes = wanted.agg(*(extreme(column(name)).cast("string") for extreme in (F.min, F.max)))
+        first, last = (F.lit(day).cast("date") for day in extremes.first())
+        rows = rows.where(_within_days(name, rows.schema, first, last))
     return _join_batches(rows, wanted, "left_semi")
 
 

@@ -248,10 +248,12 @@ def _map_of_columns(prefix: str, keys: Iterable[str], value_type: str) -> Column
     The keys are sorted here rather than per row, and no lambda keeps it from generated code.
     """
     nothing = f"CAST(map() AS map<string, {value_type}>)"
-    entries = (
-        f"IF({prefix}{key} IS NULL, {nothing}, map('{key}', {prefix}{key}))" for key in sorted(keys)
-    )
-    return F.expr(f"map_concat({', '.join([nothing, *entries])})")
+    entries = {f"{prefix}{key} IS NOT NULL": f"'{key}', {prefix}{key}" for key in sorted(keys)}
+    if not entries:
+        return F.expr(nothing)
+    complete = f"map({', '.join(entries.values())})"
+    pieces = ", ".join(f"IF({found}, map({pair}), {nothing})" for found, pair in entries.items())
+    return F.expr(f"IF({' AND '.join(entries)}, {complete}, map_concat({pieces}))")
 
 
 def _with_default_value(points: DataFrame, value_type: str) -> DataFrame:

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import json
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from batchload.batch import Batch
 from batchload.errors import BatchError
 from batchload.functions.batches import (
     TIME_KEY,
@@ -20,6 +23,15 @@ from batchload.operators.joins import lookup_table
 from batchload.storage import checkpoint
 
 
+def batch_from_text(spark: SparkSession, text: str) -> Batch:
+    """One batch from its text, read as in a manifest. A ``time`` becomes a time in UTC."""
+    parsed = spark.range(0, 1, 1, 1).select(parse_batch(F.lit(text)).alias("batch"))
+    identity, start = parsed.select(batch_json("batch"), batch_start("batch")).first()
+    if identity is None:
+        raise BatchError(f"not a batch: {text!r}")
+    return json.loads(identity) | ({TIME_KEY: start} if start else {})
+
+
 def batch_entries(requests: DataFrame, *, strict: bool = False) -> DataFrame:
     """A row per request and key, or a single row whose ``outcome`` is ``empty`` or ``bad``.
 

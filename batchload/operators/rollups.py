@@ -28,8 +28,8 @@ class TimeRange:
     """The values of the time column ``column`` from ``start`` up to, but not including, ``end``."""
 
     column: str
-    start: datetime
-    end: datetime
+    start: datetime | str
+    end: datetime | str
 
     def select(self, rows: DataFrame) -> DataFrame:
         time = column(self.column)

@@ -32,6 +32,8 @@ RUNS = Schema(
     }
 )
 
+_BUCKETS_PER_CORE = 16
+
 
 @dataclass(frozen=True)
 class RunLog:
@@ -74,7 +76,7 @@ class RunLog:
     def _with_new_ids(self, runs: DataFrame) -> DataFrame:
         """Number runs above all stored ids, each hash bucket taking every n-th number."""
         highest = self.read().agg(F.max("run_id")).first()[0] if self.table.version.folders else 0
-        buckets = runs.sparkSession.sparkContext.defaultParallelism
+        buckets = _BUCKETS_PER_CORE * runs.sparkSession.sparkContext.defaultParallelism
         identity = ("job_id", "batch", "request_id")
         bucket = F.pmod(F.xxhash64(*identity), F.lit(buckets))
         rank = F.row_number().over(Window.partitionBy(bucket).orderBy(*identity)).cast("bigint")

@@ -7,15 +7,18 @@ from datetime import datetime
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from batchload.batch import zone_free
 from batchload.functions.columns import quoted
-from batchload.functions.periods import moment
+
+Parameters = Mapping[str, Any] | Sequence[Any]
 
 
 def run_query(
     spark: SparkSession,
     sql: str,
-    parameters: Mapping[str, Any] | Sequence[Any] = (),
+    parameters: Parameters = (),
     tables: Mapping[str, DataFrame] | None = None,
 ) -> DataFrame:
     """The rows of a query with named (``:name``) or positional (``?``) parameters.
@@ -36,4 +39,5 @@ def run_query(
 
 
 def _bound(value: Any) -> Any:
-    return moment(value) if isinstance(value, datetime) else value
+    """A time is bound zone-free, where Spark would read it in the zone of this machine."""
+    return F.expr(f"TIMESTAMP_NTZ '{zone_free(value)}'") if isinstance(value, datetime) else value

@@ -16,7 +16,7 @@ from batchload.schema import Schema
 
 def empty_rows(spark: SparkSession, columns: StructType | None = None) -> DataFrame:
     """No rows. Loading them by table or partition replacement clears the table or partition."""
-    return spark.createDataFrame([], columns or StructType()).limit(0)
+    return spark.createDataFrame([], columns or StructType()).where(F.lit(False))
 
 
 def from_dicts(spark: SparkSession, rows: Sequence[Mapping[str, Any]]) -> DataFrame:

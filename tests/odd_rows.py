@@ -130,6 +130,8 @@ _REQUESTS = [
     {"job_id": _AWKWARD, "batch_text": "\n{}\n"},
     {"job_id": "ancient", "batch_text": "time=x;time=1500-01-01T05:30:00-18:30"},
     {"job_id": "ancient", "batch_text": "time=1500-01-01"},
+    {"job_id": "ancient", "batch_text": "time=9999-01-01"},
+    {"batch_text": "city=Velmora;day=9999-12-31"},
     {"job_id": "ahead", "batch_text": '{"time": 1, "time": "2024-03-10T07:30:00+05:30"}'},
     {"batch_text": '{"city": 7, "day": "2024-03-10"}'},
     {"batch_text": '{"city": "Velmora ", "day": "2024-03-10"}'},

@@ -8,7 +8,12 @@ from hypothesis import strategies as st
 from batchload.batch import identity_of, label_of
 from batchload.errors import BatchError
 from batchload.functions.batches import batch_json, batch_label, parse_batch
-from batchload.operators.requests import label_requests, require_valid, validate_requests
+from batchload.operators.requests import (
+    batch_from_text,
+    label_requests,
+    require_valid,
+    validate_requests,
+)
 from tests.support import assert_maps, assert_rows, at, evaluate, frame
 
 REQUEST = "request_id bigint, job_id string, batch_text string"
@@ -23,6 +28,13 @@ def test_label_and_identity_of_one_batch():
     assert (label_of({}), identity_of({})) == (None, "{}")
 
 
+def test_one_batch_from_text(spark):
+    assert batch_from_text(spark, '{"shard": 1, "time": "soon"}') == {"shard": 1, "time": "soon"}
+    assert batch_from_text(spark, "time=2024-03-09T16:00:00-08:00") == {"time": at("2024-03-10")}
+    with pytest.raises(BatchError):
+        batch_from_text(spark, "a=1;")
+
+
 def test_pairs_and_json_parse_to_one_identity(spark):
     cases = {
         "": "{}",

@@ -76,6 +76,16 @@ def test_distinct_stations_are_estimated_closely(spark, readings_dir):
         assert estimates[tuple(group)] == pytest.approx(stations, rel=0.03)
 
 
+def test_sketches_of_separate_loads_combine(spark, tmp_path):
+    for day, stations in (("2024-03-01", [1, 2]), ("2024-03-02", [9]), ("2024-03-02", [2, 3])):
+        data = tmp_path / f"{day}-{len(stations)}"
+        write_source(
+            data, "readings", [{"station_id": n, "observed_at": at(day)} for n in stations]
+        )
+        periods = rollup_distinct_approx(spark, str(data), str(tmp_path / "out"), {"day": day})
+    assert_rows(periods.where("grain = 'month'").select("readings", "stations"), [(4, 3)])
+
+
 def test_delay_percentiles_are_close_in_rank(spark, readings_dir):
     with duckdb_over(readings_dir) as connection:
         query = """

@@ -124,8 +124,18 @@ def test_queueing_and_working_from_the_command_line(spark, sample, tmp_path):
     assert stored(spark, tmp_path, "skipped_requests").count() == 1
 
 
-def test_calling_a_job_by_name(spark, sample, tmp_path):
-    main(["call", "cleaning.zip5", "--data", sample, "--save", str(tmp_path / "codes")])
-    assert "zip5" in spark.read.parquet(str(tmp_path / "codes")).columns
+def test_calling_a_job_by_name(spark, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    (tmp_path / "inbox" / "7.csv").write_text("attribute,value_numeric\nfog,1.5\n")
+    folders = [f"--{name}={tmp_path / name}" for name in ("inbox", "out", "save")]
+    main(["call", "deliveries.csv_to_csv_overwrite", "--batch", "day=2024-01-02", *folders])
+    assert_rows(spark.read.parquet(str(tmp_path / "save")), [(None, "fog", None, "1.5", None)])
+    assert (tmp_path / "out/feeds/weather_feed/20240102").is_dir()
+
+
+@pytest.mark.parametrize(
+    "arguments", ["cleaning.no_such_job", "cleaning.zip5", "cleaning.zip5 --data . --batch a=1"]
+)
+def test_a_call_that_does_not_fit_its_job_is_refused(spark, arguments):
     with pytest.raises(SystemExit):
-        main(["call", "cleaning.no_such_job", "--data", sample])
+        main(["call", *arguments.split()])
