@@ -78,6 +78,9 @@ def to_points(
 
     Null, NaN and infinite declared values are omitted. Values are doubles, or with
     ``values_as_text`` their digits, which keeps large integers and decimals exact for export.
+
+    Maps cannot be compared, so the tags also come as the text ``tag_set``, joined by tabs and line
+    feeds, which no normalised tag contains.
     """
     rows = _cast_in_utc(rows, shape.schema.with_columns(**{shape.time_column: TIME}))
     tags, values = defaultdict(list), defaultdict(list)
@@ -103,12 +106,14 @@ def to_points(
         for prefix, entries in (("_tag_", tags), ("_value_", values))
         for key, candidates in entries.items()
     ]
+    tag_pairs = [F.concat(F.lit(f"{key}\t"), f"_tag_{key}") for key in sorted(tags)]
     value_type = "string" if values_as_text else "double"
     points = rows.select("*", *contents).select(
         shape.series_name().alias("series"),
         F.coalesce(*times, moment(load_time)).alias("point_time"),
         _map_of_columns("_tag_", tags, "string").alias("tags"),
         _map_of_columns("_value_", values, value_type).alias("values"),
+        F.concat_ws("\n", *tag_pairs).alias("tag_set"),
         *map(column, carry),
     )
     return _with_default_value(points, value_type)
@@ -162,6 +167,12 @@ def cells_to_points(
     return _with_default_value(points, "double")
 
 
+def tags_of(tag_set: Column) -> Column:
+    """The map of tags that a ``tag_set`` stands for."""
+    pairs = F.str_to_map(tag_set, F.lit("\n"), F.lit("\t"))
+    return F.when(tag_set != "", pairs).otherwise(F.create_map())
+
+
 def point_entries(points: DataFrame) -> DataFrame:
     """A row per tag and value: its ``kind``, ``entry_name`` and ``tag_text`` or ``number``."""
     entries = """inline(concat(

@@ -12,7 +12,13 @@ from pyspark.sql.types import MapType
 from batchload.batch import NO_BATCH, Batch
 from batchload.functions.columns import column
 from batchload.operators.conform import conform
-from batchload.operators.points import PointShape, fits_nanoseconds, line_protocol, to_points
+from batchload.operators.points import (
+    PointShape,
+    fits_nanoseconds,
+    line_protocol,
+    tags_of,
+    to_points,
+)
 from batchload.schema import FLOAT, INTEGER, TEXT, TIME, Schema
 from batchload.sinks.base import LoadResult, Strategy
 from batchload.sinks.feed import batch_folder_name
@@ -21,14 +27,12 @@ from batchload.sinks.parquet_table import Increment, Partitioning, Table
 from batchload.sinks.table import TableSink
 from batchload.storage import observed
 
-# Maps cannot be compared, so a point is identified by ``tag_set``, its sorted tags as JSON.
 STORED_POINTS = Schema(
     {
         "series": TEXT,
         "point_time": TIME,
-        "tags": MapType(TEXT, TEXT),
-        "values": MapType(TEXT, FLOAT),
         "tag_set": TEXT,
+        "values": MapType(TEXT, FLOAT),
         "sequence": INTEGER,
     },
     key=("point_time", "series", "tag_set"),
@@ -69,9 +73,8 @@ class SeriesSink:
     ) -> LoadResult:
         ordered = self.sequence is not None
         carry = [self.sequence] if ordered else []
-        points = to_points(self.conform(rows), self.shape, load_time, carry=carry).withColumns(
-            {"tag_set": F.to_json("tags"), "sequence": column(self.sequence or F.lit(None))}
-        )
+        points = to_points(self.conform(rows), self.shape, load_time, carry=carry)
+        points = points.withColumnsRenamed(dict.fromkeys(carry, "sequence"))
         upsert = TableSink(
             self.table,
             strategy=Strategy.UPSERT,
@@ -84,7 +87,8 @@ class SeriesSink:
 
     def read(self) -> DataFrame:
         """The stored points."""
-        return self.table.read().drop("tag_set", "sequence")
+        tags = tags_of(F.col("tag_set")).alias("tags")
+        return self.table.read().select("series", "point_time", tags, "values")
 
 
 @dataclass(frozen=True)

@@ -17,7 +17,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from batchload.functions.columns import matches
 from batchload.operators.joins import lookup_table
-from batchload.storage import new_folder, write_and_reread
+from batchload.storage import checkpoint, new_folder, write_and_reread
 
 FileId = Callable[[Column], Column]
 
@@ -111,7 +111,7 @@ def assemble_records(
         .groupBy("file_id", "first_line")
         .agg(F.array_join(pieces, dialect.line_end))
     )
-    return single.join(members, ["file_id", "line_id"], "left_anti").union(joined)
+    return single.join(members, ["file_id", "line_id"], "left_anti").union(checkpoint(joined))
 
 
 def _quote_role(dialect: Dialect) -> Column:

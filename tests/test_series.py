@@ -155,6 +155,15 @@ def test_a_later_point_replaces_an_earlier_one_whole(spark, tmp_path):
         sink.write(later.union(later))
 
 
+def test_stored_points_keep_odd_tags(spark, tmp_path):
+    sink = SeriesSink(series_table(spark, str(tmp_path)), PointShape("s"))
+    cells = [("1", "2"), (" ", "2"), ("x\nb\ty", "2"), ("x", "y")]
+    columns = "time timestamp_ntz, `?` string, b string"
+    sink.write(frame(spark, columns, *((NOON, *pair) for pair in cells)))
+    tags = [{}, {"": ""}, {"": "x b y"}, {"": "x", "b": "y"}]
+    assert_rows(sink.read().select("tags"), zip(tags))
+
+
 def test_line_protocol_escapes_tags_and_keeps_all_digits(spark, tmp_path):
     schema = Schema({"city": TEXT, "count": INTEGER, "depth": numeric(10, 1)})
     sink = LineProtocolSink(str(tmp_path), PointShape("wind speed", schema))
