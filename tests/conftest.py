@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from collections.abc import Iterator
 
 import pytest
@@ -46,9 +47,11 @@ def database(spark: SparkSession) -> Database:
 
 @pytest.fixture(scope="session")
 def data_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
-    """The smallest sample of the source tables, with odd rows added to each."""
+    """The smallest sample of the source tables with odd rows added, shuffled over two files."""
     folder = tmp_path_factory.mktemp("tables")
     for name, odd_rows in ODD_ROWS.items():
-        write_source(folder, name, sample_rows(name))
-        write_source(folder, name, odd_rows)
+        rows = sample_rows(name) + odd_rows
+        random.Random(name).shuffle(rows)
+        write_source(folder, name, rows[::2])
+        write_source(folder, name, rows[1::2])
     return str(folder)

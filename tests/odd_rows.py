@@ -150,6 +150,8 @@ ODD_ROWS = {
         ["remark,day", '" \\\n\n,",#', "remark,day"],
         ["id,attribute,value_numeric", "1,a,1", '2,"open,1', "9223372036854775808,a,1"],
         ['id,da"y', "1,2"],
+        ["id,day", "1\n2"],
+        ["id,day", '1,"open', 'closed"'],
         [""],
     ),
     "psv_lines": _files(
