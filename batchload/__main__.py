@@ -93,7 +93,7 @@ def _parser() -> argparse.ArgumentParser:
     call = command("call", "run a job of batchload.jobs by name", required=False)
     call.add_argument("job", type=_built_in_job, help="such as warehouse.load_upsert")
     call.add_argument("--batch", help="key=value;... or JSON, for a job that takes a batch")
-    call.add_argument("--inbox", help="the folder of numbered files, for a job over deliveries")
+    call.add_argument("--inbox", help="the folder of files, for a job over deliveries")
     call.add_argument("--separator", default=",", help="between the fields of those files")
     return parser
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from batchload.batch import zone_free
 from batchload.functions.columns import ColumnOrName, column
 
+EPOCH = datetime(1970, 1, 1)
 GRAINS = ("hour", "day", "month", "quarter", "year")
 RESOLUTIONS = ("minute", "hour", "day", "week", "month", "quarter", "year")
 

@@ -56,15 +56,17 @@ AT_SEPARATED = Dialect(separator="@")
 
 
 def read_inbox(spark: SparkSession, inbox: str, dialect: Dialect) -> DataFrame:
-    """The records of the numbered deliveries in a folder; see ``delivery_number``."""
+    """The records of the deliveries in a folder, each under its ``delivery_number``."""
     return read_records(spark, inbox, dialect, delivery_number)
 
 
 def delivery_number(path: Column) -> Column:
-    """17 for a file named like ``17.csv``, or for any part in a folder named ``delivery=17``."""
+    """17 for a file named like ``17.csv``, or for any part in a folder named ``delivery=17``.
+
+    Any other file is a delivery of its own, numbered by the ``xxhash64`` of its path.
+    """
     number = F.regexp_substr(path, F.lit(r"(?<=/delivery=)-?\d+(?=/)|(?<=/)\d+(?=\.[^/]*\z)"))
-    unnumbered = F.raise_error(F.concat(F.lit("not a numbered delivery: "), path))
-    return F.coalesce(number.try_cast("bigint"), unnumbered)
+    return F.coalesce(number.try_cast("bigint"), F.xxhash64(path))
 
 
 def csv_to_table_append(

@@ -8,6 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from batchload.functions.periods import moment
 from batchload.session import configure
 from batchload.sinks.base import Strategy
 from batchload.sinks.parquet_table import Increment, Partitioning, Table
@@ -63,7 +64,8 @@ class Output:
         return table.read()
 
     def report(self, name: str, refused: DataFrame, increment: Increment | None = None) -> None:
-        """Add what a load refused, with the reasons, to the named table and warn about it."""
+        """Add what a load refused, with reasons and time, to the named table and warn about it."""
+        refused = refused.withColumn("reported_at", moment(None))
         sink = TableSink(self.table(name, refused.schema), strategy=Strategy.APPEND)
         if count := sink.write(refused.hint("rebalance"), increment=increment).rows_processed:
             log.warning("%d %s; see %s", count, name.replace("_", " "), sink.table.path)

@@ -19,12 +19,11 @@ from pyspark.sql import types as T
 from batchload.functions.casts import finite, to_number
 from batchload.functions.columns import column, last_wins_map
 from batchload.functions.dates import parse_series_time, utc_clock
-from batchload.functions.periods import moment, seconds_between
+from batchload.functions.periods import EPOCH, moment, seconds_between
 from batchload.functions.text import tag_key, tag_key_of, tag_value
 from batchload.operators.conform import cast_columns
 from batchload.schema import TEXT, TIME, Schema, column_types
 
-_EPOCH = datetime(1970, 1, 1)
 # The first and last microsecond that fit a signed 64-bit count of nanoseconds.
 _NANOSECOND_RANGE = (
     datetime(1677, 9, 21, 0, 12, 43, 145225),
@@ -195,7 +194,7 @@ def fits_nanoseconds(time: Column) -> Column:
 
 def nanoseconds(time: Column) -> Column:
     """Nanoseconds since 1970, or null where they overflow."""
-    micros = (seconds_between(moment(_EPOCH), time) * 1_000_000).cast("bigint")
+    micros = (seconds_between(moment(EPOCH), time) * 1_000_000).cast("bigint")
     return F.when(fits_nanoseconds(time), micros * 1000)
 
 
@@ -234,7 +233,7 @@ def _cast_in_utc(rows: DataFrame, schema: Schema) -> DataFrame:
         if schema.columns.get(name) == TIME and kind == TEXT:
             in_utc[name] = F.coalesce(utc_clock(value).cast("string"), value)
         elif schema.columns.get(name) == TIME and isinstance(kind, T.TimestampType):
-            in_utc[name] = F.timestamp_add("MICROSECOND", F.unix_micros(value), moment(_EPOCH))
+            in_utc[name] = F.timestamp_add("MICROSECOND", F.unix_micros(value), moment(EPOCH))
     return cast_columns(rows.withColumns(in_utc), schema)
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from batchload.functions.columns import column
-from batchload.functions.periods import GRAINS, floor_time, known_zone, moment
+from batchload.functions.periods import EPOCH, GRAINS, floor_time, known_zone, moment
 from batchload.operators.joins import join_on
 
 _BUCKETS_PER_ARRAY = 4096
@@ -45,24 +45,25 @@ def by_tag(rows: DataFrame, span: TimeRange, tags: Sequence[str], **measures: Co
 def time_buckets(
     rows: DataFrame, span: TimeRange, width: timedelta, tags: Sequence[str] = (), **measures: Column
 ) -> DataFrame:
-    """Aggregate per bucket of ``width`` from the start of the range, empty buckets included.
+    """Aggregate a time range per bucket of ``width``, empty buckets included.
 
-    With ``tags``, each combination that occurs in the range gets all buckets. In an empty bucket,
-    counts are 0 and all other measures are null.
+    Buckets are counted from 1970, so that those of different ranges line up. With ``tags``, each
+    combination that occurs in the range gets all buckets. In an empty bucket, counts are 0 and all
+    other measures are null.
     """
     if width <= timedelta(0):
         raise ValueError("the bucket width must be positive")
-    step = F.lit(width)
-    bucket = F.call_function("div", column(span.column) - moment(span.start), step)
+    first, step = span.start - (span.start - EPOCH) % width, F.lit(width)
+    bucket = F.call_function("div", column(span.column) - moment(first), step)
     filled = span.select(rows).groupBy(*tags, bucket.alias("_bucket")).agg(*_named(measures))
 
-    count = max(-((span.start - span.end) // width), 0)
+    count = -((first - span.end) // width) if span.start < span.end else 0
     if tags:
         grid = _repeat(filled.select(*tags).distinct(), count, "_bucket")
     else:
         grid = rows.sparkSession.range(count).toDF("_bucket")
 
-    start = moment(span.start) + step * F.col("l._bucket")
+    start = moment(first) + step * F.col("l._bucket")
     # Of Spark's aggregates, the counts are the ones that can never be null.
     counts = [name for name in measures if not filled.schema[name].nullable]
     return (

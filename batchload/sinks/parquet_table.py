@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from batchload.errors import ConcurrentLoadError
+from batchload.errors import ConcurrentLoadError, SchemaError
 from batchload.functions.columns import column
 from batchload.functions.periods import floor_time
 from batchload.operators.conform import fit_to
@@ -121,6 +121,8 @@ class Table:
         A new table is empty, or holds the Parquet data at ``start_from``. That data is neither
         copied nor ever changed: the table reads it in place until a load rewrites its rows.
         """
+        if partitioning and partitioning.column not in columns.names:
+            raise SchemaError(f"cannot partition by the missing column {partitioning.column}")
         table = cls(spark, path)
         if not table._version_numbers():
             folders = {table._files.absolute(start_from): None} if start_from else {}

@@ -21,8 +21,7 @@ from batchload.operators.points import (
 )
 from batchload.schema import FLOAT, INTEGER, TEXT, TIME, Schema
 from batchload.sinks.base import LoadResult, Strategy
-from batchload.sinks.feed import batch_folder_name
-from batchload.sinks.folders import Publisher, write_text
+from batchload.sinks.folders import Publisher, folder_name_of, write_text
 from batchload.sinks.parquet_table import Increment, Partitioning, Table
 from batchload.sinks.table import TableSink
 from batchload.storage import observed
@@ -113,14 +112,14 @@ class LineProtocolSink:
         publisher = Publisher(rows.sparkSession, self.root)
         with publisher.staging() as staging:
             written = write_text(lines, staging)
-            publisher.replace({batch_folder_name(batch): staging})
+            publisher.replace({folder_name_of(batch): staging})
         input_rows = observation.get["rows"]
         message = f"Wrote {written} lines to {self.root} and skipped {input_rows - written} rows"
         return LoadResult.logged(input_rows, message)
 
     def read(self, spark: SparkSession, batch: Batch = NO_BATCH) -> DataFrame:
         """The lines of ``batch``, in the column ``point_line``."""
-        folder = f"{self.root}/{batch_folder_name(batch)}"
+        folder = f"{self.root}/{folder_name_of(batch)}"
         return spark.read.text(folder, lineSep="\n").toDF("point_line")
 
 

@@ -66,7 +66,7 @@ def read_records(
 
     ``file_id`` derives a file's id from its path, which is otherwise the id itself. Files with the
     same id are the parts of one delivery, in path order. ``line_id`` is the line, counted from 1,
-    on which a record starts.
+    on which a record starts. Names that start with ``_`` or ``.`` are skipped as unfinished.
     """
     lines = read_lines(spark.read, path, dialect)
     return assemble_records(lines, new_folder(spark, "lines"), dialect, file_id)

@@ -37,6 +37,18 @@ def test_only_partitions_whose_rows_change_are_rewritten(spark, tmp_path, strate
     assert still_there == [f"2024-03-0{day}" for day in untouched]
 
 
+@pytest.mark.parametrize("names", [["the.key"], ["the.key", "a `b`", "l", "r"]])
+def test_any_column_names_can_be_loaded(spark, tmp_path, names):
+    def rows(*keys):
+        return frame(spark, "n int", *zip(keys)).select(*["n"] * len(names)).toDF(*names)
+
+    table = Table.ensure(spark, f"{tmp_path}/a b", rows().schema, Partitioning(names[0], None))
+    for strategy, keys in [("upsert", (1, 2)), ("upsert", (2, 3)), ("insert_partition", ())]:
+        sink = TableSink(table, strategy=strategy, schema=Schema(key=names[0]))
+        sink.write(rows(*keys), rows(1).select(f"`{names[0]}`"))
+    assert_rows(table.read(), rows(2, 3))
+
+
 def test_a_reader_keeps_its_version_while_the_table_changes(spark, tmp_path):
     table = filled_table(spark, tmp_path)
     earlier = table.read()

@@ -27,6 +27,11 @@ def test_empty_buckets_have_count_zero_and_no_sum(points):
     assert_rows(buckets, [(START, 1, 1), (START + MINUTE, 2, 5), (START + 2 * MINUTE, 0, None)])
 
 
+def test_buckets_do_not_depend_on_where_the_range_starts(points):
+    buckets = time_buckets(points, SPAN, timedelta(hours=1), total=F.sum("value"))
+    assert_rows(buckets, [(at("2024-03-10 01:00"), 1), (at("2024-03-10 02:00"), 5)])
+
+
 def test_every_tag_in_the_range_gets_every_bucket(points):
     buckets = time_buckets(points, SPAN, timedelta(milliseconds=10), ["tag"], n=F.count("*"))
     per_tag = buckets.groupBy("tag").agg(F.count_distinct("bucket_start"), F.count("*"), F.sum("n"))

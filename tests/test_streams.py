@@ -75,6 +75,6 @@ def test_files_are_loaded_once_and_refused_ones_block_nothing(spark, tmp_path, m
 
     assert_rows(run().select("file_id", "id", "condition"), [(2, 3, "rain\nthen fog")])
     assert_rows(
-        Table(spark, f"{out}/tables/refused_files").read(),
+        Table(spark, f"{out}/tables/refused_files").read().drop("reported_at"),
         [(1, 2, "bad_value", "day", 1), (3, 1, "field_count", None, 1)],
     )
