@@ -23,13 +23,15 @@ from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructType
 
+from batchload.batch import Batches
 from batchload.errors import ConcurrentLoadError, SchemaError
 from batchload.functions.columns import column
 from batchload.functions.periods import floor_time
+from batchload.operators.batching import PartitionColumns, batch_table, in_batch, is_instant
 from batchload.operators.conform import fit_to
-from batchload.schema import Schema, column_types
+from batchload.schema import TIME, Schema, column_types
 from batchload.sources.rows import empty_rows
 from batchload.storage import FileSystem, observed, unique_name
 
@@ -47,6 +49,14 @@ class Partitioning:
     def is_finer_than_days(self) -> bool:
         return self.grain in (None, "minute", "hour")
 
+    def check(self, columns: StructType) -> None:
+        """The day of a zoned timestamp would depend on the session, so it cannot name a folder."""
+        kind = column_types(columns).get(self.column)
+        if kind is None:
+            raise SchemaError(f"cannot partition by the missing column {self.column}")
+        if self.grain and kind not in (TIME, DateType()):
+            raise SchemaError(f"{self.column} must be a date or a zone-free time")
+
     def label(self) -> Column:
         """The name of the folder in which a row belongs."""
         value = floor_time(column(self.column), self.grain) if self.grain else column(self.column)
@@ -88,6 +98,16 @@ class Version:
         stored["partitioning"] = stored["partitioning"] and Partitioning(**stored["partitioning"])
         return cls(**stored)
 
+    def has_taken(self, increment: Increment | None) -> bool:
+        return bool(increment) and self.increments.get(increment.stream, -1) >= increment.number
+
+    def followed_by(
+        self, folders: Mapping[str, str | None], increment: Increment | None
+    ) -> Version:
+        taken = {increment.stream: increment.number} if increment else {}
+        increments = {**self.increments, **taken}
+        return replace(self, number=self.number + 1, folders=folders, increments=increments)
+
     def folders_of(self, partitions: Collection[str] | None) -> list[str]:
         """The folders that may hold rows of ``partitions``; all of them for ``None``."""
         return [
@@ -121,8 +141,8 @@ class Table:
         A new table is empty, or holds the Parquet data at ``start_from``. That data is neither
         copied nor ever changed: the table reads it in place until a load rewrites its rows.
         """
-        if partitioning and partitioning.column not in columns.names:
-            raise SchemaError(f"cannot partition by the missing column {partitioning.column}")
+        if partitioning:
+            partitioning.check(columns)
         table = cls(spark, path)
         if not table._version_numbers():
             folders = {table._files.absolute(start_from): None} if start_from else {}
@@ -145,25 +165,26 @@ class Table:
         """The table as it is now. Later loads do not change the returned rows."""
         return Snapshot(self).read()
 
+    def read_batch(self, batch: Batches, partition_columns: PartitionColumns = None) -> DataFrame:
+        """The rows of one batch or many, read from only the partitions that hold them."""
+        snapshot = Snapshot(self)
+        rows = snapshot.read(snapshot.partitions_of_batch(batch, partition_columns))
+        return in_batch(rows, batch, partition_columns)
+
     def read_near(self, rows: DataFrame) -> DataFrame:
         """Only the partitions in which ``rows`` would be stored."""
         snapshot = Snapshot(self)
         return snapshot.read(snapshot.partitions_of(rows))
 
-    def has_taken(self, increment: Increment) -> bool:
-        return self.version.increments.get(increment.stream, -1) >= increment.number
-
     @contextmanager
     def change(self, increment: Increment | None = None) -> Iterator[Change]:
         """Collect changes and publish them together, unless the ``with`` block raises."""
         with self._files.own_folder(f"{self.path}/data", keep=True) as folder:
             change = Change(self, self._files, folder.removeprefix(f"{self.path}/"))
+            if change.version.has_taken(increment):
+                raise ConcurrentLoadError(f"{self.name} already has {increment}")
             yield change
-        base = change.version
-        increments = {**base.increments, **dict([increment] if increment else [])}
-        self._publish(
-            replace(base, number=base.number + 1, folders=change.folders, increments=increments)
-        )
+        self._publish(change.version.followed_by(change.folders, increment))
 
     def compact(self, max_folders: int = 1) -> None:
         """Rewrite the partitions that small loads have spread over more than ``max_folders``."""
@@ -222,6 +243,19 @@ class Snapshot:
         labels = rows.select(self.version.partitioning.label()).distinct()
         return {label for (label,) in labels.collect()}
 
+    def partitions_of_batch(
+        self, batch: Batches, partition_columns: PartitionColumns = None
+    ) -> set[str] | None:
+        """``partitions_of`` a batch's rows, without reading any if the batch itself tells."""
+        partitioning = self.version.partitioning
+        if partitioning is None:
+            return None
+        wanted = batch_table(self._table.spark, batch, self.version.columns, partition_columns)
+        spans_folders = is_instant(partitioning.column) and partitioning.is_finer_than_days
+        if partitioning.column in wanted.columns and not spans_folders:
+            return self.partitions_of(wanted)
+        return self.partitions_of(in_batch(self.read(), batch, partition_columns))
+
 
 class Change(Snapshot):
     """An unpublished change. Reads still see the version on which it is based."""

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from batchload.batch import NO_BATCH, Batches
-from batchload.operators.batching import batch_table, in_batch, is_instant, outside_batch
+from batchload.operators.batching import outside_batch
 from batchload.operators.conform import conform
 from batchload.operators.merge import SOURCE_ROWS, update, upsert
 from batchload.schema import Schema, column_types
@@ -47,20 +47,23 @@ class TableSink(StrategySink):
     ) -> LoadResult:
         """Load ``rows`` for one batch or a table of many. A repeated ``increment`` is ignored."""
         self._validate(batch)
-        if increment is not None and self.table.has_taken(increment):
+        if self.table.version.has_taken(increment):
             return LoadResult.logged(0, f"{self.name} already has increment {increment.number}")
         with scratch_folder(self.table.spark) as scratch, self.table.change(increment) as change:
             incoming, before_hook = self._prepare(rows, load_time, scratch)
             if self.strategy.matches_keys:
                 loaded = self._merge(change, incoming, scratch)
             else:
-                if self.strategy is Strategy.REPLACE_TABLE:
-                    change.drop()
-                elif self.strategy is Strategy.REPLACE_PARTITION:
-                    self._delete_batch(change, batch)
-                loaded = change.insert(self._widened(conform(incoming, self.loaded_schema)))["rows"]
+                loaded = self._insert(change, incoming, batch)
         return LoadResult.of_input(loaded if before_hook is None else before_hook, self.name)
 
+    def _insert(self, change: Change, incoming: DataFrame, batch: Batches) -> int:
+        if self.strategy is Strategy.REPLACE_TABLE:
+            change.drop()
+        elif self.strategy is Strategy.REPLACE_PARTITION:
+            self._delete_batch(change, batch)
+        return change.insert(self._widened(conform(incoming, self.loaded_schema)))["rows"]
+
     def _merge(self, change: Change, incoming: DataFrame, scratch: str) -> int:
         rule = replace(self.merge_rule, accumulate=self.accumulate)
         if self.strategy is Strategy.UPSERT and not change.version.folders:
@@ -68,7 +71,8 @@ class TableSink(StrategySink):
             return self._input_behind(change.insert(winners, **key_figures()))
 
         winners, input_rows = self._stage_winners(incoming, scratch)
-        if self._partition_column(change) in rule.key:
+        partitioning = change.version.partitioning
+        if partitioning and partitioning.column in rule.key:
             touched = change.partitions_of(winners)
         else:
             # A key may be stored in any partition, so look for it, reading two narrow columns.
@@ -80,13 +84,7 @@ class TableSink(StrategySink):
 
     def _delete_batch(self, change: Change, batch: Batches) -> None:
         mapping = self.schema.partition_columns
-        wanted = batch_table(self.table.spark, batch, self.stored_columns, mapping)
-        name = self._partition_column(change)
-        spans_folders = name and is_instant(name) and change.version.partitioning.is_finer_than_days
-        if name in wanted.columns and not spans_folders:
-            touched = change.partitions_of(wanted)
-        else:
-            touched = change.partitions_of(in_batch(change.read(), batch, mapping))
+        touched = change.partitions_of_batch(batch, mapping)
         if change.version.folders_of(touched):
             change.drop(touched)
             change.insert(outside_batch(change.read(touched), batch, mapping))
@@ -94,8 +92,3 @@ class TableSink(StrategySink):
     def _widened(self, rows: DataFrame, *carry: str) -> DataFrame:
         """``rows`` with null in the stored columns that are not loaded."""
         return conform(rows, Schema(column_types(self.stored_columns)), carry)
-
-    @staticmethod
-    def _partition_column(change: Change) -> str | None:
-        partitioning = change.version.partitioning
-        return partitioning.column if partitioning else None

@@ -5,13 +5,14 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import NullType, StructType
 
 from batchload.functions.columns import column
-from batchload.operators.conform import conform
-from batchload.schema import Schema
+from batchload.schema import TEXT, Schema, column_types
 
 
 def empty_rows(spark: SparkSession, columns: StructType | None = None) -> DataFrame:
@@ -21,10 +22,11 @@ def empty_rows(spark: SparkSession, columns: StructType | None = None) -> DataFr
 
 def from_dicts(spark: SparkSession, rows: Sequence[Mapping[str, Any]]) -> DataFrame:
     """Rows that the caller already holds in memory, as a table over all keys that occur."""
-    names = list(dict.fromkeys(name for row in rows for name in row))
-    filled = [name for name in names if any(row.get(name) is not None for row in rows)]
-    values = [tuple(row.get(name) for name in filled) for row in rows]
-    return conform(spark.createDataFrame(values, filled or StructType()), Schema.of_text(*names))
+    names = dict.fromkeys(name for row in rows for name in row)
+    table = pa.table({name: [row.get(name) for row in rows] for name in names})
+    inferred = column_types(from_arrow_schema(table.schema, prefer_timestamp_ntz=True))
+    schema = Schema({name: TEXT if kind == NullType() else kind for name, kind in inferred.items()})
+    return spark.createDataFrame(table, schema.struct) if names else spark.range(len(rows)).select()
 
 
 def spread_cells(rows: DataFrame, cells: str, names: Iterable[str]) -> DataFrame:

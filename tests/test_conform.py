@@ -69,9 +69,9 @@ def test_numeric_defaults():
 
 
 def test_rows_with_different_keys(spark):
-    rows = from_dicts(spark, [{"a": 1, "empty": None}, {"b": "x"}])
-    assert rows.columns == ["a", "empty", "b"]
-    assert_rows(rows, [(1, None, None), (None, None, "x")])
+    rows = from_dicts(spark, [{"a": 1, "empty": None}, {"b": at("2024-03-10 02:30")}])
+    assert rows.dtypes == [("a", "bigint"), ("empty", "string"), ("b", "timestamp_ntz")]
+    assert_rows(rows, [(1, None, None), (None, None, at("2024-03-10 02:30"))])
     assert from_dicts(spark, []).count() == 0
 
 

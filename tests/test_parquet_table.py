@@ -6,7 +6,7 @@ from hypothesis import strategies as st
 from pyspark import TaskContext
 
 from batchload import INTEGER, TIME, Partitioning, Schema, Table, TableSink
-from batchload.errors import ConcurrentLoadError
+from batchload.errors import ConcurrentLoadError, SchemaError
 from batchload.sinks.parquet_table import Increment
 from tests.support import assert_rows, frame
 
@@ -49,6 +49,21 @@ def test_any_column_names_can_be_loaded(spark, tmp_path, names):
     assert_rows(table.read(), rows(2, 3))
 
 
+@pytest.mark.parametrize("batch", [{"day": DAYS[1]}, {"id": 1}], ids=["by partition", "by other"])
+def test_a_batch_is_read_from_its_own_partition(spark, tmp_path, batch):
+    rows = filled_table(spark, tmp_path).read_batch(batch)
+    assert_rows(rows, [(DAYS[1], 1, 0)])
+    assert len(rows.inputFiles()) == 1
+
+
+@pytest.mark.parametrize("name", ["zoned", "absent"])
+def test_only_a_zone_free_time_can_name_day_folders(spark, tmp_path, name):
+    with pytest.raises(SchemaError):
+        Table.ensure(
+            spark, str(tmp_path), Schema({"zoned": "timestamp"}).struct, Partitioning(name)
+        )
+
+
 def test_a_reader_keeps_its_version_while_the_table_changes(spark, tmp_path):
     table = filled_table(spark, tmp_path)
     earlier = table.read()
