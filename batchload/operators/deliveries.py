@@ -1,8 +1,8 @@
 """Turning delivered records into typed rows, and deciding what to refuse.
 
 The input is a table of records, ``(file_id, line_id, raw_line)``, from ``read_records`` or from a
-landing table. Records are parsed where they lie. Only one row per file, its header or its verdict,
-is ever shuffled, so a file of any size is worked on by all tasks.
+landing table. Records are never grouped by file: a file's header and verdict are aggregated to one
+row and looked up, so a file of any size is worked on by all tasks.
 """
 
 from __future__ import annotations

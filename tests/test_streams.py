@@ -1,11 +1,14 @@
 """Streams end in the batch result, however their input is cut and wherever they are stopped."""
 
+import os
 import random
+import time
 
 import pytest
 
-from batchload import Table
-from batchload.jobs import deliveries, dispatch, dispatch_sql, streams, streams_sql
+from batchload import Table, TableSink
+from batchload.jobs import deliveries, dispatch, dispatch_sql, streams, streams_sql, tables
+from batchload.streaming.increments import arriving_files, start_loading
 from tests.support import assert_matches_sql, assert_rows, sample_rows, write_source
 
 # Each job with its streamed table, the table it keeps current, and its result.
@@ -59,6 +62,36 @@ def test_shuffled_and_redelivered_input_with_a_stop(spark, tmp_path, monkeypatch
         assert_rows(runs, result.groupBy("job_id").sum("runs"))
 
 
+def test_a_backlog_is_worked_off_in_several_increments(spark, data_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "_INCREMENT_BYTES_PER_CORE", 1)
+    result = streams.stream_upsert(spark, data_dir, str(tmp_path))
+    assert_matches_sql(result, streams_sql.CURRENT_READINGS, data_dir)
+    assert Table(spark, f"{tmp_path}/tables/current_readings").version.number == 2
+
+
+def test_a_running_stream_picks_up_even_old_files(spark, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    lines = arriving_files(spark).text(str(inbox))
+    sink = TableSink(
+        Table.ensure(spark, str(tmp_path / "t"), lines.schema), strategy="insert_append"
+    )
+
+    def load(rows, increment):
+        sink.write(rows, increment=increment)
+
+    query = start_loading(lines, str(tmp_path / "progress"), load, every="100 milliseconds")
+    try:
+        for name, modified in (("new", time.time()), ("old", time.time() - 30 * 86400)):
+            (tmp_path / name).write_text(name)
+            os.utime(tmp_path / name, (modified, modified))
+            (tmp_path / name).rename(inbox / name)
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_rows(sink.table.read(), [("new",), ("old",)])
+
+
 def test_files_are_loaded_once_and_refused_ones_block_nothing(spark, tmp_path, monkeypatch):
     inbox, out = tmp_path / "inbox", str(tmp_path / "out")
     inbox.mkdir()
