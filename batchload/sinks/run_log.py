@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchload.functions.periods import moment
@@ -32,7 +32,8 @@ RUNS = Schema(
     }
 )
 
-_BUCKETS_PER_CORE = 16
+# The low 33 bits of ``monotonically_increasing_id`` count the rows of a task.
+_IDS_PER_TASK = 2**33
 
 
 @dataclass(frozen=True)
@@ -74,10 +75,14 @@ class RunLog:
         return sink.write(self._with_new_ids(runs), increment=increment)
 
     def _with_new_ids(self, runs: DataFrame) -> DataFrame:
-        """Number runs above all stored ids, each hash bucket taking every n-th number."""
+        """Number runs above all stored ids, each of n tasks taking every n-th number.
+
+        Hashing and sorting first makes a retried task hand out the same ids again.
+        """
         highest = self.read().agg(F.max("run_id")).first()[0] if self.table.version.folders else 0
-        buckets = _BUCKETS_PER_CORE * runs.sparkSession.sparkContext.defaultParallelism
+        tasks = runs.sparkSession.sparkContext.defaultParallelism
         identity = ("job_id", "batch", "request_id")
-        bucket = F.pmod(F.xxhash64(*identity), F.lit(buckets))
-        rank = F.row_number().over(Window.partitionBy(bucket).orderBy(*identity)).cast("bigint")
-        return runs.withColumn("run_id", (highest or 0) + 1 + (rank - 1) * buckets + bucket)
+        position = F.monotonically_increasing_id() % _IDS_PER_TASK
+        run_id = (highest or 0) + 1 + position * tasks + F.spark_partition_id()
+        ordered = runs.repartition(tasks, *identity).sortWithinPartitions(*identity)
+        return ordered.withColumn("run_id", run_id)

@@ -78,6 +78,8 @@ def test_a_running_stream_picks_up_even_old_files(spark, tmp_path):
     )
 
     def load(rows, increment):
+        # Splitting hot keys and partitions depends on this inside a micro-batch too.
+        assert rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true"
         sink.write(rows, increment=increment)
 
     query = start_loading(lines, str(tmp_path / "progress"), load, every="100 milliseconds")
