@@ -6,6 +6,7 @@ destination, for one batch or for many at once. The names here are what most loa
 
 from batchload.operators.deliveries import Layout, accept_files, accept_records
 from batchload.operators.points import PointShape
+from batchload.plans.cadence import Cadence
 from batchload.plans.job import Job
 from batchload.plans.load import Load, Transforms
 from batchload.schema import FLOAT, INTEGER, TEXT, TIME, Schema, numeric
@@ -25,6 +26,7 @@ __all__ = [
     "INTEGER",
     "TEXT",
     "TIME",
+    "Cadence",
     "Database",
     "DatabaseSink",
     "Dialect",

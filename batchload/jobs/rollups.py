@@ -75,11 +75,11 @@ def rollup_late_refresh(
     refresh = TableSink(table, strategy=Strategy.UPSERT, schema=STATION_DAYS)
     _build_if_new(refresh, readings, "station_id", since)
 
+    # The touched groups grow with the data, and a join to them would shuffle raw readings. The
+    # touched days are few, so those are selected and the groups picked after aggregating.
     is_new = F.col("received_at") >= moment(since)
-    touched_days = lookup_table(
-        readings.where(is_new).selectExpr("date(observed_at) AS day").distinct()
-    )
-    of_those_days = in_batch(readings, touched_days, _OBSERVED_DAY)
+    touched_days = readings.where(is_new).selectExpr("date(observed_at) AS day").distinct()
+    of_those_days = in_batch(readings, lookup_table(touched_days), _OBSERVED_DAY)
     totals = _daily_totals(of_those_days, "station_id", F.bool_or(is_new).alias("touched"))
     refresh.write(totals.where("touched"), load_time=load_time)
     return table.read()

@@ -88,8 +88,10 @@ def series_to_table_upsert(
         strategy=Strategy.UPSERT,
         schema=SERIES_READINGS,
         order_by=("result_id", "tuple_no"),
+        # No null key gets this far, so the sink need not flatten the results again to find any.
+        null_keys_match=True,
     )
-    has_key = sink.merge_rule.can_match()
+    has_key = F.expr("series_name IS NOT NULL AND station IS NOT NULL AND point_time IS NOT NULL")
     output.report("refused_results", refused_results(results))
     dropped = rows.where(~has_key).select("result_id", "tuple_no", "series_name", "station", "time")
     output.report("dropped_points", dropped)

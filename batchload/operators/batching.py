@@ -33,6 +33,7 @@ from batchload.functions.periods import (
     period_length,
 )
 from batchload.schema import column_types
+from batchload.sources.rows import one_row
 
 PartitionColumns = Mapping[str, str] | None
 
@@ -63,7 +64,7 @@ def batch_table(
 ) -> DataFrame:
     """One or many batches under the names and types of their columns; instants as dates."""
     many = isinstance(batches, DataFrame)
-    return (batches if many else spark.range(0, 1, 1, 1)).select(
+    return (batches if many else one_row(spark)).select(
         *(
             (column(key) if many else _literal(batches[key]))
             .cast(_compared_type(name, columns))
@@ -164,7 +165,7 @@ def time_batches(
     """The batches of one grain from ``first`` through ``last``, in a column named ``key``."""
     if grain not in GRAINS:
         raise BatchError(f"unknown grain {grain!r}; use one of {', '.join(GRAINS)}")
-    seed = spark.range(0, 1, 1, 1)
+    seed = one_row(spark)
     return explode_periods(seed, F.lit(grain), moment(first), moment(last), key).select(column(key))
 
 
@@ -173,7 +174,7 @@ def current_batch(
 ) -> Batch:
     """The time batch that a job of this grain, zone and lag loads at the UTC instant ``now``."""
     start = floor_time(batch_clock(moment(now), zone, lag_secs), grain)
-    return {TIME_KEY: spark.sql("VALUES (0)").select(start).first()[0]}
+    return {TIME_KEY: one_row(spark).select(start).first()[0]}
 
 
 def _literal(value: Any) -> Column:

@@ -20,12 +20,13 @@ from batchload.functions.batches import (
 from batchload.functions.dates import parse_instant
 from batchload.functions.periods import GRAINS
 from batchload.operators.joins import lookup_table
+from batchload.sources.rows import one_row
 from batchload.storage import checkpoint
 
 
 def batch_from_text(spark: SparkSession, text: str) -> Batch:
     """One batch from its text, read as in a manifest. A ``time`` becomes a time in UTC."""
-    parsed = spark.range(0, 1, 1, 1).select(parse_batch(F.lit(text)).alias("batch"))
+    parsed = one_row(spark).select(parse_batch(F.lit(text)).alias("batch"))
     identity, start = parsed.select(batch_json("batch"), batch_start("batch")).first()
     if identity is None:
         raise BatchError(f"not a batch: {text!r}")

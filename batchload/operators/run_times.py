@@ -2,7 +2,7 @@
 
 A load costs a fixed start-up time plus a time per row, and each job is by some factor slower or
 faster than the rest. Errors are proportional, so the model works on ``ln(1 + seconds)``. Training
-is two aggregations; only their handful of sums leaves the executors.
+is three aggregations; only their handful of sums leaves the executors.
 """
 
 from __future__ import annotations
@@ -18,8 +18,6 @@ from batchload.operators.joins import lookup_table
 # Candidates for the start-up time, as the number of rows that take equally long. The first makes
 # the model a plain line through the logarithms.
 _STARTUP_ROWS = tuple(2**power for power in range(21))
-# A job's own factor is trusted as if it had this many further runs of average speed.
-_PRIOR_RUNS = 1
 
 
 @dataclass(frozen=True)
@@ -70,10 +68,33 @@ def fit_run_times(training: DataFrame) -> RunTimeModel | None:
         return None
     intercept = best.mean_log_secs - best.slope * best.mean_size
     residual = log_secs - _trend(best.startup_rows, intercept, best.slope)
-    effect = F.sum(residual) / (F.count("*") + _PRIOR_RUNS)
-    job_effects = lookup_table(training.groupBy("job_id").agg(effect.alias("effect")))
+    job_effects = _job_effects(training.select("job_id", residual.alias("residual")))
     return RunTimeModel(best.startup_rows, intercept, best.slope, job_effects)
 
 
+def _job_effects(residuals: DataFrame) -> DataFrame:
+    """Each job's mean residual, shrunk towards 0 as far as chance could explain it.
+
+    The variances within and between jobs come from a one-way analysis of variance. If jobs differ
+    no more than the runs of one job do, all effects are 0.
+    """
+    jobs = lookup_table(
+        residuals.groupBy("job_id").agg(
+            F.count("*").cast("double").alias("runs"),
+            F.avg("residual").alias("mean"),
+            F.var_pop("residual").alias("variance"),
+        )
+    )
+    within = "try_divide(sum(runs * variance), sum(runs) - count(*))"
+    between = f"""try_divide(
+        sum(runs * mean * mean) - (count(*) - 1) * {within},
+        sum(runs) - sum(runs * runs) / sum(runs)
+    )"""
+    noise, spread = jobs.selectExpr(within, between).first()
+    runs = F.col("runs")
+    trust = runs / (runs + noise / spread) if spread and spread > 0 else F.lit(0.0)
+    return jobs.select("job_id", (trust * F.col("mean")).alias("effect"))
+
+
 def _trend(startup_rows: int, intercept: float, slope: float) -> Column:
     return intercept + slope * F.log(F.col("rows_processed") + float(startup_rows))

@@ -1,4 +1,4 @@
-"""Sources whose rows each carry their own keys, and the source with no rows."""
+"""Sources whose rows each carry their own keys, and those with no row or just one."""
 
 from __future__ import annotations
 
@@ -20,6 +20,11 @@ def empty_rows(spark: SparkSession, columns: StructType | None = None) -> DataFr
     return spark.createDataFrame([], columns or StructType()).where(F.lit(False))
 
 
+def one_row(spark: SparkSession) -> DataFrame:
+    """A single row without columns, from which to select literals."""
+    return spark.range(1, numPartitions=1).select()
+
+
 def from_dicts(spark: SparkSession, rows: Sequence[Mapping[str, Any]]) -> DataFrame:
     """Rows that the caller already holds in memory, as a table over all keys that occur."""
     names = dict.fromkeys(name for row in rows for name in row)

@@ -90,9 +90,9 @@ def test_reload_order_equals_walking_up_each_chain(spark):
     assert_rows(reload_order(jobs), map(walked, upstream))
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
-def test_run_times_are_predicted_better_than_by_a_line(spark, scale):
-    with duckdb_over(sample_data(scale)) as connection:
+def errors_of_model_and_line(spark, data_dir):
+    """The held-out errors of the model, and of a least-squares line through the logarithms."""
+    with duckdb_over(data_dir) as connection:
         runs = connection.sql("""
             SELECT run_id, started_at < '2024-03-14' AS trains, ln(1 + rows_processed) AS size,
                 ln(1 + epoch(ended_at - started_at)) AS time
@@ -102,10 +102,16 @@ def test_run_times_are_predicted_better_than_by_a_line(spark, scale):
     line = np.polyfit(training["size"], training["time"], 1)
     line_error = np.abs(np.polyval(line, held_out["size"]) - held_out["time"]).mean()
 
-    found = run_time_model(spark, sample_data(scale)).toPandas()
+    found = run_time_model(spark, data_dir).toPandas()
     assert sorted(found["run_id"]) == sorted(held_out["run_id"])
     errors = np.abs(np.log1p(found["predicted_secs"]) - np.log1p(found["actual_secs"]))
-    assert errors.mean() < line_error
+    return errors.mean(), line_error
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+def test_run_times_are_predicted_better_than_by_a_line(spark, scale):
+    model_error, line_error = errors_of_model_and_line(spark, sample_data(scale))
+    assert model_error < line_error
 
 
 def timed_run(day, job_id, rows, secs):
@@ -114,6 +120,18 @@ def timed_run(day, job_id, rows, secs):
     return {"job_id": job_id, "status": "success", "rows_processed": rows, **times}
 
 
+def test_the_model_invents_no_differences_between_equal_jobs(spark, tmp_path):
+    generator, runs = random.Random(2), []
+    for number in range(4000):
+        rows = generator.randrange(100, 100_000)
+        secs = rows**0.5 * generator.lognormvariate(0, 1)
+        run = timed_run(generator.choice([10, 15]), f"job{number % 1000}", rows, secs)
+        runs.append(run | {"run_id": number})
+    write_source(tmp_path, "job_runs", runs)
+    model_error, line_error = errors_of_model_and_line(spark, str(tmp_path))
+    assert model_error < line_error + 0.005
+
+
 @pytest.mark.parametrize(
     ("training", "predicted"),
     [

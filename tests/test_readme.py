@@ -1,15 +1,22 @@
 import re
 from pathlib import Path
 
-from tests.support import assert_rows
+from tests.support import assert_rows, frame
 
 
-def test_the_first_example_runs(spark, tmp_path):
-    readme = (Path(__file__).parents[1] / "README.md").read_text()
-    example = re.search(r"```python\n(.*?)```", readme, re.DOTALL)[1]
+def test_the_examples_that_need_no_database_run(spark, tmp_path):
+    readme = (Path(__file__).parents[1] / "README.md").read_text().replace("/data", str(tmp_path))
+    load, job, stream, _ = re.findall(r"```python\n(.*?)```", readme, re.DOTALL)
     (tmp_path / "inbox").mkdir()
     (tmp_path / "inbox" / "1.csv").write_text("id,day,zip_code\n1,2024-03-10,7\n2,[NULL],\n")
     (tmp_path / "inbox" / "2.csv").write_text("zip_code,id\n731-0042,1\n")
+    frame(spark, "id bigint, zip string", (2, "48211")).write.parquet(str(tmp_path / "arrivals"))
+
     names = {}
-    exec(example.replace("/data", str(tmp_path)), names)
-    assert_rows(names["table"].read().select("id", "zip"), [(1, "00731"), (2, None)])
+    for example, stored in [
+        (load, [(1, "00731"), (2, None)]),
+        (job, [(1, "00731"), (1, "7"), (2, None)]),
+        (stream, [(1, "00731"), (1, "7"), (2, "48211")]),
+    ]:
+        exec(example, names)
+        assert_rows(names["table"].read().select("id", "zip"), stored)

@@ -1,15 +1,16 @@
 """Jobs record their runs, and running one again does no harm."""
 
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
 
-from batchload import INTEGER, Job, Load, RunLog, Schema, Table, TableSink
+from batchload import INTEGER, Cadence, Job, Load, RunLog, Schema, Table, TableSink
 from batchload.__main__ import main
+from batchload.batch import identity_of
 from batchload.errors import BatchError
 from batchload.jobs import dispatch, exports, reloads, rollups, series, warehouse
-from tests.support import assert_rows, frame, sample_data, sample_rows
+from tests.support import assert_rows, at, frame, sample_data, sample_rows
 
 
 @pytest.fixture
@@ -52,6 +53,29 @@ def test_a_job_records_failures_and_successes(spark, tmp_path):
     assert_rows(table.read(), [(1,), (1,)])
 
 
+@pytest.mark.parametrize(
+    ("cadence", "days"),
+    [
+        (Cadence("once", "day", "Asia/Kolkata", 3600), [10, 11]),
+        (Cadence("always", "day"), [10, 10, 10]),
+        (Cadence("once", "day", active_from=date(2024, 3, 8)), [8, 9, 10]),
+        (Cadence("once"), [None]),
+        (Cadence("never", "day"), []),
+    ],
+    ids=["zone and lag", "always", "owed days", "no batching", "never"],
+)
+def test_a_job_runs_what_is_due(spark, tmp_path, cadence, days):
+    rows = frame(spark, "time timestamp_ntz")
+    sink = TableSink(
+        Table.ensure(spark, str(tmp_path / "t"), rows.schema), strategy="insert_append"
+    )
+    job = Job("job", lambda batch: rows, Load(sink), RunLog.ensure(spark, str(tmp_path / "runs")))
+    for clock in ("12:00", "19:29", "19:30"):
+        job.run_due(cadence, at(f"2024-03-10 {clock}"))
+    batches = [identity_of({"time": datetime(2024, 3, day)} if day else {}) for day in days]
+    assert_rows(job.history.read().select("batch"), zip(batches))
+
+
 @pytest.mark.parametrize(
     "job",
     [
