@@ -53,7 +53,11 @@ CITY_DAY_BATCH: Batch = MappingProxyType({"city": "Velmora", **DAY_BATCH})
 
 
 def warehouse_table(output: Output, data_dir: str) -> Table:
-    """The job's copy of the warehouse table."""
+    """The job's copy of the warehouse table.
+
+    Nothing is copied up front. The first load that changes stored rows lays the whole table out by
+    day, once; from then on a load rewrites only the days it touches.
+    """
     columns = StructType.fromDDL(SOURCE_TABLES["dw_readings"])
     return output.table("dw_readings", columns, BY_OBS_DAY, table_path(data_dir, "dw_readings"))
 

@@ -153,11 +153,12 @@ class StrategySink(ABC):
 
     def _stage_winners(self, rows: DataFrame, scratch: str) -> tuple[DataFrame, int]:
         """Store the winners, which a merge reads more than once, and count the rows behind them."""
-        staged, seen = write_and_reread(self._winners(rows), f"{scratch}/winners", **key_figures())
+        winners = self._winners(rows)
+        staged, seen = write_and_reread(winners, f"{scratch}/winners", **input_figures())
         return staged.drop(SOURCE_ROWS), self._input_behind(seen)
 
     def _input_behind(self, figures: Mapping[str, int | None]) -> int:
-        """The input count in ``key_figures``, unless they show keys that cannot be ordered."""
+        """The input count in ``input_figures``, unless they show keys that cannot be ordered."""
         if not self.order_by and figures["repeated_keys"]:
             raise RepeatedKeyError(
                 f"{figures['repeated_keys']} values of ({', '.join(self.schema.key)}) occur more "
@@ -166,8 +167,8 @@ class StrategySink(ABC):
         return figures["input_rows"] or 0
 
 
-def key_figures() -> dict[str, Column]:
-    """Aggregates over ``winning_rows``, cheap enough to take while those are being written."""
+def input_figures() -> dict[str, Column]:
+    """Aggregates over ``SOURCE_ROWS``, taken during a write so that they cost no further pass."""
     return {
         "input_rows": F.sum(SOURCE_ROWS),
         "repeated_keys": F.count_if(F.col(SOURCE_ROWS) > 1),

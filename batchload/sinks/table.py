@@ -8,6 +8,7 @@ from datetime import datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from batchload.batch import NO_BATCH, Batches
@@ -15,7 +16,7 @@ from batchload.operators.batching import outside_batch
 from batchload.operators.conform import conform
 from batchload.operators.merge import SOURCE_ROWS, update, upsert
 from batchload.schema import Schema, column_types
-from batchload.sinks.base import LoadResult, Strategy, StrategySink, key_figures
+from batchload.sinks.base import LoadResult, Strategy, StrategySink, input_figures
 from batchload.sinks.parquet_table import Change, Increment, Table
 from batchload.storage import scratch_folder
 
@@ -58,17 +59,24 @@ class TableSink(StrategySink):
         return LoadResult.of_input(loaded if before_hook is None else before_hook, self.name)
 
     def _insert(self, change: Change, incoming: DataFrame, batch: Batches) -> int:
+        rows = self._widened(conform(incoming, self.loaded_schema))
+        rows = rows.withColumn(SOURCE_ROWS, F.lit(1))
         if self.strategy is Strategy.REPLACE_TABLE:
             change.drop()
         elif self.strategy is Strategy.REPLACE_PARTITION:
-            self._delete_batch(change, batch)
-        return change.insert(self._widened(conform(incoming, self.loaded_schema)))["rows"]
+            # Rows that only share a folder with the batch are written again, but are not input.
+            mapping = self.schema.partition_columns
+            touched = change.partitions_of_batch(batch, mapping)
+            change.drop(touched)
+            survivors = outside_batch(change.read(touched), batch, mapping)
+            rows = rows.unionByName(survivors.withColumn(SOURCE_ROWS, F.lit(0)))
+        return self._input_behind(change.insert(rows, **input_figures()))
 
     def _merge(self, change: Change, incoming: DataFrame, scratch: str) -> int:
         rule = replace(self.merge_rule, accumulate=self.accumulate)
         if self.strategy is Strategy.UPSERT and not change.version.folders:
             winners = self._widened(self._winners(incoming), SOURCE_ROWS)
-            return self._input_behind(change.insert(winners, **key_figures()))
+            return self._input_behind(change.insert(winners, **input_figures()))
 
         winners, input_rows = self._stage_winners(incoming, scratch)
         partitioning = change.version.partitioning
@@ -82,13 +90,6 @@ class TableSink(StrategySink):
         change.insert(merge(change.read(touched), winners, rule))
         return input_rows
 
-    def _delete_batch(self, change: Change, batch: Batches) -> None:
-        mapping = self.schema.partition_columns
-        touched = change.partitions_of_batch(batch, mapping)
-        if change.version.folders_of(touched):
-            change.drop(touched)
-            change.insert(outside_batch(change.read(touched), batch, mapping))
-
     def _widened(self, rows: DataFrame, *carry: str) -> DataFrame:
         """``rows`` with null in the stored columns that are not loaded."""
         return conform(rows, Schema(column_types(self.stored_columns)), carry)
