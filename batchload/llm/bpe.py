@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from batchload.functions.columns import ColumnOrName
 from batchload.llm.codec import ID_TYPE, Codec, word_breaks
-from batchload.llm.documents import KEY, KEY_COLUMNS, texts
+from batchload.llm.documents import KEY, KEY_COLUMNS, map_joined, texts
 from batchload.llm.key_filter import KeyFilter
 from batchload.llm.tasks import Columns, binary_array, map_texts, raw_bytes
 from batchload.storage import FileSystem, checkpoint
@@ -50,34 +50,16 @@ def encode(
     none, and an empty table an empty one.
     """
     codec = _load_codec(docs.sparkSession, tokenizer_path)
-    rows = texts(docs).withColumn("key", F.xxhash64(*KEY))
     uses = checkpoint(shared_chunks(docs, chunk_bytes))
-    sharing = KeyFilter.of(uses.select(F.xxhash64(*KEY).alias("key")).distinct())
 
-    def shares(block: pa.RecordBatch) -> np.ndarray:
-        return sharing.may_hold(block["key"].to_numpy())
-
-    def set_aside(block: pa.RecordBatch) -> Columns:
-        return dict(zip(block.column_names, block.filter(shares(block)).columns))
-
-    def result(block: pa.RecordBatch, ids: pa.Array) -> Columns:
+    def finish(block: pa.RecordBatch) -> Columns:
+        ids = pa.array(list(_assemble(codec.value, block)), pa.binary())
         n_tokens = np.diff(raw_bytes(ids)[1]) // _ID_BYTES
         decoded = {"decoded": codec.value.decode_block(ids)} if round_trip else {}
         return {"doc_id": block["doc_id"], "n_tokens": n_tokens, "ids": ids} | decoded
 
-    def encode_unshared(block: pa.RecordBatch) -> Columns:
-        block = block.filter(~shares(block))
-        return result(block, codec.value.encode_block(*raw_bytes(block["text"])))
-
-    def encode_sharing(block: pa.RecordBatch) -> Columns:
-        return result(block, pa.array(_assemble(codec.value, block), pa.binary()))
-
-    with_chunks = map_texts(rows, set_aside, f"{KEY_COLUMNS}, text string").join(
-        _encoded_chunks(uses, codec).hint("merge"), KEY, "left"
-    )
     schema = "doc_id bigint, n_tokens bigint, ids binary" + ", decoded string" * round_trip
-    unshared = map_texts(rows, encode_unshared, schema)
-    return unshared.union(map_texts(with_chunks, encode_sharing, schema))
+    return map_joined(texts(docs), _encoded_chunks(uses, codec), uses, finish, schema)
 
 
 def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:

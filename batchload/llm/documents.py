@@ -7,12 +7,16 @@ differ in text are never mixed up. Further columns are ignored, whatever their n
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from batchload.functions.columns import column
+from batchload.llm.key_filter import KeyFilter
+from batchload.llm.tasks import Columns, map_texts
 
 KEY = ["doc_id", "version"]
 KEY_COLUMNS = "doc_id bigint, version int"
@@ -39,3 +43,34 @@ def with_rows(chosen: DataFrame, docs: DataFrame, identity: Sequence[str] = ())
     """
     rows = texts(docs, identity, row=F.struct("*")).drop("text")
     return chosen.join(rows.repartition(*KEY).dropDuplicates(KEY).hint("merge"), KEY)
+
+
+def map_joined(
+    rows: DataFrame,
+    side: DataFrame,
+    holders: DataFrame,
+    function: Callable[[pa.RecordBatch], Columns],
+    schema: str,
+) -> DataFrame:
+    """``map_texts`` over ``rows`` left-joined to ``side`` on the ``KEY``, shuffling few texts.
+
+    ``holders`` is a table, cheap to read, with the keys of ``side``. Only those documents go
+    through the join. The others are mapped where they are read, with nulls for the joined columns.
+    """
+    key = F.xxhash64(*KEY).alias("key")
+    matching = KeyFilter.of(holders.select(key).distinct())
+    joined_fields = to_arrow_schema(side.drop(*KEY).schema)
+
+    def set_aside(block: pa.RecordBatch) -> Columns:
+        chosen = block.filter(matching.may_hold(block["key"].to_numpy()))
+        return dict(zip(chosen.column_names, chosen.columns))
+
+    def map_in_place(block: pa.RecordBatch) -> Columns:
+        block = block.filter(~matching.may_hold(block["key"].to_numpy()))
+        for field in joined_fields:
+            block = block.append_column(field.name, pa.nulls(block.num_rows, field.type))
+        return function(block)
+
+    keyed = rows.select("*", key)
+    joined = map_texts(keyed, set_aside, rows.schema.toDDL()).join(side.hint("merge"), KEY, "left")
+    return map_texts(keyed, map_in_place, schema).union(map_texts(joined, function, schema))

@@ -2,7 +2,7 @@
 
 A window's *anchor* is the smallest hash among its shorter word sequences (its minimizer), so equal
 windows have equal anchors. Neighbouring windows mostly share theirs. A *passage* is a run of such
-windows, and every window lies in exactly one passage.
+windows, and a *stretch* a run of passages that go to one shard. No window lies in two of either.
 """
 
 from __future__ import annotations
@@ -11,7 +11,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +19,10 @@ from batchload.llm.tasks import Columns, map_texts, offsets_of, places_in_runs
 from batchload.llm.words import Words, gram_hashes
 from batchload.storage import checkpoint
 
-_PLACE = np.uint64(0xFFFFFFFF)
+_LOW_BITS = np.uint64(0xFFFFFFFF)
+# Together these bound a group of merged passages: so many occurrences of so many words.
+_FEW_PASSAGES = 16
+_PLACE_WORDS = 512
 
 
 @dataclass(frozen=True)
@@ -38,14 +40,14 @@ class Passages:
         """Cut by anchors of ``gram`` words. If that is the whole window, each is its own passage."""
         hashes = gram_hashes(words.hashes(), gram)
         # With its place in the low bits, a sliding minimum also tells where the smallest hash is.
-        smallest, covered = hashes & ~_PLACE | np.arange(len(hashes), dtype=np.uint64), 1
+        smallest, covered = hashes & ~_LOW_BITS | np.arange(len(hashes), dtype=np.uint64), 1
         while covered <= window - gram:
             step = min(covered, window - gram + 1 - covered)
             smallest, covered = np.minimum(smallest[:-step], smallest[step:]), covered + step
 
         rows, places = places_in_runs(np.maximum(words.counts - window + 1, 0))
         starts = words.offsets[rows] + places
-        chosen = (smallest[starts] & _PLACE).astype(np.int64)
+        chosen = (smallest[starts] & _LOW_BITS).astype(np.int64)
         opening = np.flatnonzero(np.diff(chosen, prepend=-1))
         lengths = np.diff(opening, append=len(starts)) + window - 1
         anchors = hashes[chosen[opening]]
@@ -71,13 +73,55 @@ def anchor_words(window: int) -> int:
     return max(2 * window // 5, 1)
 
 
-def recurring_passages(rows: DataFrame, window: int, gram: int) -> DataFrame:
-    """The passages that may hold a repeated window, because their anchor occurs more than once.
+def recurring_stretches(rows: DataFrame, window: int, gram: int) -> DataFrame:
+    """The parts of texts that may hold a repeated window, in groups that keep equal windows together.
 
-    Each of ``rows`` stands for some ``copies`` of a ``text``. A passage keeps its row's other
-    columns, and has its ``start`` in words, its ``anchor`` and a ``digest`` of its words. Its
-    ``text`` is left out where an earlier passage of the block is the same.
+    Each of ``rows`` stands for some ``copies`` of a ``text``, which its other columns identify. A
+    stretch keeps these, and has its ``start`` in words, its ``group``, its own ``text`` and the
+    ``digest`` of that. A window whose anchor occurs only once is in no stretch.
+
+    An anchor with few passages joins the group of one place where it occurs. Its neighbours mostly
+    choose the same place, so their passages merge, and the words they share are not sent twice.
+    Any other anchor is a group of its own, whose short passages have many exact copies.
     """
+    regions = _recurring_regions(rows, window, gram)
+    regions = checkpoint(regions.withColumn("region", F.monotonically_increasing_id()))
+    passages = regions.select("region", F.inline("passages"))
+    place = F.xxhash64("region", F.floor(F.col("first") / _PLACE_WORDS))
+    group = F.when(F.count("*") <= _FEW_PASSAGES, F.min(place)).otherwise(F.col("anchor"))
+    groups = checkpoint(passages.groupBy("anchor").agg(group.alias("group")))
+    openings = (
+        passages.join(groups.hint("merge"), "anchor")
+        .select("region", F.struct("first", "group").alias("passage"))
+        .repartition("region")
+        .groupBy("region")
+        .agg(F.sort_array(F.collect_list("passage")).alias("all"))
+        .selectExpr("region", "filter(all, (p, i) -> i = 0 OR p.group != all[i - 1].group) AS opens")
+    )
+    stretches = f"""inline(transform(opens, (p, i) -> struct(
+        start + p.first AS start,
+        p.group AS group,
+        array_join(slice(words, p.first + 1,
+            coalesce(get(opens, i + 1).first + {window - 1}, size(words)) - p.first), ' ') AS text
+    )))"""
+    return checkpoint(
+        regions.drop("passages")
+        .join(openings.hint("merge"), "region")
+        # Passing through a generator keeps the split from being repeated for every stretch.
+        .withColumn("words", F.explode(F.array(F.split("text", " "))))
+        .selectExpr(*rows.drop("text").columns, stretches)
+        .withColumn("digest", F.unhex(F.md5("text")))
+    )
+
+
+def distinct_stretches(stretches: DataFrame) -> DataFrame:
+    """One row per ``group`` and ``digest``, with all ``copies``, the ``text`` and its ``words``."""
+    distinct = stretches.groupBy("group", "digest", "text").agg(F.sum("copies").alias("copies"))
+    return checkpoint(distinct.withColumn("words", F.size(F.split("text", " "))))
+
+
+def _recurring_regions(rows: DataFrame, window: int, gram: int) -> DataFrame:
+    """Count the anchors; then cut the texts again, and keep each run of passages that recur."""
     carried = rows.drop("text")
     names = carried.columns
 
@@ -89,30 +133,23 @@ def recurring_passages(rows: DataFrame, window: int, gram: int) -> DataFrame:
     counts = counts.groupBy("key").agg(F.sum("copies").alias("copies"))
     recurring = KeyFilter.of(counts.where("copies > 1"))
 
-    def candidates(block: pa.RecordBatch) -> Columns:
+    def regions(block: pa.RecordBatch) -> Columns:
         words = Words.of(block["text"])
         passages = Passages.cut(words, window, gram)
-        passages = passages.subset(recurring.may_hold(passages.anchors))
-        texts = words.joined(passages.places(), passages.lengths).dictionary_encode()
-        distinct = texts.dictionary.cast(pa.binary()).to_pylist()
-        digests = pa.array(map(xxhash.xxh3_128_digest, distinct), pa.binary())
-        indices = texts.indices.to_numpy()
-        is_repeat = np.diff(np.maximum.accumulate(indices), prepend=-1) == 0
-        starts = passages.firsts - words.offsets[passages.rows]
-        return {name: block[name].take(passages.rows) for name in names} | {
-            "start": starts.astype(np.int32),
-            "anchor": passages.anchors,
-            "digest": digests.take(indices),
-            "text": texts.dictionary.take(pa.array(indices, mask=is_repeat)),
+        kept = np.flatnonzero(recurring.may_hold(passages.anchors))
+        passages = passages.subset(kept)
+        opening = np.flatnonzero(np.diff(kept + passages.rows, prepend=-2) > 1)
+        bounds = np.append(opening, len(kept)).astype(np.int32)
+        row, first = passages.rows[opening], passages.firsts[opening]
+        lengths = (passages.firsts + passages.lengths)[bounds[1:] - 1] - first
+        region, place = places_in_runs(lengths)
+        within = (passages.firsts - np.repeat(first, np.diff(bounds))).astype(np.int32)
+        members = pa.StructArray.from_arrays([within, passages.anchors], ["first", "anchor"])
+        return {name: block[name].take(row) for name in names} | {
+            "start": (first - words.offsets[row]).astype(np.int32),
+            "passages": pa.ListArray.from_arrays(bounds, members),
+            "text": words.joined(first[region] + place, lengths),
         }
 
-    schema = f"{carried.schema.toDDL()}, start int, anchor bigint, digest binary, text string"
-    return checkpoint(map_texts(rows, candidates, schema, block_bytes=1 << 19))
-
-
-def distinct_passages(passages: DataFrame) -> DataFrame:
-    """One row per ``anchor`` and ``digest``, with all ``copies``, the ``text`` and its ``words``."""
-    distinct = passages.groupBy("anchor", "digest").agg(
-        F.sum("copies").alias("copies"), F.any_value("text", True).alias("text")
-    )
-    return checkpoint(distinct.withColumn("words", F.size(F.split("text", " "))))
+    added = "start int, passages array<struct<first int, anchor bigint>>, text string"
+    return map_texts(rows, regions, f"{carried.schema.toDDL()}, {added}")

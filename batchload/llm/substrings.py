@@ -1,13 +1,13 @@
 """Removing long passages that occur more than once, by matching statistics against suffix automata.
 
-The reference is the corpus itself, reduced to the distinct passages that may hold a repeat and
-sharded by their anchors (see ``passages``). Each shard becomes a suffix automaton. Streaming text
+The reference is the corpus itself, reduced to the distinct stretches that may hold a repeat and
+sharded by their groups (see ``passages``). Each shard becomes a suffix automaton. Streaming text
 through it gives, at every word, the longest sequence ending there that occurs twice; the maximal
 spans where that reaches the threshold are removed.
 
 The automata of the most copied passages are broadcast, up to a fixed size, and the documents are
 streamed through them where they are. That covers a small corpus entirely, and the hot passages of a
-large one. The other shards stay in the tasks that build them, and their passages are streamed there.
+large one. The other shards stay in the tasks that build them, and their text is streamed there.
 """
 
 from __future__ import annotations
@@ -23,15 +23,15 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from batchload.llm.documents import KEY, texts
-from batchload.llm.passages import Passages, anchor_words, distinct_passages, recurring_passages
+from batchload.llm.documents import KEY, map_joined, texts
+from batchload.llm.passages import Passages, anchor_words, distinct_stretches, recurring_stretches
 from batchload.llm.suffix_automaton import RepeatAutomaton
-from batchload.llm.tasks import Columns, map_batches, map_texts, sums_between
+from batchload.llm.tasks import Columns, map_batches, sums_between
 from batchload.llm.words import Words
 from batchload.operators.joins import lookup_table
 from batchload.storage import checkpoint
 
-_SPANS = "array<struct<start int, end int>>"
+_SPAN = "struct<start int, end int>"
 
 
 def remove_repeated_spans(
@@ -52,114 +52,109 @@ def remove_repeated_spans(
     if min_words < 1:
         raise ValueError("min_words must be at least 1")
     rows, gram = texts(docs), anchor_words(min_words)
-    passages = recurring_passages(rows.withColumn("copies", F.expr("1L")), min_words, gram)
-    hot, crowded, ordinary = _divide(distinct_passages(passages), broadcast_words, shard_words)
-    automata = _broadcast_automata(_shards(hot, shard_words))
-
-    # A common phrase can anchor more different passages than a shard holds. Those are cut into
-    # single windows, each of which is its own anchor.
-    wholes = crowded.selectExpr("digest AS whole", "copies", "text")
-    windows = recurring_passages(wholes, min_words, min_words)
-    rest = ordinary.drop("part").unionByName(distinct_passages(windows))
-    repeats = (
-        _repeats_in_place(_shards(rest, shard_words), min_words)
-        .join(windows.select("digest", "whole", "start"), "digest", "left")
-        .select(F.coalesce("whole", "digest").alias("digest"), _shifted_span())
-    )
-    found = (
-        passages.select(*KEY, "digest", "start")
-        .join(repeats.hint("merge"), "digest")
-        .select(*KEY, _shifted_span())
-        .repartition(*KEY)
-        .groupBy(KEY)
-        .agg(F.collect_list("span").alias("spans"))
-    )
+    stretches = recurring_stretches(rows.withColumn("copies", F.expr("1L")), min_words, gram)
+    hot, crowded, ordinary = _divide(distinct_stretches(stretches), broadcast_words, shard_words)
+    automata = _broadcast_automata(_shards(hot, shard_words), min_words, gram)
+    repeats = _repeats_in_place(_shards(ordinary, shard_words), min_words)
+    if not crowded.isEmpty():
+        # A common phrase can anchor more different passages than a shard holds. Those are cut
+        # again, with each window as its own anchor.
+        wholes = checkpoint(crowded.selectExpr("digest AS whole", "copies", "text"))
+        parts = recurring_stretches(wholes, min_words, min_words)
+        in_parts = _repeats_in_place(_shards(distinct_stretches(parts), shard_words), min_words)
+        repeats = repeats.union(_placed(in_parts, parts, ["whole"]))
+    found = checkpoint(_placed(repeats, stretches, KEY))
 
     def stream(block: pa.RecordBatch) -> Columns:
         words = Words.of(block["text"])
         spans = block["spans"].flatten()
         text_starts = words.offsets[pc.list_parent_indices(block["spans"]).to_numpy()]
         starts, ends = ([text_starts + spans.field(x).to_numpy()] for x in ("start", "end"))
-        own = Passages.cut(words, min_words, gram)
+        passages = Passages.cut(words, min_words, gram)
         for anchors, automaton in automata.value:
-            routed = own.subset(np.isin(own.anchors, anchors))
+            routed = passages.subset(np.isin(passages.anchors, anchors))
             lengths = automaton.matching_statistics(routed.as_words())
             ends.append(routed.places()[lengths >= min_words] + 1)
             starts.append(ends[-1] - min_words)
         cleaned = _without(words, np.concatenate(starts), np.concatenate(ends))
         return {"doc_id": block["doc_id"]} | cleaned
 
-    schema = f"doc_id bigint, n_words bigint, n_removed bigint, spans {_SPANS}, text string"
-    return map_texts(rows.join(found, KEY, "left"), stream, schema, block_bytes=1 << 20)
+    by_document = found.repartition(*KEY).groupBy(KEY).agg(F.collect_list("span").alias("spans"))
+    schema = f"doc_id bigint, n_words bigint, n_removed bigint, spans array<{_SPAN}>, text string"
+    return map_joined(rows, by_document, found, stream, schema)
 
 
 def _divide(
     reference: DataFrame, broadcast_words: int, shard_words: int
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The passages of the most copied anchors that may be broadcast, of crowded ones, and the rest."""
-    anchors = checkpoint(
-        reference.groupBy("anchor").agg(
+    """The most copied groups that may be broadcast, those too large for a shard, and the rest."""
+    groups = checkpoint(
+        reference.groupBy("group").agg(
             F.sum("words").alias("words"), F.floor(4 * F.log2(F.avg("copies"))).alias("heat")
         )
     )
-    is_crowded = F.col("words") > shard_words // 8
-    levels = anchors.where(~is_crowded).groupBy("heat").sum("words").collect()
+    fits = F.col("words") <= shard_words // 2
     coolest, taken = math.inf, 0
-    for heat, words in sorted(levels, reverse=True):
+    for heat, words in sorted(groups.where(fits).groupBy("heat").sum("words").collect())[::-1]:
         taken += words
         if taken <= broadcast_words:
             coolest = heat
-    part = F.when(is_crowded, "crowded").when(F.col("heat") >= coolest, "hot").alias("part")
-    marked = reference.join(lookup_table(anchors.select("anchor", part).dropna()), "anchor", "left")
-    marked = checkpoint(marked)
-    return marked.where("part = 'hot'"), marked.where("part = 'crowded'"), marked.where("isnull(part)")
+    hot = F.broadcast(groups.where(fits & (F.col("heat") >= coolest)).select("group"))
+    crowded = lookup_table(groups.where(~fits).select("group"))
+    return (
+        reference.join(hot, "group", "left_semi"),
+        reference.join(crowded, "group", "left_semi"),
+        reference.join(hot, "group", "left_anti").join(crowded, "group", "left_anti"),
+    )
 
 
 def _shards(reference: DataFrame, shard_words: int) -> DataFrame:
-    """The ``passages`` of each shard. Those of one anchor are always together."""
-    fields = ["anchor", "digest", "copies", "text"]
+    """The ``stretches`` of each shard. Those of one group are always together."""
     count = (reference.agg(F.sum("words")).first()[0] or 0) // shard_words + 1
-    shard = F.pmod(F.xxhash64("anchor"), F.lit(count)).alias("shard")
-    dealt = reference.select(shard, F.struct(*fields).alias("passage")).repartition("shard")
-    return dealt.groupBy("shard").agg(F.collect_list("passage").alias("passages"))
-
+    shard = F.pmod(F.xxhash64("group"), F.lit(count)).alias("shard")
+    dealt = reference.select(shard, F.struct("digest", "copies", "text").alias("stretch"))
+    shards = dealt.repartition("shard").groupBy("shard")
+    return shards.agg(F.collect_list("stretch").alias("stretches"))
 
-def _shifted_span() -> Column:
-    """A ``span`` within a passage, counted instead from where the passage's own text starts."""
-    offset = F.coalesce("start", F.lit(0))
-    return F.struct(*((F.col("span")[x] + offset).alias(x) for x in ("start", "end"))).alias("span")
 
+def _automata(
+    batches: Iterator[pa.RecordBatch],
+) -> Iterator[tuple[pa.StructArray, Words, RepeatAutomaton]]:
+    """Each shard's stretches, their words and their automaton."""
+    for stretches in (shard.values for batch in batches for shard in batch["stretches"]):
+        words = Words.of(stretches.field("text"))
+        yield stretches, words, RepeatAutomaton.build(words, stretches.field("copies").to_numpy())
 
-def _build(passages: pa.StructArray) -> tuple[Words, RepeatAutomaton]:
-    words = Words.of(passages.field("text"))
-    return words, RepeatAutomaton.build(words, passages.field("copies").to_numpy())
 
-
-def _broadcast_automata(shards: DataFrame) -> Broadcast:
+def _broadcast_automata(shards: DataFrame, window: int, gram: int) -> Broadcast:
     """Build on the executors, and broadcast each automaton with the anchors that it answers for."""
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for passages in (shard.values for batch in batches for shard in batch["passages"]):
-            anchors = np.unique(passages.field("anchor"))
-            yield {"automaton": [pickle.dumps((anchors, _build(passages)[1]))]}
+        for _, words, automaton in _automata(batches):
+            anchors = np.unique(Passages.cut(words, window, gram).anchors)
+            yield {"automaton": [pickle.dumps((anchors, automaton))]}
 
     built = map_batches(shards, build, "automaton binary").collect()
     return shards.sparkSession.sparkContext.broadcast([pickle.loads(row[0]) for row in built])
 
 
 def _repeats_in_place(shards: DataFrame, min_words: int) -> DataFrame:
-    """Stream each shard's passages through its own automaton: a ``digest`` per repeated ``span``."""
+    """Stream each shard's stretches through its own automaton: a ``digest`` per repeated ``span``."""
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for passages in (shard.values for batch in batches for shard in batch["passages"]):
-            words, automaton = _build(passages)
+        for stretches, words, automaton in _automata(batches):
             ends = np.flatnonzero(automaton.matching_statistics(words) >= min_words) + 1
             spans = _maximal_spans(words, _covered(words, ends - min_words, ends))
-            digests = passages.field("digest").take(pc.list_parent_indices(spans))
+            digests = stretches.field("digest").take(pc.list_parent_indices(spans))
             yield {"digest": digests, "span": spans.flatten()}
 
-    schema = "digest binary, span struct<start int, end int>"
-    return map_batches(shards.select("passages"), match, schema)
+    return map_batches(shards, match, f"digest binary, span {_SPAN}")
+
+
+def _placed(repeats: DataFrame, stretches: DataFrame, identity: list[str]) -> DataFrame:
+    """Each repeated ``span`` of a distinct stretch, in every text that the stretch was cut from."""
+    shifted = F.struct(*((F.col("span")[x] + F.col("start")).alias(x) for x in ("start", "end")))
+    return stretches.join(repeats.hint("merge"), "digest").select(*identity, shifted.alias("span"))
 
 
 def _covered(words: Words, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
