@@ -23,7 +23,7 @@ from batchload.llm.documents import KEY, KEY_COLUMNS, texts
 from batchload.llm.tasks import Columns, map_texts, places_in_runs, raw_bytes, sums_between
 from batchload.llm.words import Words, gram_hashes
 from batchload.operators.joins import lookup_table
-from batchload.storage import checkpoint
+from batchload.storage import checkpoint, observed
 
 # The kinds of character whose share of a text is a feature.
 _CHARACTER_KINDS = {
@@ -224,12 +224,12 @@ def _scores(
 
 def _fit_classifier(features: DataFrame, labels: DataFrame, max_examples: int) -> TextClassifier:
     verdicts = labels.select("doc_id", F.col("quality").cast("boolean").alias("good")).dropna()
-    examples = (
-        features.join(verdicts, "doc_id")
-        .orderBy(F.xxhash64("doc_id"), "version", "good")
-        .limit(max_examples)
-        .toArrow()
-    )
+    watched, observation = observed(features.join(verdicts, "doc_id"))
+    labelled = checkpoint(watched)
+    # Drawing lots first leaves the limit only a handful of rows to cut, however many are labelled.
+    lot = F.pmod(F.xxhash64("doc_id"), F.lit(observation.get["rows"] or 1))
+    drawn = labelled.where(lot < max_examples)
+    examples = drawn.orderBy(lot, *KEY, "good").limit(max_examples).toArrow()
     values = np.column_stack([examples[name].to_numpy() for name in FEATURES]).astype(np.float64)
     return TextClassifier.fit(values, examples["good"].to_numpy())
 
