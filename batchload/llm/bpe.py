@@ -162,7 +162,7 @@ def _encoded_chunks(uses: DataFrame, codec: Broadcast) -> DataFrame:
     distinct = uses.select("digest", "text").distinct()
     dictionary = map_texts(distinct, encode_once, "digest binary, ids binary")
     chunks = F.sort_array(F.collect_list(F.struct("start", "end", "ids")))
-    places = uses.drop("text").join(dictionary.hint("merge"), "digest")
+    places = uses.drop("text").distinct().join(dictionary.hint("merge"), "digest")
     return places.repartition(*KEY).groupBy(KEY).agg(chunks.alias("chunks"))
 
 
