@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from batchload.llm.documents import KEY, map_joined, texts
@@ -35,7 +35,7 @@ _SPAN = "struct<start int, end int>"
 
 
 def remove_repeated_spans(
-    docs: DataFrame, min_words: int = 35, shard_words: int = 100_000, broadcast_words: int = 500_000
+    docs: DataFrame, min_words: int = 35, shard_words: int = 30_000, broadcast_words: int = 500_000
 ) -> DataFrame:
     """Remove every word within ``min_words`` consecutive words that also start anywhere else.
 
@@ -62,7 +62,7 @@ def remove_repeated_spans(
         wholes = checkpoint(crowded.selectExpr("digest AS whole", "copies", "text"))
         parts = recurring_stretches(wholes, min_words, min_words)
         in_parts = _repeats_in_place(_shards(distinct_stretches(parts), shard_words), min_words)
-        repeats = repeats.union(_placed(in_parts, parts, ["whole"]))
+        repeats = repeats.union(_merged(_placed(in_parts, parts, ["whole"]), "whole"))
     found = checkpoint(_placed(repeats, stretches, KEY))
 
     def stream(block: pa.RecordBatch) -> Columns:
@@ -73,7 +73,7 @@ def remove_repeated_spans(
         passages = Passages.cut(words, min_words, gram)
         for anchors, automaton in automata.value:
             routed = passages.subset(np.isin(passages.anchors, anchors))
-            lengths = automaton.matching_statistics(routed.as_words())
+            lengths = automaton.matching_statistics(routed.as_words(), min_words)
             ends.append(routed.places()[lengths >= min_words] + 1)
             starts.append(ends[-1] - min_words)
         cleaned = _without(words, np.concatenate(starts), np.concatenate(ends))
@@ -143,7 +143,7 @@ def _repeats_in_place(shards: DataFrame, min_words: int) -> DataFrame:
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for stretches, words, automaton in _automata(batches):
-            ends = np.flatnonzero(automaton.matching_statistics(words) >= min_words) + 1
+            ends = np.flatnonzero(automaton.matching_statistics(words, min_words) >= min_words) + 1
             spans = _maximal_spans(words, _covered(words, ends - min_words, ends))
             digests = stretches.field("digest").take(pc.list_parent_indices(spans))
             yield {"digest": digests, "span": spans.flatten()}
@@ -157,6 +157,16 @@ def _placed(repeats: DataFrame, stretches: DataFrame, identity: list[str]) -> Da
     return stretches.join(repeats.hint("merge"), "digest").select(*identity, shifted.alias("span"))
 
 
+def _merged(spans: DataFrame, text: str) -> DataFrame:
+    """Unite the overlapping spans of each ``text``, before they are handed to all its copies."""
+    in_order = Window.partitionBy(text).orderBy("span")
+    reached = F.max("span.end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.coalesce(F.col("span.start") > reached, F.lit(True))
+    runs = spans.withColumn("opens", opens).withColumn("run", F.count_if("opens").over(in_order))
+    united = F.struct(F.min("span.start").alias("start"), F.max("span.end").alias("end"))
+    return runs.groupBy(text, "run").agg(united.alias("span")).drop("run")
+
+
 def _covered(words: Words, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Whether each word lies in one of the given ranges of places."""
     size = len(words.flat) + 1

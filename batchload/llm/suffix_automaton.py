@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from batchload.llm.tasks import places_in_runs
 from batchload.llm.words import Words
 
+_LANE_WORDS = 64
+
 
 @dataclass(frozen=True)
 class RepeatAutomaton:
@@ -32,15 +35,18 @@ class RepeatAutomaton:
         moves, links, depths, counts = _construct(
             encoded.indices.to_numpy().tolist(), passages.offsets.tolist(), copies.tolist()
         )
-        for state in np.argsort(depths)[:0:-1].tolist():
-            counts[links[state]] += counts[state]
-
-        degrees = np.fromiter(map(len, moves), np.int64, len(moves))
-        symbols = np.fromiter((symbol for move in moves for symbol in move), np.int64)
-        targets = np.fromiter((target for move in moves for target in move.values()), np.int32)
-        keys = np.repeat(np.arange(len(moves)), degrees) * len(encoded.dictionary) + symbols
-        repeated = np.flatnonzero((np.array(counts)[targets] > 1) & (symbols >= 0))
-        order = repeated[np.argsort(keys[repeated])]
+        # A state that another links to ends in that one's places and in at least one more.
+        repeated = np.array(counts) > 1
+        repeated[links[1:]] = True
+        states = np.flatnonzero(repeated)
+        moves = [moves[state] for state in states.tolist()]
+
+        degrees = np.fromiter(map(len, moves), np.int64)
+        symbols = np.fromiter(chain.from_iterable(moves), np.int64)
+        targets = np.fromiter(chain.from_iterable(map(dict.values, moves)), np.int32)
+        keys = np.repeat(states, degrees) * len(encoded.dictionary) + symbols
+        useful = np.flatnonzero(repeated[targets] & (symbols >= 0))
+        order = useful[np.argsort(keys[useful])]
         return cls(
             encoded.dictionary,
             # A last key that nothing equals gives every search a place to land.
@@ -50,18 +56,22 @@ class RepeatAutomaton:
             np.array(depths, np.int32),
         )
 
-    def matching_statistics(self, texts: Words) -> np.ndarray:
-        """For each word, the length of the longest repeated sequence that ends with it.
+    def matching_statistics(self, texts: Words, enough: int) -> np.ndarray:
+        """For each word, the length of the longest repeat that ends with it, or ``enough`` if more.
 
-        All texts advance together. Each either takes a transition, or falls back along its suffix
-        link to a shorter match and tries the same word again.
+        The texts are cut into lanes that overlap by that much, and all lanes advance together. Each
+        takes a transition, or falls back along its suffix link and tries the same word again.
         """
         symbols = pc.index_in(texts.flat, self.vocabulary).fill_null(-1).to_numpy()
         statistics = np.zeros(len(symbols), np.int32)
-        place, end = texts.offsets[:-1].copy(), texts.offsets[1:]
+        text, lane = places_in_runs(-(-texts.counts // _LANE_WORDS))
+        first = texts.offsets[text] + lane * _LANE_WORDS
+        place = np.maximum(first - enough + 1, texts.offsets[text])
+        end = np.minimum(first + _LANE_WORDS, texts.offsets[text + 1])
         state, length = np.zeros_like(place), np.zeros_like(place)
         while (running := place < end).any():
-            place, end, state, length = (x[running] for x in (place, end, state, length))
+            first, place, end = first[running], place[running], end[running]
+            state, length = state[running], length[running]
             key = state * len(self.vocabulary) + symbols[place]
             slot = np.searchsorted(self.keys, key)
             moves = (self.keys[slot] == key) & (symbols[place] >= 0)
@@ -70,9 +80,10 @@ class RepeatAutomaton:
             length[moves] += 1
             state[falls] = self.links[state[falls]]
             length[falls] = self.depths[state[falls]]
-            statistics[place] = length
+            own = place >= first
+            statistics[place[own]] = length[own]
             place[~falls] += 1
-        return statistics
+        return np.minimum(statistics, enough)
 
 
 def _construct(

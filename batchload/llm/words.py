@@ -12,13 +12,15 @@ import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from batchload.llm.tasks import offsets_of
+from batchload.llm.tasks import offsets_of, raw_bytes
 
 WHITE_SPACE = " \t\n\v\f\r"
 WORD = r"[^\x20\x09-\x0D]+"
 
 # The odd number nearest to 2**64 divided by the golden ratio, the usual multiplier for mixing bits.
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
+_FIRST_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
+_LONG_WORD = 32
 
 
 def word_count(text: Column) -> Column:
@@ -51,11 +53,18 @@ class Words:
         return np.diff(self.offsets)
 
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash of every word, the same in every task."""
-        encoded = self.flat.cast(pa.binary()).dictionary_encode()
-        distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
-        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
-        return hashes[encoded.indices.to_numpy()]
+        """A 64-bit hash of every word, the same in every task. Words are read eight bytes a step."""
+        data, bounds = raw_bytes(self.flat)
+        eight_bytes = np.ndarray(len(data), "<u8", np.pad(data, (0, 8)), strides=1)
+        starts, lengths = bounds[:-1], np.diff(bounds)
+        hashes, unread = lengths.astype(np.uint64), slice(None)
+        for read in range(0, _LONG_WORD, 8):
+            piece = eight_bytes[starts[unread] + read]
+            piece &= _FIRST_BYTES.take(lengths[unread] - read, mode="clip")
+            hashes[unread] = _mixed(hashes[unread], piece)
+            unread = np.flatnonzero(lengths > read + 8)
+        hashes[unread] = [xxhash.xxh3_64_intdigest(data[bounds[i] : bounds[i + 1]]) for i in unread]
+        return hashes
 
     def joined(self, places: np.ndarray, counts: np.ndarray) -> pa.Array:
         """Texts made of the words at ``places``, ``counts[i]`` each, joined by single spaces."""
@@ -69,6 +78,13 @@ def gram_hashes(word_hashes: np.ndarray, length: int) -> np.ndarray:
     hashes, covered = word_hashes, 1
     while covered < length:
         step = min(covered, length - covered)
-        mixed = (hashes[:-step] * _MIXER + hashes[step:]) * _MIXER
-        hashes, covered = mixed ^ (mixed >> np.uint64(29)), covered + step
+        hashes, covered = _mixed(hashes[:-step], hashes[step:]), covered + step
     return hashes
+
+
+def _mixed(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    mixed = first * _MIXER
+    mixed += second
+    mixed *= _MIXER
+    mixed ^= mixed >> np.uint64(29)
+    return mixed

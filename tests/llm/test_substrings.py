@@ -68,7 +68,7 @@ def test_matching_statistics_are_the_longest_repeats(seed):
     draw = random.Random(seed)
     passages = [draw.choices("abc", k=draw.randrange(25)) for _ in range(6)]
     copies = draw.choices([1, 1, 1, 2], k=6)
-    streamed = [*passages, draw.choices("abcd", k=40)]
+    streamed = [*passages, draw.choices("abcd", k=40), sum(passages * 3, [])]
     counts = Counter()
     for words, times in zip(passages, copies):
         counts.update([window for n in range(1, 25) for window in windows(words, n)] * times)
@@ -77,8 +77,11 @@ def test_matching_statistics_are_the_longest_repeats(seed):
         return Words.of(pa.array(map(" ".join, texts)))
 
     automaton = RepeatAutomaton.build(as_words(passages), np.array(copies))
-    assert automaton.matching_statistics(as_words(streamed)).tolist() == [
+    longest = [
         sum(counts[tuple(words[start : end + 1])] > 1 for start in range(end + 1))
         for words in streamed
         for end in range(len(words))
     ]
+    for enough in (4, 1_000):
+        found = automaton.matching_statistics(as_words(streamed), enough)
+        assert found.tolist() == [min(length, enough) for length in longest]
