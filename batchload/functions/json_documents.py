@@ -7,6 +7,7 @@ Documents must be strict JSON objects; the last repeated key wins.
 from __future__ import annotations
 
 import json
+import re
 import sys
 from typing import Any
 
@@ -21,6 +22,8 @@ SECRET_KEYS = ("password", "passwd")
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _encode = json.JSONEncoder(ensure_ascii=False).encode
+_SPACE = re.compile(r"[ \t\n\r]*")
+_CLOSERS = {dict: "}", list: "]"}
 
 
 class _Verbatim(str):
@@ -60,14 +63,55 @@ def _refuse_constant(name: str) -> None:
 
 def _parse(text: str | None) -> dict[str, Any] | None:
     try:
-        document = json.loads(
-            text or "", parse_int=_Verbatim, parse_float=_Verbatim, parse_constant=_refuse_constant
-        )
-    except (ValueError, RecursionError):
+        document = _read_nested(text or "")
+    except ValueError:
         return None
     return document if isinstance(document, dict) else None
 
 
+def _read_nested(text: str) -> Any:
+    """Like ``json.loads``, but with a stack of its own, so that no depth is too great."""
+    read_scalar = json.JSONDecoder(
+        parse_int=_Verbatim, parse_float=_Verbatim, parse_constant=_refuse_constant
+    ).raw_decode
+    place, open_values = 0, [[]]
+
+    def takes(mark: str) -> bool:
+        nonlocal place
+        place = _SPACE.match(text, place).end()
+        found = text.startswith(mark, place)
+        place += len(mark) * found
+        return found
+
+    def expect(mark: str) -> None:
+        if not takes(mark):
+            raise ValueError(f"expected {mark} at {place}")
+
+    while True:
+        parent = open_values[-1]
+        if isinstance(parent, dict):
+            expect('"')
+            key, place = read_scalar(text, place - 1)
+            expect(":")
+        value = {} if takes("{") else [] if takes("[") else None
+        opened = value is not None
+        if not opened:
+            value, place = read_scalar(text, place)
+        if isinstance(parent, dict):
+            parent[key] = value
+        else:
+            parent.append(value)
+        if opened and not takes(_CLOSERS[type(value)]):
+            open_values.append(value)
+            continue
+        while len(open_values) > 1 and not takes(","):
+            expect(_CLOSERS[type(open_values.pop())])
+        if len(open_values) == 1:
+            if not _SPACE.fullmatch(text, place):
+                raise ValueError(f"surplus text at {place}")
+            return open_values[0][0]
+
+
 def _masked(text: str | None, replacement: str) -> bytes | None:
     document = _parse(text)
     if document is None:

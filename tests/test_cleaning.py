@@ -69,3 +69,12 @@ def test_json_may_be_nested_deeply(spark):
 def test_json_strings_have_paths(spark):
     (found,) = evaluate(spark, json_strings("x"), ['{"a": ["x", 1, {"b/c": "y"}], "": "2"}'])
     assert found == [("a/0", "x"), ("a/2/b/c", "y"), ("", "2")]
+
+
+def test_a_document_of_any_depth_is_masked(spark):
+    def nested(secret):
+        return '{"a":' * 20_000 + f'{{"b":[[],{{}}],"password":"{secret}"}}' + "}" * 20_000
+
+    broken = [nested("x")[:-1], nested("x") + "}", '{"a":[1,]}', '{"a":1,}', '{"a":[1}]', '{1:2}']
+    masked = evaluate(spark, mask_json("x"), [nested("made up"), *broken])
+    assert masked == [nested(""), *[None] * len(broken)]
