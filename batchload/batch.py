@@ -21,6 +21,13 @@ Batches = Batch | DataFrame
 NO_BATCH: Batch = MappingProxyType({})
 
 
+class WrittenNumber(float):
+    """A number from a batch's text. Identity and label keep it as it was written."""
+
+    def __init__(self, text: str):
+        self.text = text
+
+
 def zone_free(time: datetime | None = None) -> datetime:
     """``time`` without a zone, converted to UTC if it has one; the present if it is ``None``."""
     time = time or datetime.now(timezone.utc)
@@ -32,6 +39,15 @@ def identity_of(batch: Batch) -> str:
     return _compact_json(dict(sorted(batch.items())))
 
 
+def from_identity(identity: str) -> Batch:
+    """The inverse of ``identity_of``, except that times stay text."""
+
+    def whole(text: str) -> int | float:
+        return WrittenNumber(text) if text == "-0" else int(text)
+
+    return json.loads(identity, parse_int=whole, parse_float=WrittenNumber)
+
+
 def label_of(batch: Batch) -> str | None:
     """A name for files: the values in key order, as letters and digits. ``None`` without keys."""
     if not batch:
@@ -44,8 +60,15 @@ def _text(value: Any) -> str:
         return ""
     if isinstance(value, datetime):
         return f"{zone_free(value).isoformat(' ')} UTC"
-    return _compact_json(value) if isinstance(value, (list, dict)) else str(value)
+    return _compact_json(value) if isinstance(value, (list, dict, WrittenNumber)) else str(value)
 
 
 def _compact_json(value: Any) -> str:
-    return json.dumps(value, default=_text, ensure_ascii=False, separators=(",", ":"))
+    if isinstance(value, WrittenNumber):
+        return value.text
+    if isinstance(value, (list, tuple)):
+        return f"[{','.join(map(_compact_json, value))}]"
+    if isinstance(value, dict):
+        members = (f"{_compact_json(str(key))}:{_compact_json(value[key])}" for key in value)
+        return f"{{{','.join(members)}}}"
+    return json.dumps(value, default=_text, ensure_ascii=False)

@@ -6,6 +6,8 @@ as JSON of the type it was given in. Text that is no batch parses to null.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,6 +27,7 @@ TIME_KEY = "time"
 _PAIR = r"\w++=\w[-:\w]*+"
 _PAIRS = rf"(?:{_PAIR}(?:;{_PAIR})*+)?"
 _JSON_STRING = r'(?s)"(?:[^"\\]++|\\.)*+"'
+_JSON_TOKEN = rf'{_JSON_STRING}|-?\d[-+.\deE]*+|[^"\d-]++|.'
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -120,22 +123,45 @@ def _json_entries(text: Column) -> Column:
     of the outline, the document with all its strings emptied, makes up for both: there a value is
     empty exactly if it was a string, and the marker put after the object, which the outline cannot
     contain, is reached only if nothing else follows.
+
+    It would also pass numbers through doubles. So each travels as its place among the text's
+    tokens, and comes back exactly as it was written.
     """
-    members = F.map_entries(F.from_json(text, "map<string,string>", _STRICT_JSON))
     marked = F.concat(F.lit("["), F.regexp_replace(text, _JSON_STRING, '""'), F.lit(',{"end":0}]'))
 
-    def entry(member: Column, outline: Column) -> Column:
-        key, value = member["key"], member["value"]
-        other = _without_surrogate_escapes(value)
-        return F.when(outline == "", _entry(key, value, json_text(value))).otherwise(
-            _entry(key, other, F.coalesce(other, F.lit("null")))
-        )
+    def entries(parsed: Column) -> Column:
+        outlines, tokens = parsed["outlines"], parsed["tokens"]
+        placed = _replace_numbers(tokens, lambda number, place: place.cast("string"))
+        members = F.map_entries(F.from_json(placed, "map<string,string>", _STRICT_JSON))
+
+        def entry(member: Column, outline: Column) -> Column:
+            key, value = member["key"], member["value"]
+            other = _replace_numbers(
+                _json_tokens(_without_surrogate_escapes(value)),
+                lambda place, _: F.get(tokens, place.cast("int")),
+            )
+            return F.when(outline == "", _entry(key, value, json_text(value))).otherwise(
+                bind(other, lambda json: _entry(key, json, F.coalesce(json, F.lit("null"))))
+            )
 
-    def entries(outlines: Column) -> Column:
         ends_there = F.map_contains_key(F.get(outlines, 1), "end")
         return F.when(ends_there, F.zip_with(members, F.map_values(F.get(outlines, 0)), entry))
 
-    return bind(F.from_json(marked, "array<map<string,string>>", _STRICT_JSON), entries)
+    outlines = F.from_json(marked, "array<map<string,string>>", _STRICT_JSON)
+    return bind(F.struct(outlines.alias("outlines"), _json_tokens(text).alias("tokens")), entries)
+
+
+def _json_tokens(json: Column) -> Column:
+    return F.regexp_extract_all(json, F.lit(_JSON_TOKEN), 0)
+
+
+def _replace_numbers(tokens: Column, replacement: Callable[[Column, Column], Column]) -> Column:
+    """The text of ``tokens``, each number replaced by a function of it and of its place."""
+
+    def replaced(token: Column, place: Column) -> Column:
+        return F.when(token.rlike(r"\A-?\d"), replacement(token, place)).otherwise(token)
+
+    return F.array_join(F.transform(tokens, replaced), "")
 
 
 def _without_surrogate_escapes(json: Column) -> Column:

@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from batchload.batch import Batch
+from batchload.batch import Batch, from_identity
 from batchload.errors import BatchError
 from batchload.functions.batches import (
     TIME_KEY,
@@ -30,7 +28,7 @@ def batch_from_text(spark: SparkSession, text: str) -> Batch:
     identity, start = parsed.select(batch_json("batch"), batch_start("batch")).first()
     if identity is None:
         raise BatchError(f"not a batch: {text!r}")
-    return json.loads(identity) | ({TIME_KEY: start} if start else {})
+    return from_identity(identity) | ({TIME_KEY: start} if start else {})
 
 
 def batch_entries(requests: DataFrame, *, strict: bool = False) -> DataFrame:

@@ -103,3 +103,13 @@ def test_reasons_to_refuse_a_request(spark):
     assert require_valid(requests.where("request_id < 2"), jobs).count() == 2
     with pytest.raises(BatchError, match="not_rounded"):
         require_valid(requests.where("request_id < 3"), jobs)
+
+
+def test_numbers_stay_as_they_were_written(spark):
+    numbers = ["1e999", "0.10000000000000000001", "0.1", "0.0001", '[-0,"7",{"8":2.50E-3}]']
+    texts = [f'{{"a":{number}}}' for number in numbers]
+    batches = [batch_from_text(spark, text) for text in texts]
+    assert evaluate(spark, batch_json(parse_batch("x")), texts) == texts
+    assert list(map(identity_of, batches)) == texts
+    assert evaluate(spark, batch_label(parse_batch("x")), texts) == list(map(label_of, batches))
+    assert label_of(batches[3]) == label_of({"a": 0.0001}) == "00001"
