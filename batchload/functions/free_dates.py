@@ -23,6 +23,9 @@ _FREE_CLOCK = (
     rf"(?:\s*+([ap])\.?m\b\.?)?(?:\s*+{_ZONE_NAME})?(?:\s*+{_ZONE_OFFSET})?"
 )
 _COMPACT_TIME = r"(?<!\d)(\d{8})t?(\d\d)(\d\d)(\d\d)(?!\d)"
+_COMPACT_MINUTES = r"(?<!\d)\d{8}t?\d{4}(?!\d)"
+# Bare digits are mostly some other number, so they count as a date only in these years.
+_LIKELY_YEAR = "(?=19|20)"
 
 # Date notations in order of precedence, each with the meaning of its groups: year, month, month
 # name, day of the month, ISO week, day of the week and day of the year.
@@ -35,8 +38,8 @@ _FREE_DATES = (
     (r"(?<!\d)(\d\d?)[-/.](\d\d?)[-/.](\d{4})(?!\d)", ("day", "month", "year")),
     (r"(?<![\d.])(\d\d)[-/.](\d\d)[-/.](\d\d)(?!\.?\d)", ("year", "month", "day")),
     (r"(?<!\d)(\d{4})-?w(\d\d)(?:-?(\d))?(?!\d)", ("year", "week", "weekday")),
-    (r"(?<!\d)(\d{4})(\d\d)(\d\d)(?!\d)", ("year", "month", "day")),
-    (r"(?<![\d-])(\d{4})-?(\d{3})(?![\d-])", ("year", "yearday")),
+    (rf"(?<!\d)(?:\A|{_LIKELY_YEAR})(\d{{4}})(\d\d)(\d\d)(?!\d)", ("year", "month", "day")),
+    (rf"(?<![\d-])(?:(?=\d+-)|{_LIKELY_YEAR})(\d{{4}})-?(\d{{3}})(?![\d-])", ("year", "yearday")),
     (r"\A\s*+(\d{4})[-/](\d\d?)\s*+\z", ("year", "month")),
 )
 
@@ -50,7 +53,8 @@ def parse_free_time(text: ColumnOrName, default_year: int | None = None) -> Colu
     ``default_year``, by default the present one. Two-digit years mean 1969 to 2068.
     """
     year = default_year or zone_free().year
-    spelled_out = F.regexp_replace(F.lower(text), _COMPACT_TIME, "$1 $2:$3:$4")
+    with_seconds = F.regexp_replace(F.lower(text), f"(?<time>{_COMPACT_MINUTES})", "${time}00")
+    spelled_out = F.regexp_replace(with_seconds, _COMPACT_TIME, "$1 $2:$3:$4")
 
     def read(words: Column) -> Column:
         day = bind(F.regexp_replace(words, _FREE_CLOCK, " "), lambda rest: _free_date(rest, year))

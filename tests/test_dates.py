@@ -156,3 +156,15 @@ def test_time_batches_cover_a_range_without_gaps_or_repeats(spark):
         at("2024-04-01"),
     ]
     assert starts("day", "2024-01-02", "2024-01-01") == []
+
+
+def test_bare_digits_are_a_date_only_where_that_is_likely(spark):
+    cases = {
+        "call 5550123": None,
+        "call 55501203": None,
+        "on 2024070": at("2024-03-10"),
+        "1850-070": at("1850-03-11"),
+        "20240310T1011": at("2024-03-10 10:11"),
+        "sent 202403101011": at("2024-03-10 10:11"),
+    }
+    assert_maps(spark, parse_free_time("x"), cases)
