@@ -19,7 +19,7 @@ from batchload.sinks.points import LineProtocolSink, SeriesSink
 from batchload.sinks.run_log import RunLog
 from batchload.sinks.table import TableSink
 from batchload.sources.database import Database
-from batchload.sources.delimited import Dialect, read_records
+from batchload.sources.delimited import Dialect, open_records, read_records
 
 __all__ = [
     "FLOAT",
@@ -49,5 +49,6 @@ __all__ = [
     "accept_records",
     "get_session",
     "numeric",
+    "open_records",
     "read_records",
 ]

@@ -68,8 +68,7 @@ def accept_files(records: DataFrame, layout: Layout) -> Delivery:
     The rows have ``file_id``, ``line_id`` and the layout's columns. A refused file is reported with
     the ``line_id``, ``reason`` and ``bad_column`` of its first fault and its number of ``faults``.
     """
-    checked = checkpoint(check_records(records, layout).drop("raw_line"))
-    accepted, refused = _refuse_faulty_files(checked)
+    accepted, refused = _refuse_faulty_files(check_records(records, layout))
     return Delivery(accepted.where("NOT is_header").select("file_id", "line_id", "row.*"), refused)
 
 
@@ -203,11 +202,12 @@ def _shape_by_header(layout: Layout) -> dict[str, Column]:
 
 
 def _refuse_faulty_files(checked: DataFrame) -> Delivery:
-    first_fault = F.min(F.struct("line_id", "reason", "bad_column")).alias("first_fault")
+    # A filter on the reason would be pushed below the parsing, and repeat it for every column.
+    fault = F.when(F.isnotnull("reason"), F.struct("line_id", "reason", "bad_column"))
     refused = lookup_table(
-        checked.where("reason IS NOT NULL")
-        .groupBy("file_id")
-        .agg(first_fault, F.count("*").alias("faults"))
+        checked.groupBy("file_id")
+        .agg(F.min(fault).alias("first_fault"), F.count("reason").alias("faults"))
+        .where("faults > 0")
         .select("file_id", "first_fault.*", "faults")
     )
     return Delivery(checked.join(refused, "file_id", "left_anti"), refused)

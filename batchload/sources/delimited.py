@@ -8,7 +8,8 @@ counts, so they are read as text and split into fields by ``batchload.operators.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window, WindowSpec
@@ -17,14 +18,10 @@ from pyspark.sql.streaming import DataStreamReader
 
 from batchload.functions.columns import matches
 from batchload.operators.joins import lookup_table
-from batchload.storage import checkpoint, new_folder, write_and_reread
+from batchload.storage import checkpoint, observed, scratch_folder, write_and_reread
 
 FileId = Callable[[Column], Column]
 
-# A quoted field that runs over more lines than this is taken to be broken. Without a bound, two
-# stray quotes could gather most of a huge file into a single record.
-MAX_LINES_PER_RECORD = 1_000_000
-
 
 @dataclass(frozen=True)
 class Dialect:
@@ -67,9 +64,19 @@ def read_records(
     ``file_id`` derives a file's id from its path, which is otherwise the id itself. Files with the
     same id are the parts of one delivery, in path order. ``line_id`` is the line, counted from 1,
     on which a record starts. Names that start with ``_`` or ``.`` are skipped as unfinished.
+
+    The lines are copied once, into a checkpoint that Spark's cleaner removes after its last use.
     """
-    lines = read_lines(spark.read, path, dialect)
-    return assemble_records(lines, new_folder(spark, "lines"), dialect, file_id)
+    return assemble_records(read_lines(spark.read, path, dialect), None, dialect, file_id)
+
+
+@contextmanager
+def open_records(
+    spark: SparkSession, path: str, dialect: Dialect = CSV, file_id: FileId | None = None
+) -> Iterator[DataFrame]:
+    """``read_records`` for the length of a ``with`` block, at whose end the copy is removed."""
+    with scratch_folder(spark) as folder:
+        yield assemble_records(read_lines(spark.read, path, dialect), folder, dialect, file_id)
 
 
 def read_lines(
@@ -83,9 +90,9 @@ def read_lines(
 
 
 def assemble_records(
-    lines: DataFrame, folder: str, dialect: Dialect = CSV, file_id: FileId | None = None
+    lines: DataFrame, folder: str | None, dialect: Dialect = CSV, file_id: FileId | None = None
 ) -> DataFrame:
-    """Join the output of ``read_lines`` into records, keeping a copy of the lines in ``folder``.
+    """Join the output of ``read_lines`` into records, over a copy in ``folder`` or a checkpoint.
 
     Only the lines that open or close a multi-line field are ordered, split by split, so one file is
     assembled by as many tasks as it has splits, and single-line records are never shuffled. A quote
@@ -94,7 +101,11 @@ def assemble_records(
     # Positions depend on how the scan was cut into tasks, so they are stored before being reused.
     position = F.monotonically_increasing_id()
     marked = lines.withColumns({"position": position, "role": _quote_role(dialect)})
-    stored, seen = write_and_reread(marked, folder, marks=F.count("role"))
+    if folder:
+        stored, seen = write_and_reread(marked, folder, marks=F.count("role"))
+    else:
+        watched, observation = observed(marked, marks=F.count("role"))
+        stored, seen = checkpoint(watched), observation.get
 
     splits = lookup_table(_describe_splits(stored, file_id or (lambda path: path)))
     placed = stored.join(splits, ["path", "split"]).withColumn(
@@ -165,7 +176,7 @@ def _lines_of_long_records(marks: DataFrame) -> DataFrame:
         phased.join(carried, ["file_id", "lines_before"])
         .groupBy("file_id", F.expr(f"number - int({is_closing}) AS opened_by"))
         .agg(F.min("line_id").alias("first_line"), F.max("line_id").alias("last_line"))
-        .where(f"last_line - first_line BETWEEN 1 AND {MAX_LINES_PER_RECORD - 1}")
+        .where("last_line > first_line")
         .selectExpr("file_id", "first_line", "explode(sequence(first_line, last_line)) AS line_id")
     )
 

@@ -10,12 +10,13 @@ from batchload import (
     Schema,
     accept_files,
     accept_records,
+    open_records,
     read_records,
 )
 from batchload.errors import SchemaError
 from batchload.operators.deliveries import header_drift, positional_fields
-from batchload.sources import delimited
 from batchload.sources.delimited import PIPES
+from batchload.storage import FileSystem, shared_folder
 from tests.support import assert_rows, frame, settings
 
 # The broken records in this file are made up for the test.
@@ -63,13 +64,25 @@ def test_a_quote_without_a_partner_spoils_only_its_line(spark, tmp_path):
     assert [row.line_id for row in read] == [1, 2, 3, 5, 6, 7, 9, 10, 13]
 
 
-def test_an_endless_field_refuses_its_file(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(delimited, "MAX_LINES_PER_RECORD", 3)
-    (tmp_path / "short.csv").write_text('"a\nb\nc"\n')
-    (tmp_path / "long.csv").write_text('"a\nb\nc\nd"\n')
+def test_a_field_of_over_a_million_lines_is_read_whole(spark, tmp_path):
+    field = "a\n" * 1_000_001
+    (tmp_path / "long.csv").write_text(f'"{field}"\nnext\n')
     fields, refused = positional_fields(read_records(spark, str(tmp_path), HEADERLESS), HEADERLESS)
-    assert_rows(fields.select("content"), [("a\nb\nc",)])
-    assert refused.first().file_id.endswith("long.csv")
+    assert_rows(fields.select("line_id", "content"), [(1, field), (1_000_003, "next")])
+    assert refused.isEmpty()
+
+
+def test_the_copy_of_the_lines_does_not_outlive_its_load(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("a\nb\n")
+    shared = shared_folder(spark)
+
+    def copies():
+        return {name for name in FileSystem(spark, shared).names(shared) if name.startswith("l")}
+
+    before = copies()
+    with open_records(spark, str(tmp_path)) as records:
+        assert (records.count(), len(copies() - before)) == (2, 1)
+    assert copies() == before
 
 
 def test_another_separator_quote_and_line_end(spark, tmp_path):
