@@ -5,7 +5,7 @@ The jobs change a day-partitioned copy of the table in their output folder, and
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import replace
 from datetime import datetime
 from types import MappingProxyType
@@ -13,7 +13,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 from batchload.batch import NO_BATCH, Batch
 from batchload.functions.periods import moment
@@ -175,10 +175,20 @@ def load_upsert_composite(
 
 
 def load_reflected_schema(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, load_time: datetime = LOAD_TIME
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    load_time: datetime = LOAD_TIME,
+    declared: Mapping[str, DataType | str] | None = None,
 ) -> DataFrame:
-    """Upsert all columns that the table has, which erases those that the changes lack."""
-    return load_upsert(spark, data_dir, out_dir, load_time, Schema(key="reading_id"))
+    """Upsert all columns that the table has, which erases those that the changes lack.
+
+    A ``declared`` type overrides the table's for the incoming values of that column.
+    """
+    changes = read_table(spark, data_dir, "reading_changes")
+    schema = Schema(declared or {}, key="reading_id")
+    settings = {"strategy": Strategy.UPSERT, "order_by": "change_id", "reflect": True}
+    return load_warehouse(changes, data_dir, out_dir, load_time, schema=schema, **settings)
 
 
 def load_table_hook(

@@ -7,7 +7,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
+from pyspark.sql.types import IntegralType, StructField
 
 from batchload.errors import SchemaError
 from batchload.functions.columns import quoted
@@ -121,6 +121,19 @@ def update(stored: DataFrame, incoming: DataFrame, rule: MergeRule) -> DataFrame
     return rule.join(stored, marked, "left").selectExpr(*map(merged, stored.schema))
 
 
+def matched(stored: DataFrame, incoming: DataFrame, rule: MergeRule) -> DataFrame:
+    """The stored rows that have an incoming key.
+
+    The range of each integer key column is pushed into the scan, which can then skip whole files.
+    """
+    for name in rule.key:
+        if isinstance(incoming.schema[name].dataType, IntegralType):
+            key = F.col(quoted(name))
+            in_range = key.between(*incoming.agg(F.min(key), F.max(key)).first())
+            stored = stored.where(in_range | key.isNull() if rule.null_keys_match else in_range)
+    return rule.join(stored, incoming, "left_semi")
+
+
 def unmatched(incoming: DataFrame, stored: DataFrame, rule: MergeRule) -> DataFrame:
     """The incoming rows whose key is not stored. Keys that cannot match bypass the join."""
     stored_keys = stored.where(rule.can_match()).select(*map(quoted, rule.key)).distinct()

@@ -48,13 +48,16 @@ class LoadResult:
 class Sink(Protocol):
     """A destination. A write that fails raises, and leaves the destination as it was."""
 
-    def conform(self, rows: DataFrame) -> DataFrame:
-        """``rows`` with the columns that this destination takes."""
+    name: str
+    schema: Schema
+
+    def conform(self, rows: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+        """``rows`` with the columns that this destination takes, and those to ``carry``."""
 
     def write(
         self, rows: DataFrame, batch: Batches = NO_BATCH, load_time: datetime | None = None
     ) -> LoadResult:
-        """Conform and load ``rows``."""
+        """Conform and load ``rows``, for one batch or a table of many."""
 
 
 class Strategy(StrEnum):
@@ -80,6 +83,8 @@ class StrategySink(ABC):
             and then inserts all input, even rows outside the batch.
         schema: The columns to load, by default all the table has. Other stored columns survive an
             update and are null in inserted rows.
+        reflect: Load all columns that the table has, those of ``schema`` overriding them by name.
+            Values take the declared type first and the stored type after it.
         order_by: Input columns that decide between rows of one key; the highest wins. Without them
             a repeated key is an error.
         keep_newer: See ``MergeRule``. The ``order_by`` columns must then be in the schema.
@@ -90,6 +95,7 @@ class StrategySink(ABC):
 
     strategy: Strategy | str
     schema: Schema = field(default_factory=Schema)
+    reflect: bool = False
     order_by: str | Sequence[str] = ()
     keep_newer: bool = False
     null_keys_match: bool = False
@@ -111,8 +117,10 @@ class StrategySink(ABC):
 
     @cached_property
     def loaded_schema(self) -> Schema:
-        """The declared schema, or the destination's if no columns are declared."""
-        return self.schema if self.schema.columns else self.schema.laid_over(self.stored_columns)
+        """The declared schema, laid over the destination's on request or if it has no columns."""
+        if self.reflect or not self.schema.columns:
+            return self.schema.laid_over(self.stored_columns)
+        return self.schema
 
     @cached_property
     def merge_rule(self) -> MergeRule:
@@ -121,8 +129,8 @@ class StrategySink(ABC):
             schema.key, self.order_by, schema.created_column, self.keep_newer, self.null_keys_match
         )
 
-    def conform(self, rows: DataFrame) -> DataFrame:
-        return conform(rows, self.loaded_schema, carry=self.order_by)
+    def conform(self, rows: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+        return conform(rows, self.loaded_schema, dict.fromkeys([*self.order_by, *carry]))
 
     def _validate(self, batch: Batches) -> None:
         """Refuse a load that cannot work before any data is read."""

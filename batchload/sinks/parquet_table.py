@@ -165,6 +165,27 @@ class Table:
         """The table as it is now. Later loads do not change the returned rows."""
         return Snapshot(self).read()
 
+    def read_partitioned(self, name: str = _LABEL) -> DataFrame:
+        """``read`` with each row's partition, such as ``2024-03-10``, as the text column ``name``.
+
+        It is a partition column to Spark, so a filter or SQL on it opens only those folders.
+        """
+        snapshot = Snapshot(self)
+        columns, partitioning = snapshot.version.columns, snapshot.version.partitioning
+        if partitioning is None:
+            raise SchemaError(f"{self.name} is not partitioned")
+        rows = snapshot.read(partitions=()).withColumn(name, partitioning.label())
+        labelled = [f"{self.path}/{f}" for f, label in snapshot.version.folders.items() if label]
+        reader = self.spark.read.schema(StructType(list(columns)).add(_LABEL, "string"))
+        # Each load has a folder of its own above its partitions, which Spark takes for a conflict.
+        reader = reader.options(basePath=f"{self.path}/data", ignoreInvalidPartitionPaths=True)
+        return rows.union(reader.parquet(*labelled)) if labelled else rows
+
+    def started_from(self, location: str) -> bool:
+        """Whether the table was created with the data at ``location``."""
+        first = Version.from_json(self._files.read_text(self._version_file(0)))
+        return self._files.absolute(location) in first.folders
+
     def read_batch(self, batch: Batches, partition_columns: PartitionColumns = None) -> DataFrame:
         """The rows of one batch or many, read from only the partitions that hold them."""
         snapshot = Snapshot(self)
@@ -224,6 +245,10 @@ class Snapshot:
         self._table = table
         self.version = table.version
 
+    @property
+    def can_skip_folders(self) -> bool:
+        return any(self.version.folders.values())
+
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """All rows, or at least those of ``partitions``."""
         spark, columns = self._table.spark, self.version.columns
@@ -238,7 +263,7 @@ class Snapshot:
 
         Only these labels, one per folder name, come back from the executors.
         """
-        if not any(self.version.folders.values()):
+        if not self.can_skip_folders:
             return None
         labels = rows.select(self.version.partitioning.label()).distinct()
         return {label for (label,) in labels.collect()}

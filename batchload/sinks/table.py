@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from batchload.batch import NO_BATCH, Batches
 from batchload.operators.batching import outside_batch
 from batchload.operators.conform import conform
-from batchload.operators.merge import SOURCE_ROWS, update, upsert
+from batchload.operators.merge import SOURCE_ROWS, matched, update, upsert
 from batchload.schema import Schema, column_types
 from batchload.sinks.base import LoadResult, Strategy, StrategySink, input_figures
 from batchload.sinks.parquet_table import Change, Increment, Table
@@ -45,8 +45,13 @@ class TableSink(StrategySink):
         batch: Batches = NO_BATCH,
         load_time: datetime | None = None,
         increment: Increment | None = None,
+        within: DataFrame | None = None,
     ) -> LoadResult:
-        """Load ``rows`` for one batch or a table of many. A repeated ``increment`` is ignored."""
+        """Load ``rows`` for one batch or a table of many. A repeated ``increment`` is ignored.
+
+        ``within`` spares the search for a batch that does not name the partitioning column. It
+        holds that column's values, and the batch's stored rows must all lie in their partitions.
+        """
         self._validate(batch)
         if self.table.version.has_taken(increment):
             return LoadResult.logged(0, f"{self.name} already has increment {increment.number}")
@@ -55,10 +60,17 @@ class TableSink(StrategySink):
             if self.strategy.matches_keys:
                 loaded = self._merge(change, incoming, scratch)
             else:
-                loaded = self._insert(change, incoming, batch)
+                loaded = self._insert(change, incoming, batch, within)
         return LoadResult.of_input(loaded if before_hook is None else before_hook, self.name)
 
-    def _insert(self, change: Change, incoming: DataFrame, batch: Batches) -> int:
+    @property
+    def holds_its_input(self) -> bool:
+        """Whether, after a load, the stored rows of a batch are exactly its input rows."""
+        return self.strategy is Strategy.REPLACE_PARTITION and self.table_hook is None
+
+    def _insert(
+        self, change: Change, incoming: DataFrame, batch: Batches, within: DataFrame | None
+    ) -> int:
         rows = self._widened(conform(incoming, self.loaded_schema))
         rows = rows.withColumn(SOURCE_ROWS, F.lit(1))
         if self.strategy is Strategy.REPLACE_TABLE:
@@ -66,7 +78,10 @@ class TableSink(StrategySink):
         elif self.strategy is Strategy.REPLACE_PARTITION:
             # Rows that only share a folder with the batch are written again, but are not input.
             mapping = self.schema.partition_columns
-            touched = change.partitions_of_batch(batch, mapping)
+            if within is None:
+                touched = change.partitions_of_batch(batch, mapping)
+            else:
+                touched = change.partitions_of(within)
             change.drop(touched)
             survivors = outside_batch(change.read(touched), batch, mapping)
             rows = rows.unionByName(survivors.withColumn(SOURCE_ROWS, F.lit(0)))
@@ -80,11 +95,11 @@ class TableSink(StrategySink):
 
         winners, input_rows = self._stage_winners(incoming, scratch)
         partitioning = change.version.partitioning
-        if partitioning and partitioning.column in rule.key:
+        if not change.can_skip_folders or partitioning.column in rule.key:
             touched = change.partitions_of(winners)
         else:
             # A key may be stored in any partition, so look for it, reading two narrow columns.
-            touched = change.partitions_of(rule.join(change.read(), winners, "left_semi"))
+            touched = change.partitions_of(matched(change.read(), winners, rule))
         merge = upsert if self.strategy is Strategy.UPSERT else update
         change.drop(touched)
         change.insert(merge(change.read(touched), winners, rule))

@@ -60,5 +60,5 @@ def first_deliveries(rows: DataFrame, key: str, seen: Table) -> DataFrame:
     partitions that ``rows`` touch are read, however long the stream has been running.
     """
     # Narrowing the stored keys first spares them a shuffle whenever the increment is small.
-    repeated = seen.read_near(rows).select(key).join(rows, key, "left_semi")
+    repeated = seen.read_near(rows).select(key).join(rows.select(key).distinct(), key, "left_semi")
     return rows.dropDuplicates([key]).join(repeated, key, "left_anti")

@@ -7,8 +7,9 @@ from pyspark import TaskContext
 
 from batchload import INTEGER, TIME, Partitioning, Schema, Table, TableSink
 from batchload.errors import ConcurrentLoadError, SchemaError
+from batchload.operators.merge import MergeRule, matched
 from batchload.sinks.parquet_table import Increment
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, physical_plan
 
 SCHEMA = Schema({"day": TIME, "id": INTEGER, "version": INTEGER}, key="id")
 DAYS = [datetime(2024, 3, day) for day in (1, 2, 3)]
@@ -145,3 +146,27 @@ def test_versioned_upserts_agree_in_any_order(spark, tmp_path_factory, changes,
         load(table, "upsert", arrival, order_by="version", keep_newer=True)
     newest = {row[1]: row for row in sorted(rows, key=lambda row: row[2])}
     assert_rows(table.read(), newest.values())
+
+
+def test_a_filter_on_the_partition_prunes_folders(spark, tmp_path):
+    table = filled_table(spark, tmp_path)
+    load(table, "insert_append", [(DAYS[1], 7, 0), (None, 8, 0)])
+    rows = table.read_partitioned("on").where("`on` = '2024-03-02'").select("id")
+    assert_rows(rows, [(1,), (7,)])
+    assert "= 2024-03-02" in physical_plan(rows).partition("PartitionFilters")[2]
+    assert table.read_partitioned().count() == 5
+
+
+def test_the_search_for_stored_keys_pushes_their_range_into_the_scan(spark, tmp_path):
+    incoming = frame(spark, "id bigint", (1,), (5,), (None,))
+    found = matched(filled_table(spark, tmp_path).read(), incoming, MergeRule("id"))
+    assert "GreaterThanOrEqual(id,1), LessThanOrEqual(id,5)" in physical_plan(found)
+    assert_rows(found, [(DAYS[1], 1, 0)])
+
+
+def test_declared_columns_can_be_laid_over_the_stored_ones(spark, tmp_path):
+    rows = frame(spark, "id bigint, amount double", (1, 2.5))
+    table = Table.ensure(spark, str(tmp_path), rows.schema)
+    whole = Schema({"amount": INTEGER})
+    TableSink(table, strategy="insert_append", schema=whole, reflect=True).write(rows)
+    assert_rows(table.read(), [(1, 3.0)])
