@@ -32,6 +32,7 @@ from batchload.functions.periods import (
     moment,
     period_length,
 )
+from batchload.operators.joins import lookup_table
 from batchload.schema import column_types
 from batchload.sources.rows import one_row
 
@@ -114,6 +115,22 @@ def outside_batch(
     return _join_batches(rows, wanted, "left_anti")
 
 
+def with_batch_value(
+    rows: DataFrame, batches: DataFrame, partition_columns: PartitionColumns, **values: Column
+) -> DataFrame:
+    """The rows that belong to any of distinct ``batches``, with ``values`` of their batch's keys."""
+    names = batch_columns(batches, rows.schema, partition_columns)
+    wanted = batches.select(
+        F.struct(*map(column, names)).alias("_batch"),
+        *(value.alias(name) for name, value in values.items()),
+    )
+    same_batch = [
+        _compared(name) == F.col("_batch")[key].cast(_compared_type(name, rows.schema))
+        for key, name in names.items()
+    ]
+    return rows.join(lookup_table(wanted), same_batch).drop("_batch")
+
+
 def rows_per_batch(
     rows: DataFrame, batches: DataFrame, partition_columns: PartitionColumns = None
 ) -> DataFrame:
@@ -130,11 +147,10 @@ def rows_per_batch(
         .toDF(*groups, "_batch")
         .groupBy(*map(column, groups))
         .agg(
-            F.any_value("_batch", True).alias("_batch"),
+            F.collect_list("_batch").alias("_spellings"),
             F.count_if(F.isnull("_batch")).alias("rows_processed"),
         )
-        .where("_batch IS NOT NULL")
-        .select("_batch.*", "rows_processed")
+        .select(F.inline("_spellings"), "rows_processed")
     )
 
 

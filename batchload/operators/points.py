@@ -198,7 +198,7 @@ def nanoseconds(time: Column) -> Column:
     return F.when(fits_nanoseconds(time), micros * 1000)
 
 
-def line_protocol(points: DataFrame) -> DataFrame:
+def line_protocol(points: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Each point as ``series,tag=text value=number nanoseconds`` in the column ``point_line``.
 
     Empty tags are omitted. The line is null for a time that nanoseconds cannot express.
@@ -222,7 +222,7 @@ def line_protocol(points: DataFrame) -> DataFrame:
         F.lit(" "),
         nanoseconds(F.col("point_time")).cast("string"),
     )
-    return points.select(line.alias("point_line"))
+    return points.select(line.alias("point_line"), *carry)
 
 
 def _cast_in_utc(rows: DataFrame, schema: Schema) -> DataFrame:

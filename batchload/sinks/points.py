@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType
+from pyspark.sql.types import ArrayType, MapType
 
-from batchload.batch import NO_BATCH, Batch
+from batchload.batch import NO_BATCH, Batch, Batches
 from batchload.functions.columns import column
 from batchload.operators.conform import conform
 from batchload.operators.points import (
@@ -19,9 +20,9 @@ from batchload.operators.points import (
     tags_of,
     to_points,
 )
-from batchload.schema import FLOAT, INTEGER, TEXT, TIME, Schema
+from batchload.schema import FLOAT, INTEGER, TEXT, TIME, Schema, as_names
 from batchload.sinks.base import LoadResult, Strategy
-from batchload.sinks.folders import Publisher, folder_name_of, write_text
+from batchload.sinks.folders import FOLDER, Publisher, folder_name_of, with_folders, write_text
 from batchload.sinks.parquet_table import Increment, Partitioning, Table
 from batchload.sinks.table import TableSink
 from batchload.storage import observed
@@ -32,7 +33,7 @@ STORED_POINTS = Schema(
         "point_time": TIME,
         "tag_set": TEXT,
         "values": MapType(TEXT, FLOAT),
-        "sequence": INTEGER,
+        "sequence": ArrayType(INTEGER),
     },
     key=("point_time", "series", "tag_set"),
 )
@@ -43,8 +44,20 @@ def series_table(spark: SparkSession, path: str, grain: str = "day") -> Table:
     return Table.ensure(spark, path, STORED_POINTS.struct, Partitioning("point_time", grain))
 
 
+class _PointSink:
+    shape: PointShape
+
+    @property
+    def schema(self) -> Schema:
+        return self.shape.schema
+
+    def conform(self, rows: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+        """Add the declared columns that are absent. Others stay, to be decided per cell."""
+        return conform(rows, self.schema.laid_over(rows.schema), carry)
+
+
 @dataclass(frozen=True)
-class SeriesSink:
+class SeriesSink(_PointSink):
     """Writes rows as points. A point replaces, whole, the one with its series, tags and time.
 
     The time is part of a point's identity, so a write reads only the periods it has points for.
@@ -52,28 +65,29 @@ class SeriesSink:
     Attributes:
         table: A ``series_table``.
         shape: How rows become points.
-        sequence: An integer input column; of two points in one place the higher wins, whichever
+        sequence: Integer input columns; of two points in one place the higher wins, whichever
             arrives first. Without it the later load wins, and a load must not repeat a point.
     """
 
     table: Table
     shape: PointShape
-    sequence: str | None = None
+    sequence: str | Sequence[str] = ()
 
-    def conform(self, rows: DataFrame) -> DataFrame:
-        return _with_declared_columns(rows, self.shape)
+    @property
+    def name(self) -> str:
+        return self.table.name
 
     def write(
         self,
         rows: DataFrame,
-        batch: Batch = NO_BATCH,
+        batch: Batches = NO_BATCH,
         load_time: datetime | None = None,
         increment: Increment | None = None,
     ) -> LoadResult:
-        ordered = self.sequence is not None
-        carry = [self.sequence] if ordered else []
+        carry = as_names(self.sequence)
         points = to_points(self.conform(rows), self.shape, load_time, carry=carry)
-        points = points.withColumnsRenamed(dict.fromkeys(carry, "sequence"))
+        if ordered := bool(carry):
+            points = points.withColumn("sequence", F.array(*map(column, carry)))
         upsert = TableSink(
             self.table,
             strategy=Strategy.UPSERT,
@@ -91,7 +105,7 @@ class SeriesSink:
 
 
 @dataclass(frozen=True)
-class LineProtocolSink:
+class LineProtocolSink(_PointSink):
     """Writes rows as line-protocol files at ``root/batch_id``, replacing the batch's output.
 
     Rows without a time, or with one that the protocol cannot express, are skipped and counted.
@@ -100,19 +114,27 @@ class LineProtocolSink:
     root: str
     shape: PointShape
 
-    def conform(self, rows: DataFrame) -> DataFrame:
-        return _with_declared_columns(rows, self.shape)
+    @property
+    def name(self) -> str:
+        return self.root.rstrip("/").rpartition("/")[2]
 
     def write(
-        self, rows: DataFrame, batch: Batch = NO_BATCH, load_time: datetime | None = None
+        self, rows: DataFrame, batch: Batches = NO_BATCH, load_time: datetime | None = None
     ) -> LoadResult:
-        watched, observation = observed(self.conform(rows))
+        rows, by = self.conform(rows), [FOLDER] if isinstance(batch, DataFrame) else []
+        if by:
+            rows, expected = with_folders(rows, batch, self.schema.partition_columns)
+            rows = rows.hint("rebalance", FOLDER)
+        watched, observation = observed(rows)
         timed = watched.where(fits_nanoseconds(column(self.shape.time_column).try_cast(TIME)))
-        lines = line_protocol(to_points(timed, self.shape, values_as_text=True))
+        lines = line_protocol(to_points(timed, self.shape, carry=by, values_as_text=True), by)
         publisher = Publisher(rows.sparkSession, self.root)
         with publisher.staging() as staging:
-            written = write_text(lines, staging)
-            publisher.replace({folder_name_of(batch): staging})
+            written = write_text(lines, staging, *by)
+            if by:
+                publisher.replace(publisher.staged_batches(staging, expected, "part-0.txt"))
+            else:
+                publisher.replace({folder_name_of(batch): staging})
         input_rows = observation.get["rows"]
         message = f"Wrote {written} lines to {self.root} and skipped {input_rows - written} rows"
         return LoadResult.logged(input_rows, message)
@@ -121,8 +143,3 @@ class LineProtocolSink:
         """The lines of ``batch``, in the column ``point_line``."""
         folder = f"{self.root}/{folder_name_of(batch)}"
         return spark.read.text(folder, lineSep="\n").toDF("point_line")
-
-
-def _with_declared_columns(rows: DataFrame, shape: PointShape) -> DataFrame:
-    """Add the declared columns that are absent. Undeclared ones stay, to be decided per cell."""
-    return conform(rows, shape.schema.laid_over(rows.schema))
