@@ -6,6 +6,7 @@ The loads take ``records`` from ``read_inbox`` or from the landing tables ``csv_
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,9 +14,10 @@ from pyspark.sql import functions as F
 
 from batchload.batch import NO_BATCH, Batch
 from batchload.functions.periods import floor_time
-from batchload.jobs.output import LOAD_TIME, Output
+from batchload.jobs.output import LOAD_TIME, Output, stored_figures
 from batchload.jobs.tables import read_table
 from batchload.jobs.warehouse import DAY_BATCH, WAREHOUSE, warehouse_table
+from batchload.operators.batching import in_batch
 from batchload.operators.deliveries import (
     Layout,
     accept_files,
@@ -23,13 +25,16 @@ from batchload.operators.deliveries import (
     header_drift,
     positional_fields,
 )
+from batchload.operators.joins import lookup_table
 from batchload.operators.points import PointShape
+from batchload.plans.job import Extract, Job
 from batchload.plans.load import Load, Transforms
 from batchload.schema import FLOAT, INTEGER, TEXT, TIME, Schema, numeric
 from batchload.sinks.base import Strategy
 from batchload.sinks.feed import FeedSink, FileMode
 from batchload.sinks.parquet_table import Increment
 from batchload.sinks.points import SeriesSink, series_table
+from batchload.sinks.run_log import RunLog
 from batchload.sinks.table import TableSink
 from batchload.sources.delimited import PIPES, Dialect, assemble_records, read_lines, read_records
 from batchload.storage import scratch_folder
@@ -54,6 +59,9 @@ PSV_FIELDS = ("id", "day", "condition", "value_int", "value_num", "value_float")
 WEATHER_FEED = Schema.of_text(*PSV_FIELDS[1:])
 AT_SEPARATED = Dialect(separator="@")
 
+_DELIVERY_ORDER = ("file_id", "line_id")
+_LOWEST_NUMBER = -(2**62)
+
 
 def read_inbox(spark: SparkSession, inbox: str, dialect: Dialect) -> DataFrame:
     """The records of the deliveries in a folder, each under its ``delivery_number``."""
@@ -63,10 +71,11 @@ def read_inbox(spark: SparkSession, inbox: str, dialect: Dialect) -> DataFrame:
 def delivery_number(path: Column) -> Column:
     """17 for a file named like ``17.csv``, or for any part in a folder named ``delivery=17``.
 
-    Any other file is a delivery of its own, numbered by the ``xxhash64`` of its path.
+    Any other file is a delivery of its own, with a hash of its path below ``_LOWEST_NUMBER`` as id.
     """
     number = F.regexp_substr(path, F.lit(r"(?<=/delivery=)-?\d+(?=/)|(?<=/)\d+(?=\.[^/]*\z)"))
-    return F.coalesce(number.try_cast("bigint"), F.xxhash64(path))
+    unnumbered = _LOWEST_NUMBER - 1 - F.shiftrightunsigned(F.xxhash64(path), 2)
+    return F.coalesce(number.try_cast("bigint"), unnumbered)
 
 
 def csv_to_table_append(
@@ -138,7 +147,7 @@ def psv_to_table_upsert(
 ) -> DataFrame:
     """Upsert pipe-separated files into the warehouse, touching only the columns they carry.
 
-    Of several records for one reading, the one with the highest ``line_id`` wins.
+    Of several records for one reading, the last one of the highest-numbered delivery wins.
     """
     output = Output(records.sparkSession, out_dir)
     carried = ("reading_id", "obs_day", "weather", "value_int", "value_num")
@@ -147,18 +156,19 @@ def psv_to_table_upsert(
         warehouse_table(output, data_dir),
         strategy=Strategy.UPSERT,
         schema=WAREHOUSE.select(*carried, *WAREHOUSE.stamps),
-        order_by=("line_id", "file_id"),
+        order_by=_DELIVERY_ORDER,
     )
     to_midnight = Transforms(column_hooks={"obs_day": lambda day: floor_time(day, "day")})
-    Load(sink, to_midnight).run(_accept_files(records, layout, output), load_time=load_time)
+    rows = _numbered(_accept_files(records, layout, output))
+    Load(sink, to_midnight).run(rows, load_time=load_time)
     return sink.table.read()
 
 
 def psv_to_points(records: DataFrame, out_dir: str | None = None) -> DataFrame:
     """Send pipe-separated records to the series ``feed``, each cell a value if numeric, else a tag.
 
-    Of several records for one point, the one with the highest ``line_id`` wins. Returns a row for
-    each stored point and value.
+    Of several records for one point, the last one of the highest-numbered delivery wins. Returns a
+    row for each stored point and value.
     """
     output = Output(records.sparkSession, out_dir)
     cells = ("attribute", "value_int", "value_numeric", "value_float")
@@ -168,8 +178,8 @@ def psv_to_points(records: DataFrame, out_dir: str | None = None) -> DataFrame:
     output.report("refused_records", refused)
 
     table = series_table(output.spark, output.table_path("feed_points"))
-    sink = SeriesSink(table, PointShape("feed", time_column="day"), sequence="line_id")
-    sink.write(rows.drop("file_id"))
+    sink = SeriesSink(table, PointShape("feed", time_column="day"), sequence=_DELIVERY_ORDER)
+    sink.write(_numbered(rows))
     tags = "array_join(transform(map_entries(tags), tag -> concat(tag.key, '=', tag.value)), ',')"
     return sink.read().selectExpr(
         "point_time", f"{tags} AS tags", "explode(values) AS (field, number)"
@@ -220,6 +230,47 @@ def stream_feed_files(spark: SparkSession, inbox: str, out_dir: str | None = Non
     return sink.table.read()
 
 
+def job_rerun_failed(
+    records: DataFrame, out_dir: str | None = None, load_time: datetime = LOAD_TIME
+) -> DataFrame:
+    """Run a batch per pipe-separated file; then also accept ``[NULL]`` and rerun the failed ones.
+
+    The history decides what runs. Returns each run with its ``attempt``, the ``statuses`` that it
+    went through, and the rows of its file in ``file_readings`` after that attempt.
+    """
+    output = Output(records.sparkSession, out_dir)
+    fields = DELIVERED.select(*PSV_FIELDS)
+    table = output.table("file_readings", fields.with_columns(file_id=INTEGER).struct)
+    history = RunLog.ensure(output.spark, output.table_path("file_runs"))
+    load = Load(TableSink(table, strategy=Strategy.APPEND))
+    files = lookup_table(records.select("file_id").distinct())
+
+    def attempt(number: int, null_texts: Sequence[str]) -> DataFrame:
+        def source(batches: DataFrame) -> Extract:
+            layout = Layout(fields, PIPES, PSV_FIELDS, null_texts=null_texts)
+            rows, refused = accept_files(in_batch(records, batches), layout)
+            message = "concat_ws(' ', reason, bad_column, 'on line', line_id) AS message"
+            return Extract(rows, refused.selectExpr("file_id", message))
+
+        job = Job("file_readings", source, load, history)
+        runs = job.run_queued(job.queue(job.owed(files, "once"), load_time), load_time)
+        stored = table.read().groupBy("file_id").agg(*stored_figures(F.col("value_num")))
+        runs = runs.select("keys.file_id", "run_id", "rows_processed")
+        return runs.join(stored, "file_id", "left").withColumn("attempt", F.lit(number))
+
+    runs = attempt(1, [""]).union(attempt(2, NULL_TEXTS)).fillna(0, ["stored_rows"])
+    return runs.join(history.statuses(), "run_id").select(
+        "file_id", "attempt", "statuses", "rows_processed", "stored_rows", "total"
+    )
+
+
+def _numbered(rows: DataFrame) -> DataFrame:
+    """``rows``, failing the load if a file has no number that tells which delivery is the later."""
+    refusal = F.raise_error("name deliveries that correct each other by number, such as 17.psv")
+    number = F.when(F.col("file_id") >= _LOWEST_NUMBER, F.col("file_id")).otherwise(refusal)
+    return rows.withColumn("file_id", number) if ("file_id", "bigint") in rows.dtypes else rows
+
+
 def _accept_files(
     records: DataFrame, layout: Layout, output: Output, increment: Increment | None = None
 ) -> DataFrame:

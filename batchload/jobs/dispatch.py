@@ -13,12 +13,13 @@ from batchload.jobs.batches import distinct_requests
 from batchload.jobs.history import SCHEDULE_TIME
 from batchload.jobs.output import LOAD_TIME, Output
 from batchload.jobs.period_runs import PeriodRuns
-from batchload.jobs.tables import SOURCE_TABLES, read_table, stream_table, table_path
+from batchload.jobs.tables import SOURCE_TABLES, read_table, stream_table
+from batchload.operators.history import ENDED, has_status
 from batchload.operators.readiness import batches_so_far, current_batches, faulty_jobs, ready
 from batchload.operators.requests import require_valid, validate_requests
 from batchload.sinks.parquet_table import Increment
 from batchload.storage import checkpoint
-from batchload.streaming.increments import catch_up, first_deliveries
+from batchload.streaming.increments import catch_up
 from batchload.streaming.queue import enqueue, payload, queued_requests
 
 
@@ -45,10 +46,9 @@ def run_job(
     checked = require_valid(spark.createDataFrame([request], SOURCE_TABLES["load_requests"]), jobs)
     if queue:
         batch = checked.select("job_id", time_batch_json("batch_time").alias("batch"))
-        enqueue(batch, Output(spark, out_dir).queue)
-        return batch
-    runs = _period_runs(spark, data_dir, out_dir, load_time, continue_history=True)
-    return _run_requests(checked, runs)
+        output = Output(spark, out_dir)
+        return enqueue(batch, output.queue, output.history(data_dir), load_time)
+    return _run_requests(checked, _period_runs(spark, data_dir, out_dir, load_time))
 
 
 def job_run_requests(
@@ -63,14 +63,16 @@ def job_run_requests(
 def schedule_enqueue_ready(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, now: datetime = SCHEDULE_TIME
 ) -> DataFrame:
-    """One scheduling pass: enqueue the current batch of every job that is ready for it."""
+    """One scheduling pass: enqueue the current batch of every job that is ready for it.
+
+    The runs are recorded as queued, so another pass enqueues only the jobs that run ``always``.
+    """
     output = Output(spark, out_dir)
     jobs = read_table(spark, data_dir, "job_defs")
-    history = output.history(start_from=table_path(data_dir, "job_runs"))
+    history = output.history(data_dir)
     output.report("faulty_jobs", faulty_jobs(jobs))
     due = ready(current_batches(jobs, now), history.read())
-    batches = checkpoint(due.select("job_id", "batch"))
-    enqueue(batches, output.queue)
+    batches = enqueue(due.select("job_id", "batch"), output.queue, history, now)
     return batches.withColumn("payload", payload())
 
 
@@ -79,12 +81,12 @@ def scheduled_catch_up(
 ) -> DataFrame:
     """After downtime, load every batch that run-once jobs still owe; returns what was loaded.
 
-    A stop between storing the data and recording the runs only repeats the same upsert.
+    A killed process leaves its runs pending. After ``RunLog.abandon`` the same upsert is repeated.
     """
-    runs = _period_runs(spark, data_dir, out_dir, now, continue_history=True)
+    runs = _period_runs(spark, data_dir, out_dir, now)
     jobs = read_table(spark, data_dir, "job_defs").where("schedule = 'once'")
     owed = ready(batches_so_far(jobs, now), runs.history.read())
-    return runs.summarise(checkpoint(owed.select("job_id", "grain", "batch_time")))
+    return runs.summarise(owed.select("job_id", "grain", "batch_time"))
 
 
 def worker_queue_stream(
@@ -100,7 +102,7 @@ def work_off_queue(
     spark: SparkSession, data_dir: str, out_dir: str, load_time: datetime = LOAD_TIME
 ) -> DataFrame:
     """Run what ``run_job`` and ``schedule_enqueue_ready`` have put in the queue of ``out_dir``."""
-    runs = _period_runs(spark, data_dir, out_dir, load_time, continue_history=True)
+    runs = _period_runs(spark, data_dir, out_dir, load_time)
     requests = queued_requests(spark, runs.output.queue)
     return _work_off(requests, "queue", read_table(spark, data_dir, "job_defs"), runs)
 
@@ -115,15 +117,10 @@ def schedule_and_work(
 
 
 def _period_runs(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None,
-    load_time: datetime,
-    continue_history: bool = False,
+    spark: SparkSession, data_dir: str, out_dir: str | None, load_time: datetime
 ) -> PeriodRuns:
-    """With ``continue_history``, a new history starts from the runs in the source tables."""
     output = Output(spark, out_dir)
-    history = output.history(table_path(data_dir, "job_runs") if continue_history else None)
+    history = output.history(data_dir)
     return PeriodRuns(read_table(spark, data_dir, "readings"), output, history, load_time)
 
 
@@ -141,9 +138,17 @@ def _work_off(requests: DataFrame, stream: str, jobs: DataFrame, runs: PeriodRun
     """Run a stream of requests. The history tells which of them have run before."""
 
     def run(arrived: DataFrame, increment: Increment) -> None:
-        as_recorded = arrived.withColumn("created_at", F.col("requested_at"))
-        fresh = first_deliveries(as_recorded, "request_id", runs.history.table)
-        checked = checkpoint(validate_requests(fresh, jobs))
+        earlier = runs.history.of_requests(arrived.withColumnRenamed("requested_at", "queued_at"))
+        earlier = earlier.select(
+            "request_id", "run_id", "batch", has_status(*ENDED).alias("has_ended")
+        )
+        fresh = arrived.dropDuplicates(["request_id"]).join(earlier, "request_id", "left")
+        checked = checkpoint(validate_requests(fresh.where("has_ended IS NOT TRUE"), jobs))
+        # A job can be changed or removed while its run waits in the queue.
+        stranded = checked.where("reason IS NOT NULL AND run_id IS NOT NULL")
+        if not stranded.isEmpty():
+            times = dict.fromkeys(("created_at", "queued_at"), F.col("requested_at"))
+            runs.history.fail(stranded.withColumns(times), "no longer valid", runs.load_time)
         verdicts = checked.select("request_id", "job_id", "batch_text", "reason")
         runs.output.report("skipped_requests", verdicts.where("reason IS NOT NULL"), increment)
         runs.summarise_and_count(checked.where("reason IS NULL"), increment)

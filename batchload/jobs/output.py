@@ -5,16 +5,18 @@ from __future__ import annotations
 import logging
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from batchload.functions.periods import moment
+from batchload.jobs.tables import table_path
 from batchload.session import configure
 from batchload.sinks.base import Strategy
 from batchload.sinks.parquet_table import Increment, Partitioning, Table
 from batchload.sinks.run_log import RunLog
 from batchload.sinks.table import TableSink
-from batchload.storage import new_folder
+from batchload.storage import FileSystem, new_folder
 
 log = logging.getLogger(__name__)
 
@@ -22,6 +24,12 @@ log = logging.getLogger(__name__)
 LOAD_TIME = datetime(2024, 3, 16)
 
 
+def stored_figures(value: Column) -> list[Column]:
+    """The control totals of what a job has stored: ``stored_rows`` and the ``total`` of a value."""
+    total = F.sum(value.cast("decimal(10, 1)")).alias("total")
+    return [F.count("*").alias("stored_rows"), total]
+
+
 class Output:
     """A job's tables, feeds, reports and stream progress.
 
@@ -51,8 +59,10 @@ class Output:
         """The named table, created on first use."""
         return Table.ensure(self.spark, self.table_path(name), columns, partitioning, start_from)
 
-    def history(self, start_from: str | None = None) -> RunLog:
-        """The run history, created on first use."""
+    def history(self, data_dir: str) -> RunLog:
+        """The one run history of all jobs. It continues the source table ``job_runs``, if any."""
+        earlier = table_path(data_dir, "job_runs")
+        start_from = earlier if FileSystem(self.spark, earlier).exists(earlier) else None
         return RunLog.ensure(self.spark, self.table_path("job_runs"), start_from)
 
     def replace(

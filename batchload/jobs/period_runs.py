@@ -1,11 +1,15 @@
 """What a run of a registered job does: it rolls up the readings of its batch's period.
 
 Instead of a Spark job per run, the readings are aggregated once, and all runs look up their periods
-in that aggregate. Runs are recorded in the history only after their data is stored.
+in that aggregate. The history has each run as running before its load, and as successful only after
+its data is stored. Runs that are loaded together fail together.
 """
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -25,6 +29,8 @@ from batchload.sinks.parquet_table import Increment, Partitioning, Table
 from batchload.sinks.run_log import RunLog
 from batchload.sinks.table import TableSink
 
+log = logging.getLogger(__name__)
+
 _BATCH = {"job_id": TEXT, "batch": TEXT, "batch_time": TIME}
 _FIGURES = {"readings": INTEGER, "total": numeric(20, 1)}
 WEATHER_ROLLUPS = Schema({**_BATCH, "weather": TEXT, **_FIGURES})
@@ -46,41 +52,54 @@ class PeriodRuns:
 
     def roll_up_by_weather(self, runs: DataFrame) -> DataFrame:
         """Replace each batch's rows in ``weather_rollups``; returns the runs with their results."""
-        clock, runs = RunClock(self.load_time), _with_keys(runs)
-        totals = self._totals(runs, "weather")
-        batches = runs.select(*_BATCH, "period").distinct()
-        table = self._table("weather_rollups", WEATHER_ROLLUPS)
-        sink = TableSink(table, strategy=Strategy.REPLACE_PARTITION)
-        sink.write(batches.join(totals, "period"), batches.select("job_id", "batch"))
+        clock, table = RunClock(self.load_time), self._table("weather_rollups", WEATHER_ROLLUPS)
+        with self._running(runs, clock) as runs:
+            totals = self._totals(runs, "weather")
+            batches = runs.select(*_BATCH, "period").distinct()
+            sink = TableSink(table, strategy=Strategy.REPLACE_PARTITION)
+            rows = batches.join(totals, "period")
+            sink.write(rows, batches.select("job_id", "batch"), within=runs)
 
         sizes = totals.groupBy("period").agg(
             F.count("*").alias("rows_processed"), F.sum("readings").alias("readings")
         )
-        sized = runs.join(lookup_table(sizes), "period", "left")
-        return self._record(sized.fillna(0, ["rows_processed", "readings"]), table, clock)
+        sized = runs.drop("rows_processed").join(lookup_table(sizes), "period", "left")
+        return self._succeed(sized.fillna(0, ["rows_processed", "readings"]), table, clock)
 
     def summarise(self, runs: DataFrame) -> DataFrame:
         """Upsert one row per run into ``batch_summaries``, and return those rows."""
-        clock, runs = RunClock(self.load_time), _with_keys(runs)
-        summaries = self._with_totals(runs)
-        table = self._table("batch_summaries", SUMMARIES)
-        TableSink(table, strategy=Strategy.UPSERT, schema=SUMMARIES).write(summaries)
-        self._record(runs.withColumn("rows_processed", F.lit(1)), table, clock)
+        clock, table = RunClock(self.load_time), self._table("batch_summaries", SUMMARIES)
+        with self._running(runs, clock) as runs:
+            summaries = self._with_totals(runs)
+            TableSink(table, strategy=Strategy.UPSERT, schema=SUMMARIES).write(summaries)
+        self._succeed(runs.withColumn("rows_processed", F.lit(1)), table, clock)
         return summaries.select("job_id", "batch_time", *_FIGURES)
 
     def summarise_and_count(self, runs: DataFrame, increment: Increment) -> None:
-        """Upsert one row per batch into ``worker_summaries``, adding to its number of runs."""
-        clock, runs = RunClock(self.load_time), _with_keys(runs)
+        """Upsert one row per batch into ``worker_summaries``, adding to its number of runs.
+
+        A failed load is recorded but not raised, so that the stream goes on with later requests.
+        """
+        clock, table = RunClock(self.load_time), self.worker_summaries()
         sink = TableSink(
-            self.worker_summaries(),
+            table,
             strategy=Strategy.UPSERT,
             schema=COUNTED_SUMMARIES,
             null_keys_match=True,
             accumulate={"runs": "sum"},
         )
+        runs = self.history.start(_with_keys(runs), clock.start)
         batches = runs.groupBy(*_BATCH, "grain", "period").agg(F.count("*").alias("runs"))
-        sink.write(self._with_totals(batches), increment=increment)
-        self._record(runs.withColumn("rows_processed", F.lit(1)), sink.table, clock, increment)
+        try:
+            sink.write(self._with_totals(batches), increment=increment)
+        except Exception as failure:
+            # With their rows stored these runs have not failed; a restart ends them.
+            if table.version.has_taken(increment):
+                raise
+            self.history.fail(runs, failure, clock.now())
+            log.error("the runs of increment %d failed: %s", increment.number, failure)
+        else:
+            self._succeed(runs.withColumn("rows_processed", F.lit(1)), table, clock)
 
     def worker_summaries(self) -> Table:
         return self._table("worker_summaries", COUNTED_SUMMARIES)
@@ -105,19 +124,25 @@ class PeriodRuns:
     def _with_totals(self, runs: DataFrame) -> DataFrame:
         return runs.join(self._totals(runs), "period", "left").fillna(0, ["readings"])
 
-    def _record(
-        self, runs: DataFrame, table: Table, clock: RunClock, increment: Increment | None = None
-    ) -> DataFrame:
+    @contextmanager
+    def _running(self, runs: DataFrame, clock: RunClock) -> Iterator[DataFrame]:
+        """``runs``, stored as running; if the ``with`` block raises, they are stored as failed."""
+        runs = self.history.start(_with_keys(runs), clock.start)
+        try:
+            yield runs
+        except BaseException as failure:
+            self.history.fail(runs, failure, clock.now())
+            raise
+
+    def _succeed(self, runs: DataFrame, table: Table, clock: RunClock) -> DataFrame:
         message = F.format_string(INPUT_MESSAGE, "rows_processed", F.lit(table.name))
         outcomes = runs.withColumns({"status": F.lit(SUCCESS), "message": message})
-        queued = outcomes.withColumnRenamed("requested_at", "queued_at")
-        self.history.record(queued, clock.start, clock.now(), increment)
-        return outcomes
+        return self.history.end(outcomes, clock.now())
 
 
 def _with_keys(runs: DataFrame) -> DataFrame:
     keys = {"batch": time_batch_json("batch_time"), "period": _period("batch_time")}
-    return runs.withColumns(keys)
+    return runs.withColumns(keys).withColumnRenamed("requested_at", "queued_at")
 
 
 def _period(start: str) -> Column:

@@ -27,11 +27,13 @@ DAY_RELOADED = _reloaded("SELECT TIMESTAMP '2024-03-10' AS day")
 
 RANGE_RELOADED = _reloaded(f"SELECT {_days('2024-02-20', '2024-03-12')}")
 
-UNFINISHED_DAYS_RELOADED = _reloaded(f"""
+UNFINISHED_DAYS = f"""
     SELECT day FROM (SELECT {_days("2023-10-01", "2024-03-15")})
     WHERE {time_batch("day")} NOT IN (
         SELECT batch FROM job_runs
-        WHERE job_id = 'daily_rollup' AND status IN ('success', 'queued', 'running'))""")
+        WHERE job_id = 'daily_rollup' AND status IN ('success', 'queued', 'running'))"""
+
+UNFINISHED_DAYS_RELOADED = _reloaded(UNFINISHED_DAYS)
 
 MANIFEST_RELOADED = _reloaded(
     f"""

@@ -1,19 +1,21 @@
-"""The run history: an append-only table with one row per run."""
+"""The run history: an append-only table with a row for every state that a run has been in."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchload.functions.periods import moment
 from batchload.operators.conform import conform
+from batchload.operators.history import ENDED, ERROR, PENDING, QUEUED, RUNNING, has_status
 from batchload.schema import INTEGER, TEXT, TIME, Schema
-from batchload.sinks.base import LoadResult, Strategy
-from batchload.sinks.parquet_table import Increment, Partitioning, Table
+from batchload.sinks.base import Strategy
+from batchload.sinks.parquet_table import Partitioning, Table
 from batchload.sinks.table import TableSink
+from batchload.storage import checkpoint
 
 RUNS = Schema(
     {
@@ -38,41 +40,75 @@ _IDS_PER_TASK = 2**33
 
 @dataclass(frozen=True)
 class RunLog:
-    """A history table. ``batchload.operators.history`` has the questions to ask of it."""
+    """A history table. ``batchload.operators.history`` has the questions to ask of it.
+
+    Runs are rows with ``job_id`` and ``batch``; one from a request also has ``request_id`` and
+    ``queued_at``. Each step stores their new state and returns them, other columns included.
+    """
 
     table: Table
 
     @classmethod
     def ensure(cls, spark: SparkSession, path: str, start_from: str | None = None) -> RunLog:
-        """Open the history at ``path``, or create it: empty, or with the runs at ``start_from``."""
+        """Open the history at ``path``, or create it: empty, or with the runs at ``start_from``.
+
+        An existing history that did not start from those runs is an error: it would ignore them.
+        """
         by_month = Partitioning("created_at", "month")
-        return cls(Table.ensure(spark, path, RUNS.struct, by_month, start_from))
+        table = Table.ensure(spark, path, RUNS.struct, by_month, start_from)
+        if start_from and not table.started_from(start_from):
+            raise ValueError(f"the history at {path} did not start from {start_from}")
+        return cls(table)
 
     def read(self) -> DataFrame:
-        return self.table.read()
-
-    def record(
-        self,
-        outcomes: DataFrame,
-        started_at: datetime,
-        ended_at: datetime,
-        increment: Increment | None = None,
-    ) -> LoadResult:
-        """Add an ended run for each ``(job_id, batch, status, rows_processed, message)``.
-
-        A run that came from a request also has ``request_id`` and ``queued_at``.
-        """
-        started, ended = moment(started_at), moment(ended_at)
-        runs = conform(outcomes, RUNS).withColumns(
-            {
-                "created_at": F.coalesce("queued_at", started),
-                "updated_at": ended,
-                "started_at": started,
-                "ended_at": ended,
-            }
-        )
-        sink = TableSink(self.table, strategy=Strategy.APPEND)
-        return sink.write(self._with_new_ids(runs), increment=increment)
+        """One row per run, in its latest state."""
+        return _latest_states(self.table.read())
+
+    def of_requests(self, requests: DataFrame) -> DataFrame:
+        """The runs of these ``request_id``, read from only the months of their ``queued_at``."""
+        near = self.table.read_near(requests.select(F.col("queued_at").alias("created_at")))
+        wanted = requests.select("request_id").distinct()
+        return _latest_states(near.join(wanted, "request_id", "left_semi"))
+
+    def statuses(self) -> DataFrame:
+        """Per ``run_id``, its stored ``statuses`` in order, such as ``queued,running,error``."""
+        in_order = F.sort_array(F.collect_list(F.struct(_phase(), "status")))["status"]
+        listed = F.array_join(in_order, ",").alias("statuses")
+        return self.table.read().groupBy("run_id").agg(listed)
+
+    def queue(self, runs: DataFrame, now: datetime) -> DataFrame:
+        """Store new runs as waiting, so that no schedule asks for their batches again."""
+        return self._open(runs, QUEUED, "queued_at", now)
+
+    def start(self, runs: DataFrame, now: datetime) -> DataFrame:
+        """Store new or queued runs as running. Do so before their load begins."""
+        return self._open(runs, RUNNING, "started_at", now)
+
+    def end(self, outcomes: DataFrame, now: datetime) -> DataFrame:
+        """Store the ``status``, ``rows_processed`` and ``message`` of runs that are over."""
+        return self._append(outcomes.withColumn("ended_at", moment(now)), now)
+
+    def fail(self, runs: DataFrame, reason: object, now: datetime) -> DataFrame:
+        """End runs with an error."""
+        outcome = {"status": F.lit(ERROR), "message": F.lit(str(reason) or repr(reason))}
+        return self.end(runs.withColumns(outcome), now)
+
+    def abandon(self, pending_before: datetime, now: datetime) -> DataFrame:
+        """Fail the runs that a killed process left pending, so that their batches are due again."""
+        stale = has_status(*PENDING) & (F.col("updated_at") < moment(pending_before))
+        return self.fail(self.read().where(stale), "abandoned while pending", now)
+
+    def _open(self, runs: DataFrame, status: str, since: str, now: datetime) -> DataFrame:
+        known = "run_id" in runs.columns and runs.where("run_id IS NULL").isEmpty()
+        runs = conform(runs, RUNS, carry=runs.columns)
+        runs = runs.withColumns({"status": F.lit(status), since: moment(now)})
+        runs = runs.withColumn("created_at", F.coalesce("created_at", "queued_at", "started_at"))
+        return self._append(runs if known else checkpoint(self._with_new_ids(runs)), now)
+
+    def _append(self, runs: DataFrame, now: datetime) -> DataFrame:
+        runs = runs.withColumn("updated_at", moment(now))
+        TableSink(self.table, strategy=Strategy.APPEND).write(runs)
+        return runs
 
     def _with_new_ids(self, runs: DataFrame) -> DataFrame:
         """Number runs above all stored ids, each of n tasks taking every n-th number.
@@ -85,4 +121,16 @@ class RunLog:
         position = F.monotonically_increasing_id() % _IDS_PER_TASK
         run_id = (highest or 0) + 1 + position * tasks + F.spark_partition_id()
         ordered = runs.repartition(tasks, *identity).sortWithinPartitions(*identity)
-        return ordered.withColumn("run_id", run_id)
+        return ordered.withColumn("run_id", F.coalesce("run_id", run_id))
+
+
+def _phase() -> Column:
+    """States follow each other in this order, whatever the clocks of scheduler and worker say."""
+    return F.when(has_status(*ENDED), 2).when(has_status(RUNNING), 1).otherwise(0)
+
+
+def _latest_states(states: DataFrame) -> DataFrame:
+    """Grouping by job and batch as well lets a filter on either reach the scan."""
+    key, order = ("job_id", "batch", "run_id"), F.struct(_phase(), "updated_at")
+    latest = [F.max_by(name, order).alias(name) for name in RUNS.columns if name not in key]
+    return states.groupBy(*key).agg(*latest).select(*RUNS.columns)

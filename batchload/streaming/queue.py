@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from batchload.batch import zone_free
 from batchload.functions.columns import json_text
-from batchload.sinks.base import LoadResult
 from batchload.sinks.folders import Publisher, write_text
-from batchload.storage import FileSystem
+from batchload.sinks.run_log import RunLog
+from batchload.storage import FileSystem, unique_name
 from batchload.streaming.increments import arriving_files
 
 
@@ -17,21 +20,34 @@ def payload() -> Column:
     return F.format_string('{"batch":%s,"job_id":%s}', "batch", json_text("job_id"))
 
 
-def enqueue(batches: DataFrame, folder: str) -> LoadResult:
-    """Add a payload for each ``(job_id, batch)``. They become visible to a worker all at once."""
+def enqueue(batches: DataFrame, folder: str, history: RunLog, now: datetime) -> DataFrame:
+    """Record a queued run and add a payload for each ``(job_id, batch)``; returns those two.
+
+    The payloads become visible to a worker all at once, in a subfolder. Its name gives the worker
+    the time and the request ids by which it finds the queued runs again.
+    """
+    name = unique_name(f"queued-{zone_free(now):%Y%m%dT%H%M%S.%f}")
+    runs = history.queue(batches.withColumn("request_id", F.xxhash64(F.lit(name), payload())), now)
     publisher = Publisher(batches.sparkSession, folder)
-    with publisher.staging() as staging:
-        written = write_text(batches.select(payload()), staging)
-        publisher.add(staging, folder)
-    return LoadResult.logged(written, f"Enqueued {written} batches in {folder}")
+    try:
+        with publisher.staging() as staging:
+            write_text(runs.select(payload()), staging)
+            publisher.add(staging, folder, name)
+    except Exception as failure:
+        history.fail(runs, failure, now)
+        raise
+    return runs.select("job_id", "batch")
 
 
 def queued_requests(spark: SparkSession, folder: str) -> DataFrame:
     """A queue as a stream of requests. A malformed line has no job, and is refused as unknown."""
     FileSystem(spark, folder).make_folder(folder)
     lines = arriving_files(spark).text(folder, lineSep="\n", recursiveFileLookup=True)
-    return lines.selectExpr(
-        "xxhash64(_metadata.file_name, value) AS request_id",
-        "CAST(_metadata.file_modification_time AS timestamp_ntz) AS requested_at",
-        "json_tuple(value, 'job_id', 'batch') AS (job_id, batch_text)",
+    name = F.regexp_substr("_metadata.file_path", F.lit(r"queued-[\dT.]+_\w+(?=/[^/]*\z)"))
+    queued_at = F.to_timestamp_ntz(F.substring(name, 8, 22), F.lit("yyyyMMdd'T'HHmmss.SSSSSS"))
+    modified_at = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
+    return lines.select(
+        F.xxhash64(F.coalesce(name, "_metadata.file_name"), "value").alias("request_id"),
+        F.coalesce(queued_at, modified_at).alias("requested_at"),
+        F.json_tuple("value", "job_id", "batch").alias("job_id", "batch_text"),
     )

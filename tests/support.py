@@ -25,6 +25,8 @@ _DUCKDB_TYPES = {"varchar": "string", "timestamp": "timestamp_ntz", "integer": "
 
 def sample_data(scale: str) -> str:
     """The folder of the sample tables at one scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01")
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 

@@ -19,7 +19,8 @@ def sample():
 
 
 def stored(spark, out_dir, name):
-    return Table(spark, f"{out_dir}/tables/{name}").read()
+    table = Table(spark, f"{out_dir}/tables/{name}")
+    return (RunLog(table) if name == "job_runs" else table).read()
 
 
 def test_a_job_records_failures_and_successes(spark, tmp_path):

@@ -6,7 +6,7 @@ import time
 
 import pytest
 
-from batchload import Table, TableSink
+from batchload import RunLog, Table, TableSink
 from batchload.jobs import deliveries, dispatch, dispatch_sql, streams, streams_sql, tables
 from batchload.streaming.increments import arriving_files, start_loading
 from tests.support import assert_matches_sql, assert_rows, sample_rows, write_source
@@ -58,8 +58,9 @@ def test_shuffled_and_redelivered_input_with_a_stop(spark, tmp_path, monkeypatch
 
     assert_matches_sql(result, expected, str(data))
     if job is dispatch.worker_queue_stream:
-        runs = Table(spark, f"{out}/tables/job_runs").read().groupBy("job_id").count()
-        assert_rows(runs, result.groupBy("job_id").sum("runs"))
+        runs = RunLog(Table(spark, f"{out}/tables/job_runs")).read().dropna(subset="request_id")
+        assert_rows(runs.select("status").distinct(), [("success",)])
+        assert_rows(runs.groupBy("job_id").count(), result.groupBy("job_id").sum("runs"))
 
 
 def test_a_backlog_is_worked_off_in_several_increments(spark, data_dir, tmp_path, monkeypatch):
