@@ -82,13 +82,15 @@ def recurring_stretches(rows: DataFrame, window: int, gram: int) -> DataFrame:
 
     An anchor with few passages joins the group of one place where it occurs. Its neighbours mostly
     choose the same place, so their passages merge, and the words they share are not sent twice.
-    Any other anchor is a group of its own, whose short passages have many exact copies.
+    Any other anchor is a group of its own, whose short passages have many exact copies. Anchors that
+    are whole windows always merge: their stretches are then pieces of that one place, and so few.
     """
     regions = _recurring_regions(rows, window, gram)
     regions = checkpoint(regions.withColumn("region", F.monotonically_increasing_id()))
     passages = regions.select("region", F.inline("passages"))
     place = F.xxhash64("region", F.floor(F.col("first") / _PLACE_WORDS))
-    group = F.when(F.count("*") <= _FEW_PASSAGES, F.min(place)).otherwise(F.col("anchor"))
+    merges = F.lit(gram == window) | (F.count("*") <= _FEW_PASSAGES)
+    group = F.when(merges, F.min(place)).otherwise(F.col("anchor"))
     groups = checkpoint(passages.groupBy("anchor").agg(group.alias("group")))
     openings = (
         passages.join(groups.hint("merge"), "anchor")
