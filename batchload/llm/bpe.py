@@ -5,7 +5,7 @@ so a passage is cut alike wherever it stands. Chunks that several documents hold
 and joined to those documents. A cut may fall inside a token, so each join is then repaired: the
 text around it is encoded again, in a widening window, until that agrees with both sides.
 
-Only the documents that hold a shared chunk are shuffled. The others are encoded where they are read.
+Only documents with a shared chunk are shuffled. The others are encoded where they are read.
 """
 
 from __future__ import annotations
@@ -152,7 +152,7 @@ def _load_codec(spark: SparkSession, path: str) -> Broadcast:
 
 
 def _encoded_chunks(uses: DataFrame, codec: Broadcast) -> DataFrame:
-    """Encode each distinct chunk once; give each document its ``chunks`` in order, with their ids."""
+    """Encode each distinct chunk once; give each document its ``chunks`` with their ids."""
     uses = uses.withColumn("digest", F.unhex(F.sha2("text", 224)))
 
     def encode_once(block: pa.RecordBatch) -> Columns:

@@ -33,7 +33,7 @@ def word_breaks(data: np.ndarray) -> np.ndarray:
 class Codec:
     """The tokenizer that a JSON ``definition`` describes, without truncation or padding.
 
-    Broadcast it: each worker then loads it once, and keeps a bounded memory of the words it has met.
+    Broadcast it: each worker then loads it once, and keeps a bounded memory of the words it met.
     """
 
     def __init__(self, definition: str):
@@ -58,7 +58,7 @@ class Codec:
         ids = data.view(ID_TYPE)
         bounds = offsets // ID_TYPE.itemsize
         if self._tokenizer.decoder is None and ids.max(initial=0) < len(self._tokens):
-            # Without a decoder the library joins tokens by spaces, which Arrow does ten times faster.
+            # Without a decoder the library joins tokens by spaces, which Arrow does in bulk.
             tokens = self._tokens.take(ids)
             if not tokens.null_count:
                 return pc.binary_join(pa.LargeListArray.from_arrays(bounds, tokens), " ")

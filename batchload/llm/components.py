@@ -11,7 +11,7 @@ from batchload.storage import checkpoint, observed
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """For the links ``(a, b)``: each ``node`` that is not the smallest it reaches, and that ``root``.
+    """Each ``node`` of the links ``(a, b)`` that reaches a smaller one, and the least, ``root``.
 
     Every link points from its larger end to its smaller. In each pass a node keeps only its
     smallest parent, hands its other parents over to that one, and skips ahead to its grandparent.

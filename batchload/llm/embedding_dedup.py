@@ -33,7 +33,7 @@ _DOUBT = 1e-9
 
 @dataclass(frozen=True)
 class StableHash:
-    """``tables`` tables whose buckets are ``hashes`` projections, cut into intervals of ``width``."""
+    """``tables`` whose buckets are ``hashes`` projections, cut into intervals of ``width``."""
 
     tables: int
     hashes: int
@@ -42,7 +42,7 @@ class StableHash:
 
     @classmethod
     def tuned(cls, vectors: int, threshold: float, recall: float, bucket_rows: int) -> StableHash:
-        """Unrelated vectors fill buckets of about ``bucket_rows``; close pairs meet with ``recall``."""
+        """Buckets of about ``bucket_rows`` unrelated vectors; close pairs meet with ``recall``."""
         radius = max(math.sqrt(2 - 2 * threshold), 0.01)
         width = 4 * radius
 
@@ -86,8 +86,9 @@ def near_duplicate_vectors(
     if not (0 < threshold <= 1 and 0 < recall < 1):
         raise ValueError("threshold and recall must be between 0 and 1")
     vectors = checkpoint(vectors_by_id(rows))
-    copies = vectors.where("vector IS NOT NULL").groupBy("vector")
-    watched, observation = observed(copies.agg(F.min("id").alias("id"), F.count("*").alias("copies")))
+    equal = vectors.where("vector IS NOT NULL").groupBy("vector")
+    copies = equal.agg(F.min("id").alias("id"), F.count("*").alias("copies"))
+    watched, observation = observed(copies)
     distinct = checkpoint(watched)
     family = StableHash.tuned(observation.get["rows"], threshold, recall, slice_rows // 2)
 
@@ -134,7 +135,8 @@ def _cells(distinct: DataFrame, family: StableHash, slice_rows: int) -> DataFram
     entries = checkpoint(hashed).select(
         "id", "copies", "vector", F.posexplode("buckets").alias("table", "bucket")
     )
-    sizes = entries.groupBy("table", "bucket").agg(F.ceil(F.count("*") / slice_rows).alias("slices"))
+    needed = F.ceil(F.count("*") / slice_rows).alias("slices")
+    sizes = entries.groupBy("table", "bucket").agg(needed)
     entries = entries.join(lookup_table(sizes.where("slices > 1")), ["table", "bucket"], "left")
 
     slices = F.coalesce("slices", F.lit(1))

@@ -98,7 +98,7 @@ def hamming_links(codes: DataFrame, max_distance: int, page_size: int = 1024) ->
     pages = checkpoint(_pages(distinct, count, forest, page_size))
     pairs = _page_pairs(pages.drop("entries"), -(-count // page_size), forest)
     for side in ("left", "right"):
-        content = pages.select("tree", F.col("node").alias(side), F.col("entries").alias(f"{side}s"))
+        content = pages.selectExpr("tree", f"node AS {side}", f"entries AS {side}s")
         pairs = pairs.join(content, ["tree", side])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:

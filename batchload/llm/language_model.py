@@ -122,7 +122,7 @@ def smoothed_transitions(trigrams: np.ndarray) -> np.ndarray:
 
 
 def _tag(rows: DataFrame, lexicon: DataFrame, broadcast_words: int) -> DataFrame:
-    """Each row with the ``_SUMS`` of its tokens and, instead of its text, a byte per token's class."""
+    """Each row with the ``_SUMS`` of its tokens, and their ``classes`` as one byte each."""
     frequent = rows.sparkSession.sparkContext.broadcast(_frequent_words(lexicon, broadcast_words))
 
     def tag_frequent(block: pa.RecordBatch) -> Columns:
@@ -155,9 +155,8 @@ def _tag(rows: DataFrame, lexicon: DataFrame, broadcast_words: int) -> DataFrame
         "doc_id bigint, held_out boolean, classes binary,"
         "n_known bigint, log_counts double, log_counts_plus_one double"
     )
-    partly = map_texts(
-        rows, tag_frequent, f"{schema}, places array<int>, words array<string>", COUNTING_BLOCK_BYTES
-    )
+    with_rest = f"{schema}, places array<int>, words array<string>"
+    partly = map_texts(rows, tag_frequent, with_rest, COUNTING_BLOCK_BYTES)
     partly = checkpoint(partly.withColumn("row", F.monotonically_increasing_id()))
     fix = F.when(F.col("word_class") != RARE_CLASS, F.expr("places * 256L + word_class"))
     looked_up = (
@@ -178,7 +177,7 @@ def _tag(rows: DataFrame, lexicon: DataFrame, broadcast_words: int) -> DataFrame
 
 
 def _frequent_words(lexicon: DataFrame, limit: int) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """END and up to ``limit`` short words, with counts and classes; the last of these is for others.
+    """END and up to ``limit`` short words, with counts and classes, and one more for others.
 
     The words are taken by whole octaves of frequency, which needs no sort of the lexicon.
     """

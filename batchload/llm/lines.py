@@ -13,7 +13,7 @@ from batchload.storage import checkpoint
 
 
 def dedup_lines(docs: DataFrame, min_documents: int = 3, min_length: int = 20) -> DataFrame:
-    """Per row: ``doc_id``, ``n_lines`` before dropping, ``n_dropped`` and the ``text`` that is left.
+    """Per row: ``doc_id``, ``n_lines`` before dropping, ``n_dropped`` and the remaining ``text``.
 
     Texts are split at line feeds. A line's key is the line without ASCII white space at its ends
     and with A-Z lower-cased. A key of at least ``min_length`` code points that at least

@@ -26,7 +26,7 @@ _TRAINING_ORDER = ["position", *KEY, "epoch"]
 
 
 def schedules_in_turn(docs: DataFrame, cycle: Sequence[Sequence[float]]) -> DataFrame:
-    """``source`` and ``schedule``: the sources, by code point with null last, take turns at ``cycle``."""
+    """Each ``source``, by code point with null last, takes the next ``schedule`` of ``cycle``."""
     sources = numbered(docs.select("source").distinct(), "turn", F.asc_nulls_last("source"))
     choices = F.from_json(F.lit(json.dumps(cycle)), "array<array<double>>")
     schedule = F.get(choices, (F.col("turn") % len(cycle)).cast("int"))
@@ -39,9 +39,9 @@ def plan_mix(
     """Per document: what the mix takes of it, and when.
 
     The sources share ``budget`` times the words of the corpus by the integrals of their
-    ``schedules``. A target stops at ``max_epochs`` times its source's size, and the excess is shared
-    again. A source's documents are then taken whole, in an order that ``seed`` fixes, epoch after
-    epoch, so its words end within half a document of its target.
+    ``schedules``. A target stops at ``max_epochs`` times its source's size, and the excess is
+    shared again. A source's documents are then taken whole, in an order that ``seed`` fixes, epoch
+    after epoch, so its words end within half a document of its target.
 
     The columns are ``doc_id``, ``size``, ``source_size``, ``target``, ``taken``, ``source`` and the
     ``positions`` of the document's copies in training. Rows are range-sorted by the first of those.

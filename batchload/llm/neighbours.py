@@ -67,14 +67,15 @@ def nearest_neighbours(
                 best.offer(_Tile.unpack(row["candidates"]))
             yield best.columns()
 
-    found = map_batches(pairs, search, "query_id bigint, best array<struct<score double, id bigint>>")
+    schema = "query_id bigint, best array<struct<score double, id bigint>>"
     nearest_first = """
         array_sort(flatten(collect_list(best)), (a, b) ->
             CASE WHEN a.score > b.score THEN -1 WHEN a.score < b.score THEN 1
                  WHEN a.id < b.id THEN -1 WHEN a.id > b.id THEN 1 ELSE 0 END)
     """
     return (
-        found.groupBy("query_id")
+        map_batches(pairs, search, schema)
+        .groupBy("query_id")
         .agg(F.slice(F.expr(nearest_first), 1, k).alias("best"))
         .select("query_id", F.posexplode("best").alias("place", "found"))
         .selectExpr("query_id", "place + 1 AS rank", "found.id AS vec_id", "found.score")
@@ -82,7 +83,7 @@ def nearest_neighbours(
 
 
 def _tiles(rows: DataFrame, tile_rows: int) -> tuple[DataFrame, int]:
-    """The usable vectors, dealt by a hash of their id into quantised tiles, and how many there are."""
+    """The usable vectors, dealt by a hash of their id into quantised tiles, and the tile count."""
     watched, observation = observed(vectors_by_id(rows).where("vector IS NOT NULL"))
     usable = checkpoint(watched)
     count = observation.get["rows"] // tile_rows + 1

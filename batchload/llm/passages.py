@@ -27,7 +27,7 @@ _PLACE_WORDS = 512
 
 @dataclass(frozen=True)
 class Passages:
-    """Passages of a block: the text each is from, its first word in ``words``, length and anchor."""
+    """Passages of a block, each with its text's row, first place in ``words``, length, anchor."""
 
     words: Words
     rows: np.ndarray
@@ -37,7 +37,7 @@ class Passages:
 
     @classmethod
     def cut(cls, words: Words, window: int, gram: int) -> Passages:
-        """Cut by anchors of ``gram`` words. If that is the whole window, each is its own passage."""
+        """Cut by anchors of ``gram`` words. If that is all of it, a window is a passage."""
         hashes = gram_hashes(words.hashes(), gram)
         # With its place in the low bits, a sliding minimum also tells where the smallest hash is.
         smallest, covered = hashes & ~_LOW_BITS | np.arange(len(hashes), dtype=np.uint64), 1
@@ -74,7 +74,7 @@ def anchor_words(window: int) -> int:
 
 
 def recurring_stretches(rows: DataFrame, window: int, gram: int) -> DataFrame:
-    """The parts of texts that may hold a repeated window, in groups that keep equal windows together.
+    """The parts of texts that may hold a repeat, in groups that keep equal windows together.
 
     Each of ``rows`` stands for some ``copies`` of a ``text``, which its other columns identify. A
     stretch keeps these, and has its ``start`` in words, its ``group``, its own ``text`` and the
@@ -82,8 +82,8 @@ def recurring_stretches(rows: DataFrame, window: int, gram: int) -> DataFrame:
 
     An anchor with few passages joins the group of one place where it occurs. Its neighbours mostly
     choose the same place, so their passages merge, and the words they share are not sent twice.
-    Any other anchor is a group of its own, whose short passages have many exact copies. Anchors that
-    are whole windows always merge: their stretches are then pieces of that one place, and so few.
+    Any other anchor is a group of its own, whose short passages have many exact copies. Anchors
+    that are whole windows always merge: their stretches are pieces of that one place, and so few.
     """
     regions = _recurring_regions(rows, window, gram)
     regions = checkpoint(regions.withColumn("region", F.monotonically_increasing_id()))
@@ -98,7 +98,7 @@ def recurring_stretches(rows: DataFrame, window: int, gram: int) -> DataFrame:
         .repartition("region")
         .groupBy("region")
         .agg(F.sort_array(F.collect_list("passage")).alias("all"))
-        .selectExpr("region", "filter(all, (p, i) -> i = 0 OR p.group != all[i - 1].group) AS opens")
+        .selectExpr("region", "filter(all, (p, i) -> i = 0 OR p.group != all[i - 1].group) opens")
     )
     stretches = f"""inline(transform(opens, (p, i) -> struct(
         start + p.first AS start,

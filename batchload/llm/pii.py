@@ -3,8 +3,8 @@
 E-mail addresses, IP addresses, card numbers and phone numbers in their standard formats are the
 seeds. The words around each mention are its patterns. Patterns and identifier-like strings form a
 graph that is scored in turns, as in Snowball (Agichtein and Gravano, 2000): a pattern is as good as
-the strings it occurs with, and a string as its best pattern. Strings that trusted patterns vouch for
-are found wherever they stand, although no format describes them. Everything here runs in the JVM.
+the strings it occurs with, and a string as its best pattern. Strings that trusted patterns vouch
+for are found wherever they stand, although no format describes them. All of it runs in the JVM.
 """
 
 from __future__ import annotations
@@ -169,7 +169,8 @@ def _bootstrap(
     kind = F.when(F.min("kind") == F.max("kind"), F.min("kind")).otherwise(IDENTIFIER).alias("kind")
     # One imagined unknown string keeps a pattern with few strings from being certain. Decimals
     # add up the same in any order.
-    precision = F.sum(F.col("confidence").cast("decimal(10, 9)")).cast("double") / (F.count("*") + 1)
+    belief = F.sum(F.col("confidence").cast("decimal(10, 9)")).cast("double")
+    precision = belief / (F.count("*") + 1)
 
     def best_per_value(beliefs: DataFrame) -> DataFrame:
         best = F.max(F.struct("confidence", F.col("kind") != IDENTIFIER, "kind")).alias("best")

@@ -92,7 +92,7 @@ def score_quality(
 
     ``labels`` has ``doc_id`` and ``quality``, 1 for good and 0 for bad. The text classifier is
     fitted on at most ``max_examples`` labelled documents, chosen by a hash of their id; the site
-    rates come from all documents. ``score`` is the probability of being good given both the text and
+    rates come from all documents. ``score`` is the probability of being good given the text and
     the other documents of the site, and ``keep`` says whether it reaches ``threshold``.
 
     A null text or one without words scores 0. A null host or path is a site like any other. Null

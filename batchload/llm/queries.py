@@ -58,7 +58,9 @@ def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_quality(docs, labels, **SITES)
 
 
-def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def bpe_round_trip(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of their decoding."""
     docs = read_table(spark, data_dir, "documents")
     return bpe.encode(docs, tokenizer_path(tokenizer_dir), round_trip=True).select(

@@ -139,7 +139,7 @@ def _broadcast_automata(shards: DataFrame, window: int, gram: int) -> Broadcast:
 
 
 def _repeats_in_place(shards: DataFrame, min_words: int) -> DataFrame:
-    """Stream each shard's stretches through its own automaton: a ``digest`` per repeated ``span``."""
+    """Stream each shard through its own automaton: a ``digest`` per repeated ``span``."""
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for stretches, words, automaton in _automata(batches):

@@ -41,7 +41,7 @@ _MAX_SWEEPS = 12
 
 @dataclass(frozen=True)
 class Tokens:
-    """A block of texts as ``codes`` into its own ``vocabulary``: words with A-Z lowered, then END."""
+    """Texts as ``codes`` into their own ``vocabulary``: words with A-Z lowered, then END."""
 
     vocabulary: pa.Array
     codes: np.ndarray

@@ -53,7 +53,7 @@ class Words:
         return np.diff(self.offsets)
 
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash of every word, the same in every task. Words are read eight bytes a step."""
+        """A 64-bit hash of every word, the same in every task. It reads eight bytes a step."""
         data, bounds = raw_bytes(self.flat)
         eight_bytes = np.ndarray(len(data), "<u8", np.pad(data, (0, 8)), strides=1)
         starts, lengths = bounds[:-1], np.diff(bounds)

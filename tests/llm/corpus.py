@@ -58,7 +58,7 @@ def documents(spark: SparkSession, rows: list[tuple], more: str = "") -> DataFra
 
 
 def with_odd_rows(texts: list[str]) -> list[tuple]:
-    """Numbered texts, the odd ones, a repeated row, an id with two texts and a row without an id."""
+    """Numbered texts, the odd ones, a repeated row, an id with two texts and a null id."""
     rows = list(enumerate(texts + ODD_TEXTS, start=-2))
     return [*rows, rows[0], (rows[1][0], prose(-1, 60)), (None, texts[0]), (2**62, texts[1])]
 

@@ -17,7 +17,7 @@ MODEL = {"classes": 7, "anchors": 40, "min_count": 5}
 
 def sentences(seed):
     draw = random.Random(seed)
-    return " ".join(f"{part}{draw.randrange(size)}" for _ in range(12) for part, size in PARTS.items())
+    return " ".join(f"{part}{draw.randrange(size)}" for part, size in [*PARTS.items()] * 12)
 
 
 def tokens(text):
@@ -102,7 +102,7 @@ def test_no_single_move_improves_the_exchanged_classes():
         return both @ np.log(both) - 2 * single @ np.log(single)
 
     found, _ = exchange(bigrams, 5)
-    moves = [np.where(np.arange(12) == word, to, found) for word in range(1, 11) for to in (2, 3, 4)]
+    moves = [np.where(np.arange(12) == n, to, found) for n in range(1, 11) for to in (2, 3, 4)]
     assert max(map(likelihood, moves)) <= likelihood(found) + 1e-9
 
 

@@ -63,7 +63,8 @@ def test_every_prefix_of_training_follows_the_schedules(spark):
 
 
 def test_a_source_ends_within_half_a_document_of_its_target(spark):
-    rows = [(n, text, "a") for n, text in enumerate([*ODD_TEXTS, *map(prose, range(99), range(99))])]
+    texts = [*ODD_TEXTS, *map(prose, range(99), range(99))]
+    rows = [(n, text, "a") for n, text in enumerate(texts)]
     plan = plan_mix(documents(spark, rows, SOURCE), schedules(spark, ("a", [1])), 0.7).collect()
     assert abs(sum(row.taken for row in plan) - plan[0].target) <= max(row.size for row in plan) / 2
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from batchload.llm.quality import drop_low_quality, score_quality, url_site, with_site_rates
 from tests.llm.corpus import ODD_TEXTS, documents, identified, prose, sample
-from tests.support import frame
+from tests.support import assert_rows, frame
 
 LABELS = "doc_id bigint, quality int"
 SITE = "host string, path string"
@@ -75,7 +75,7 @@ def test_the_site_decides_a_doubtful_document(spark):
 def test_without_labels_every_text_is_kept(spark):
     docs = documents(spark, [(1, "some text", "a", None), (2, None, "a", None)], SITE)
     scores = score_quality(docs, frame(spark, LABELS), "host", "path")
-    assert sorted(scores.select("doc_id", "score", "keep").collect()) == [(1, 0.5, True), (2, 0, False)]
+    assert_rows(scores.select("doc_id", "score", "keep"), [(1, 0.5, True), (2, 0, False)])
 
 
 def test_an_empty_table_has_no_scores(spark):

@@ -39,14 +39,16 @@ def smallest_reached(nodes, links):
 
 
 def close_pairs(codes, distance):
-    return [(a, b) for a, b in combinations(codes, 2) if ((a ^ b) & ALL_BITS).bit_count() <= distance]
+    pairs = combinations(codes, 2)
+    return [(a, b) for a, b in pairs if ((a ^ b) & ALL_BITS).bit_count() <= distance]
 
 
 @pytest.fixture(scope="module")
 def rows():
     base = prose(1, 600)
     edits = [f"{base} {prose(seed, 2 * seed)}" for seed in range(25)]
-    return with_odd_rows([prose(2, 50), prose(3, 80), base.upper(), "a b c d e", *edits, *[base] * 30])
+    others = [prose(2, 50), prose(3, 80), base.upper(), "a b c d e"]
+    return with_odd_rows([*others, *edits, *[base] * 30])
 
 
 def expected_groups(rows):
