@@ -69,8 +69,8 @@ def catch_up_feed_and_series(
         runs = Job(job_id, source, Load(sink), output.history(data_dir)).run_due(whole_days, now)
         return runs.select(F.col("keys.time").alias("batch_time"), "rows_processed")
 
-    def report(name: str, runs: DataFrame, stored: DataFrame, time: str, value: Column) -> DataFrame:
-        days = stored.groupBy(floor_time(time, "day").alias("batch_time"))
+    def report(name: str, runs: DataFrame, rows: DataFrame, time: str, value: Column) -> DataFrame:
+        days = rows.groupBy(floor_time(time, "day").alias("batch_time"))
         checked = runs.join(days.agg(*stored_figures(value)), "batch_time", "left")
         return checked.fillna(0, ["stored_rows"]).select(F.lit(name).alias("destination"), "*")
 
@@ -94,7 +94,7 @@ def warehouse_rollup_cycle(
     load_time: datetime = LOAD_TIME,
     first_load: datetime = datetime(2024, 3, 15),
 ) -> DataFrame:
-    """Upsert the changes, then refresh each day of ``city_days`` that rows entered, stayed in or left.
+    """Upsert the changes, then refresh the ``city_days`` that rows entered, changed in or left.
 
     A roll-up that does not exist yet is first built, stamped ``first_load``. The days to refresh
     are stored before the upsert, since afterwards nothing would tell which days the rows had left.

@@ -118,7 +118,7 @@ def outside_batch(
 def with_batch_value(
     rows: DataFrame, batches: DataFrame, partition_columns: PartitionColumns, **values: Column
 ) -> DataFrame:
-    """The rows that belong to any of distinct ``batches``, with ``values`` of their batch's keys."""
+    """The rows of any of the distinct ``batches``, with ``values`` of their batch's keys."""
     names = batch_columns(batches, rows.schema, partition_columns)
     wanted = batches.select(
         F.struct(*map(column, names)).alias("_batch"),

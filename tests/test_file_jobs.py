@@ -143,8 +143,9 @@ def test_a_failed_append_is_restarted_and_loads_once(spark, tmp_path):
     write_source(tmp_path, "dw_readings", [{"reading_id": 1}])
     table = warehouse.warehouse_table(Output(spark, str(tmp_path / "out")), str(tmp_path))
     history = RunLog.ensure(spark, str(tmp_path / "runs"))
+    faulty = frame(spark, "reading_id string", ["2"], ["three"])
     with pytest.raises(Exception, match="three"):
-        warehouse.recorded_append(frame(spark, "reading_id string", ["2"], ["three"]), table, history)
+        warehouse.recorded_append(faulty, table, history)
     warehouse.recorded_append(frame(spark, "reading_id string", ["2"], ["3"]), table, history)
     assert_rows(table.read().select("reading_id"), zip([1, 2, 3]))
     outcomes = history.read().select("status", "rows_processed")
