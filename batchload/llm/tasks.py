@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from functools import cache
@@ -12,12 +11,12 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import SparkContext, SparkFiles
+from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from batchload.storage import FileSystem, new_folder
+from batchload.storage import unique_name
 
 # Working arrays take some tens of bytes per byte of text, so this sets a task's memory.
 BLOCK_BYTES = 2 << 20
@@ -108,12 +107,10 @@ def _ship_package(context: SparkContext) -> None:
     package = Path(__file__).resolve().parents[1]
     if not package.is_dir():
         return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
+    # Spark serves added files to every executor, later ones too, and clears this folder at its end.
+    path = Path(SparkFiles.getRootDirectory(), unique_name("package"), f"{package.name}_tasks.zip")
+    path.parent.mkdir(parents=True)
+    with zipfile.ZipFile(path, "w") as archive:
         for module in sorted(package.rglob("*.py")):
             archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    spark = SparkSession.active()
-    path = new_folder(spark, package.name) + ".zip"
-    files = FileSystem(spark, path)
-    files.write_bytes(path, content.getvalue())
-    context.addPyFile(files.absolute(path))
+    context.addPyFile(path.as_uri())
