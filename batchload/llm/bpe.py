@@ -10,7 +10,7 @@ Only documents with a shared chunk are shuffled. The others are encoded where th
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -37,29 +37,37 @@ _ID_BYTES = ID_TYPE.itemsize
 
 
 def encode(
-    docs: DataFrame, tokenizer_path: str, *, round_trip: bool = False, chunk_bytes: int = 512
+    docs: DataFrame,
+    tokenizer_path: str,
+    *,
+    round_trip: bool = False,
+    carry: Mapping[str, Column] | None = None,
+    chunk_bytes: int = 512,
 ) -> DataFrame:
     """Per row: ``doc_id``, ``n_tokens`` and ``ids``, packed as little-endian 32-bit integers.
 
     The ids are those that the ``tokenizers`` library gives for the whole text with the JSON file at
     ``tokenizer_path``, without added special tokens, truncation or padding. With ``round_trip``
-    the column ``decoded`` holds what ``decode`` makes of them. ``chunk_bytes`` is the mean distance
-    between cuts, and never changes the result.
+    the column ``decoded`` holds what ``decode`` makes of them. The ``carry`` columns are passed on.
+    ``chunk_bytes`` is the mean distance between cuts, and never changes the result.
 
     A null or empty text has no tokens. A repeated row gives a repeated result, a row without an id
     none, and an empty table an empty one.
     """
     codec = _load_codec(docs.sparkSession, tokenizer_path)
     uses = checkpoint(shared_chunks(docs, chunk_bytes))
+    rows, passed_on = texts(docs, **(carry or {})), ["doc_id", *(carry or {})]
 
     def finish(block: pa.RecordBatch) -> Columns:
         ids = pa.array(list(_assemble(codec.value, block)), pa.binary())
         n_tokens = np.diff(raw_bytes(ids)[1]) // _ID_BYTES
         decoded = {"decoded": codec.value.decode_block(ids)} if round_trip else {}
-        return {"doc_id": block["doc_id"], "n_tokens": n_tokens, "ids": ids} | decoded
+        unchanged = {name: block[name] for name in passed_on}
+        return unchanged | {"n_tokens": n_tokens, "ids": ids} | decoded
 
-    schema = "doc_id bigint, n_tokens bigint, ids binary" + ", decoded string" * round_trip
-    return map_joined(texts(docs), _encoded_chunks(uses, codec), uses, finish, schema)
+    added = ", n_tokens bigint, ids binary" + ", decoded string" * round_trip
+    schema = rows.select(passed_on).schema.toDDL() + added
+    return map_joined(rows, _encoded_chunks(uses, codec), uses, finish, schema)
 
 
 def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:

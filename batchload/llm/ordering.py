@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from batchload.operators.joins import lookup_table
 from batchload.storage import checkpoint
 
 # monotonically_increasing_id keeps a row's place in these low bits, and its partition above them.
@@ -25,3 +28,25 @@ def numbered(rows: DataFrame, name: str, *order: Column | str) -> DataFrame:
     starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=0)
     start = F.get(F.expr(f"array({', '.join(f'{start}L' for start in starts)})"), partition)
     return ranges.withColumn(name, start + F.col(name).bitwiseAND((1 << _PLACE_BITS) - 1))
+
+
+def with_stored_position(
+    rows: DataFrame, operator: Callable[[dict[str, Column]], DataFrame]
+) -> DataFrame:
+    """What ``operator`` makes of ``rows``, with the ``position`` that each has in Parquet files.
+
+    Spark reads and returns rows in any order, so this is how the order of a sorted table outlasts
+    the next step. ``operator`` must pass on the columns it is given. Positions count from 0 through
+    the files in name order, and are null for rows that are not read straight from files.
+    """
+    try:
+        origin = rows.metadataColumn("_metadata")
+        carried = {"file": F.xxhash64(origin["file_path"]), "place": origin["row_index"]}
+        files = rows.select(origin["file_path"].alias("path"), carried["place"])
+    except AnalysisException:
+        return operator({}).withColumn("position", F.lit(None).cast("bigint"))
+    before = F.sum("count").over(Window.orderBy("path")) - F.col("count")
+    sizes = files.groupBy("path").count()
+    starts = lookup_table(sizes.select(F.xxhash64("path").alias("file"), before.alias("before")))
+    placed = operator(carried).join(starts, "file")
+    return placed.withColumn("position", F.expr("before + place")).drop("before", *carried)
