@@ -2,6 +2,9 @@
 
 Each stage takes ``(spark, docs, data_dir)``. Its result is stored as Parquet in the shared folder
 and is the next stage's ``docs``, so a lost executor costs at most part of one stage.
+
+Every stage leaves out rows without a ``doc_id`` and turns an empty table into an empty one. All but
+the last pass further columns on, whatever their names.
 """
 
 from __future__ import annotations
@@ -10,34 +13,46 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchload.llm import bpe, lines, mixing, quality, simhash
+from batchload.llm.ordering import with_stored_position
 from batchload.llm.queries import CURRICULUM, LINES, MIX, SIMHASH, SITES, read_table, tokenizer_path
 from batchload.storage import new_folder, write_and_reread
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects."""
+    """Drop the documents that the quality classifier rejects, and those without words."""
     return quality.drop_low_quality(docs, read_table(spark, data_dir, "labels"), **SITES)
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the lines that many documents share, and count each text's characters again."""
+    """Drop the lines that many documents share, and count each text's characters again.
+
+    A text that loses every line stays as an empty one, and a null text stays null.
+    """
     cleaned = lines.drop_repeated_lines(docs, **LINES)
     return cleaned.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def dedup_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
+    """Keep one document of each group of near duplicates, repeated rows or empty texts."""
     return simhash.drop_near_duplicates(docs, **SIMHASH)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents in training order, each as often as the curriculum takes it."""
+    """The documents in training order, each as often as the curriculum takes it.
+
+    Null is a source like any other. Repeated rows are one document, and empty ones are not taken.
+    """
     return mixing.mix(docs, mixing.schedules_in_turn(docs, CURRICULUM), **MIX)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Each row's token ids, and a digest of the text that they decode to."""
-    encoded = bpe.encode(docs, tokenizer_path(), round_trip=True)
+    """Each row's token ids, its ``position`` in training, and a digest of what the ids decode to.
+
+    A null or empty text has no tokens, and a repeated row is encoded each time.
+    """
+    encoded = with_stored_position(
+        docs, lambda carry: bpe.encode(docs, tokenizer_path(), round_trip=True, carry=carry)
+    )
     return encoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
 
 
