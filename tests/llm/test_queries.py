@@ -11,11 +11,11 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from batchload.llm import queries, queries_sql
 from tests.llm import test_lines
-from tests.llm.corpus import digest, sample
+from tests.llm.corpus import digest, documents, prose, sample
 from tests.llm.test_bpe import packed
 from tests.llm.test_pii import PLAIN_FORMATS, format_spans
 from tests.llm.test_simhash import ALL_BITS, expected_groups
-from tests.support import assert_rows, sample_data
+from tests.support import assert_rows, frame, sample_data
 
 
 @pytest.fixture(scope="module")
@@ -91,10 +91,39 @@ def test_each_stage_of_the_pipeline_acts_on_what_the_last_one_kept(spark, folder
 
     tokenizer = Tokenizer.from_file(queries.tokenizer_path())
     encoded = [(n, tokenizer.encode(text, add_special_tokens=False).ids) for n, text in mixed]
-    expected = [(n, len(ids), packed(ids), digest(tokenizer.decode(ids))) for n, ids in encoded]
+    expected = [
+        (n, len(ids), packed(ids), position, digest(tokenizer.decode(ids)))
+        for position, (n, ids) in enumerate(encoded)
+    ]
     assert_rows(result, expected)
 
 
+@pytest.mark.parametrize(
+    ("name", "kept"),
+    [
+        ("quality_classifier", [1, 1, 2, 5]),
+        ("line_dedup", [1, 1, 2, 3, 4, 5]),
+        ("simhash_dedup", [1, 3, 5]),
+        ("source_mixing", [1, 1, 2, 2, 5]),
+        ("bpe_encoding", [1, 1, 2, 3, 4, 5]),
+    ],
+)
+def test_a_stage_on_odd_rows_and_on_none(spark, tmp_path, name, kept):
+    text = prose(1, 200)
+    odd = [(1, text, "a"), (1, text, "a"), (2, text, "b"), (3, None, None), (4, "", None)]
+    odd += [(5, prose(2, 100_000), None), (None, text, "a")]
+    docs = documents(spark, odd, "source string, lang string, n_chars bigint")
+    labels = frame(spark, "doc_id bigint, quality int", (1, 1), (2, None), (None, 0))
+    labels.write.parquet(str(tmp_path / "labels.parquet"))
+
+    stage = dict(corpus_pipeline.STAGES)[name]
+    result = stage(spark, docs, str(tmp_path))
+    assert_rows(result.select("doc_id"), zip(kept))
+    assert name == "bpe_encoding" or result.dtypes == docs.dtypes
+    docs.limit(0).write.parquet(str(tmp_path / "none"))
+    assert stage(spark, spark.read.parquet(str(tmp_path / "none")), str(tmp_path)).collect() == []
+
+
 def test_the_round_trip_reports_digests_of_ids_and_text(spark, folder, rows):
     tokenizer = Tokenizer.from_file(queries.tokenizer_path())
     encoded = [(n, tokenizer.encode(text, add_special_tokens=False).ids) for n, text in rows]
