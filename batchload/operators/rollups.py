@@ -9,7 +9,6 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -78,11 +77,12 @@ def calendar_levels(
 ) -> DataFrame:
     """Per grain, period and tags: ``rows``, ``total`` and ``mean`` of ``value``, and ``members``.
 
-    ``members`` is the exact number of distinct ``member`` values. The input is read once; each
-    grain is built from the one before it, kept at one row per member until it is counted.
+    ``members`` is the exact number of distinct ``member`` values. The input is reduced once, to
+    one row per member and hour; with each member's hours together, all grains need no more shuffle
+    until the members are counted.
     """
     level = rows.where(column(time).isNotNull()).select(
-        column(time).alias("period_start"),
+        floor_time(column(time), "hour").alias("_hour"),
         *tags,
         member,
         F.lit(1).alias("rows"),
@@ -91,13 +91,12 @@ def calendar_levels(
     )
     sums = [F.sum(name).alias(name) for name in ("rows", "measured", "total")]
     total_type = level.agg(*sums).schema["total"].dataType
-    levels = []
-    for grain in GRAINS:
-        period = floor_time("period_start", grain).alias("period_start")
-        level = level.groupBy(period, *tags, member).agg(*sums)
-        levels.append(level.withColumn("grain", F.lit(grain)))
+    hourly = level.groupBy("_hour", *tags, member).agg(*sums)
     return (
-        reduce(DataFrame.union, levels)
+        hourly.repartition(*tags, member)
+        .select("*", F.inline(F.array(*_periods("_hour", GRAINS))))
+        .groupBy("grain", "period_start", *tags, member)
+        .agg(*sums)
         .groupBy("grain", "period_start", *tags)
         .agg(
             F.sum("rows").alias("rows"),
