@@ -16,7 +16,7 @@ from batchload import (
 from batchload.errors import SchemaError
 from batchload.operators.deliveries import header_drift, positional_fields
 from batchload.sources.delimited import PIPES
-from batchload.storage import FileSystem, shared_folder
+from batchload.storage import FileSystem, checkpoint, shared_folder
 from tests.support import assert_rows, frame, settings
 
 # The broken records in this file are made up for the test.
@@ -67,7 +67,8 @@ def test_a_quote_without_a_partner_spoils_only_its_line(spark, tmp_path):
 def test_a_field_of_over_a_million_lines_is_read_whole(spark, tmp_path):
     field = "a\n" * 1_000_001
     (tmp_path / "long.csv").write_text(f'"{field}"\nnext\n')
-    fields, refused = positional_fields(read_records(spark, str(tmp_path), HEADERLESS), HEADERLESS)
+    records = checkpoint(read_records(spark, str(tmp_path), HEADERLESS))
+    fields, refused = positional_fields(records, HEADERLESS)
     assert_rows(fields.select("line_id", "content"), [(1, field), (1_000_003, "next")])
     assert refused.isEmpty()
 
