@@ -12,10 +12,10 @@ import json
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from batchload.llm.documents import KEY, texts, with_rows
+from batchload.llm.documents import KEY, KEY_COLUMNS, texts, with_rows
 from batchload.llm.ordering import numbered
 from batchload.llm.words import word_count
 from batchload.operators.joins import join_on, lookup_table
@@ -23,6 +23,8 @@ from batchload.storage import checkpoint
 
 _IDENTITY = ["source"]
 _TRAINING_ORDER = ["position", *KEY, "epoch"]
+# A document is long if this many like it would outweigh its source, which thus has fewer of them.
+_MOST_LONG = 200
 
 
 def schedules_in_turn(docs: DataFrame, cycle: Sequence[Sequence[float]]) -> DataFrame:
@@ -41,7 +43,9 @@ def plan_mix(
     The sources share ``budget`` times the words of the corpus by the integrals of their
     ``schedules``. A target stops at ``max_epochs`` times its source's size, and the excess is
     shared again. A source's documents are then taken whole, in an order that ``seed`` fixes, epoch
-    after epoch, so its words end within half a document of its target.
+    after epoch. In the last, partial epoch, shorter documents make up for what long ones leave
+    open. A source thus ends within 0.25% of its size from its target, or else within half of what
+    one document has more than all shorter ones together.
 
     The columns are ``doc_id``, ``size``, ``source_size``, ``target``, ``taken``, ``source`` and the
     ``positions`` of the document's copies in training. Rows are range-sorted by the first of those.
@@ -75,22 +79,78 @@ def _plan(
     sized = rows.select(*KEY, "source", word_count(F.col("text")).alias("size"))
     sized = checkpoint(sized.distinct())
     sources = _targets(sized, schedules, budget, max_epochs)
-    queued = _with_words_before(_by_source(sized, sources.select("source", "buckets")), seed)
+    size, source_size = F.col("size"), F.col("source_size")
+    epochs = F.coalesce(F.floor(F.try_divide("target", source_size)), F.lit(0))
+    rest = F.col("target") - epochs * source_size
+    sources = sources.withColumns({"epochs": epochs, "rest": rest})
+    lot = F.shiftrightunsigned(F.xxhash64(*KEY, F.lit(seed)), 11) / 2**53
+    drawn = _by_source(sized, sources.select("source", "source_size", "buckets", "rest"))
+    drawn = drawn.withColumns({"lot": lot, "is_long": size * _MOST_LONG > source_size})
+
+    picks = lookup_table(_pick_long(drawn.where("is_long")))
+    picked = picks.select(F.inline("picked"), F.lit(True).alias("is_picked"))
+    queued = _with_words_before(
+        drawn.drop("source_size", "rest").join(picked, KEY, "left"),
+        before=F.lit(True),
+        short_before=~F.col("is_long"),
+        picked_before=F.col("is_picked"),
+    )
     queued = _by_source(queued, sources.drop("buckets"))
+    queued = _by_source(queued, picks.drop("picked"), "left").fillna(0, ["picked_words"])
 
     # A copy is due when the source's demand reaches its middle word.
-    middle = F.col("before") + F.col("size") / 2
-    middles = F.array(*(middle + epoch * F.col("source_size") for epoch in range(max_epochs)))
-    due = F.filter(middles, lambda words: (words < F.col("target")) & (F.col("size") > 0))
-    positions = F.transform(due, lambda words: _position(words / F.col("target")))
+    for_short = F.greatest(F.col("rest") - F.col("picked_words"), F.lit(0.0))
+    in_last = F.when(F.col("is_long"), F.col("is_picked"))
+    in_last = in_last.otherwise(F.col("short_before") + size / 2 < for_short)
+    last_before = F.col("picked_before") + F.least("short_before", for_short)
+    starts = [
+        F.when(F.col("epochs") > epoch, epoch * source_size + F.col("before"))
+        for epoch in range(max_epochs)
+    ]
+    starts.append(F.when(in_last, F.col("epochs") * source_size + last_before))
+    due = F.filter(F.array(*starts), lambda start: start.isNotNull() & (size > 0))
+    total = F.col("epochs") * source_size + F.col("picked_words") + for_short
     return queued.select(
         *KEY,
         "size",
         "source_size",
         "target",
-        (F.size(due) * F.col("size")).alias("taken"),
+        (F.size(due) * size).alias("taken"),
         "source",
-        positions.alias("positions"),
+        F.transform(due, lambda start: _position((start + size / 2) / total)).alias("positions"),
+    )
+
+
+def _pick_long(long: DataFrame) -> DataFrame:
+    """Per source: the long documents ``picked`` for its last epoch, and their ``picked_words``.
+
+    They are decided longest first. Each has the chance that the words still wanted have among the
+    words left, unless it would overshoot or the shorter ones could not do without it. Where both
+    hold, the smaller miss decides.
+    """
+
+    def state(left: Column, words: Column, picked: Column) -> Column:
+        return F.struct(left.alias("left"), words.alias("picked_words"), picked.alias("picked"))
+
+    def decide(so_far: Column, doc: Column) -> Column:
+        words, picked, size = so_far["picked_words"], so_far["picked"], doc["size"]
+        wanted, shorter = F.col("rest") - words, so_far["left"] - size
+        over, under = size - wanted, wanted - shorter
+        by_lot = doc["lot"] * so_far["left"] < wanted
+        takes = F.when((over <= 0) & (under <= 0), by_lot).otherwise(over < under)
+        with_doc = state(shorter, words + size, F.array_append(picked, doc["key"]))
+        return F.when(takes, with_doc).otherwise(state(shorter, words, picked))
+
+    # Ordering equal sizes by their lots would raise the chances of all that come late.
+    entry = F.struct("size", F.struct(*KEY).alias("key"), "lot")
+    longest_first = F.sort_array(F.collect_list(entry), asc=False)
+    none = F.array().cast(f"array<struct<{KEY_COLUMNS}>>")
+    start = state(F.col("source_size"), F.lit(0).cast("bigint"), none)
+    return (
+        long.groupBy("source", "source_size", "rest")
+        .agg(longest_first.alias("docs"))
+        .select("source", F.aggregate("docs", start, decide).alias("outcome"))
+        .select("source", "outcome.picked_words", "outcome.picked")
     )
 
 
@@ -145,24 +205,27 @@ def _position(share: Column) -> Column:
     return (step + F.least(F.try_divide(2 * area, start + root), F.lit(1.0))) / steps
 
 
-def _with_words_before(sized: DataFrame, seed: int) -> DataFrame:
-    """Shuffle each source's documents, and give each the words that come ``before`` it.
+def _with_words_before(drawn: DataFrame, **counted: Column) -> DataFrame:
+    """Order each source by ``lot``, and add the words of the ``counted`` documents before each one.
 
-    The n documents of a source are dealt into the square root of n buckets. The running sum is
+    The n documents of a source are dealt into the square root of n buckets. The running sums are
     taken within the buckets and over their totals, so no task ever holds a whole source.
     """
-    lot = F.xxhash64(*KEY, F.lit(seed))
-    dealt = sized.withColumn("bucket", F.pmod(lot, "buckets")).drop("buckets")
+    dealt = drawn.withColumn("bucket", F.floor(F.col("lot") * F.col("buckets"))).drop("buckets")
+    words = {name: F.when(holds, F.col("size")).otherwise(0) for name, holds in counted.items()}
 
-    def before(window: Window) -> Column:
+    def before(values: Column, window: WindowSpec) -> Column:
         running = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return F.sum("size").over(running) - F.col("size")
+        return F.sum(values).over(running) - values
 
-    totals = dealt.groupBy("source", "bucket").agg(F.sum("size").alias("size"))
-    starts = totals.withColumn("start", before(Window.partitionBy("source").orderBy("bucket")))
+    totals = dealt.groupBy("source", "bucket").agg(*(F.sum(words[n]).alias(n) for n in words))
+    in_source = Window.partitionBy("source").orderBy("bucket")
+    offsets = F.struct(*(before(F.col(name), in_source).alias(name) for name in words))
+    starts = totals.select("source", "bucket", offsets.alias("start"))
     dealt = join_on(dealt, starts, ["source", "bucket"], "inner", nulls_match=True)
-    within = before(Window.partitionBy("source", "bucket").orderBy(lot, *KEY))
-    return dealt.select("l.*", "r.start").withColumn("before", F.col("start") + within)
+    in_bucket = Window.partitionBy("source", "bucket").orderBy("lot", *KEY)
+    sums = {name: F.col("start")[name] + before(words[name], in_bucket) for name in words}
+    return dealt.select("l.*", "r.start").withColumns(sums).drop("start")
 
 
 def _by_source(rows: DataFrame, sources: DataFrame, how: str = "inner") -> DataFrame:

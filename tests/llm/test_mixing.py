@@ -1,3 +1,5 @@
+import random
+
 import pytest
 
 from batchload.llm.mixing import mix, plan_mix, schedules_in_turn
@@ -69,6 +71,42 @@ def test_a_source_ends_within_half_a_document_of_its_target(spark):
     assert abs(sum(row.taken for row in plan) - plan[0].target) <= max(row.size for row in plan) / 2
 
 
+@pytest.mark.parametrize("budget", [0.3, 1.5, 1.9])
+def test_short_documents_make_up_for_long_ones(spark, budget):
+    draw = random.Random(0)
+    sizes = {
+        "one giant": [6_000, *[20] * 400],
+        "few": [2**n for n in range(12)],
+        None: [round(draw.lognormvariate(4, 1.3)) for _ in range(50)],
+        "halves": [3_000, 3_000, *[15] * 300],
+    }
+    sized = [(source, size) for source in sizes for size in sizes[source]]
+    rows = [(n, prose(n, size), source) for n, (source, size) in enumerate(sized)]
+    weights = schedules(spark, *((source, [sum(sizes[source])]) for source in sizes))
+    plan = plan_mix(documents(spark, rows, SOURCE), weights, budget).collect()
+
+    for source, words in zip(sizes, map(sum, sizes.values())):
+        taken = sum(row.taken for row in plan if row.source == source)
+        assert taken == pytest.approx(budget * words, abs=words / 400)
+    assert {len(row.positions) for row in plan if row.size} == {int(budget), int(budget) + 1}
+    assert all(0 < position < 1 for row in plan for position in row.positions)
+
+
+def test_long_and_short_documents_are_about_as_likely_to_be_taken(spark):
+    rows = [(n, "x " * (20 if n % 4 == 0 else 2), f"source {n // 120}") for n in range(2_400)]
+    docs = documents(spark, rows, SOURCE)
+    plan = plan_mix(docs, schedules_in_turn(docs, [[1]]), budget=0.4).collect()
+    for size in (2, 20):
+        taken = [row.taken > 0 for row in plan if row.size == size]
+        assert sum(taken) / len(taken) == pytest.approx(0.4, abs=0.1)
+
+
+def test_a_lone_document_is_taken_as_often_as_comes_nearest(spark):
+    docs = documents(spark, [(1, prose(1, 100), "a"), (2, prose(2, 100), "b")], SOURCE)
+    plan = plan_mix(docs, schedules(spark, ("a", [14]), ("b", [16])), budget=1.5)
+    assert_rows(plan.select("doc_id", "taken"), [(1, 100), (2, 200)])
+
+
 def test_an_empty_table_gives_an_empty_mix(spark):
     docs = documents(spark, [], SOURCE)
     assert mix(docs, schedules_in_turn(docs, [[1]])).collect() == []
