@@ -23,23 +23,26 @@ class KeyFilter:
     """Answers whether a 64-bit hash may be among given ones. It never misses one.
 
     It errs on under 1% of other keys while it has two bytes per key. With more keys than that it
-    stays within ``max_bytes`` and errs more often, which costs callers work but never a result.
+    ``is_overfull``: it stays within ``MAX_FILTER_BYTES`` and errs more often, which costs callers
+    work but never a result.
     """
 
     slots: Broadcast
+    is_overfull: bool
 
     @classmethod
-    def of(cls, keys: DataFrame, max_bytes: int = MAX_FILTER_BYTES) -> KeyFilter:
+    def of(cls, keys: DataFrame) -> KeyFilter:
         """The filter for the column ``key``, whose values should be distinct."""
         watched, observation = observed(keys.select("key"))
         keys = checkpoint(watched)
-        size = min(observation.get["rows"] // _KEYS_PER_SLOT + 1, max_bytes // 8)
+        needed = observation.get["rows"] // _KEYS_PER_SLOT + 1
+        size = min(needed, MAX_FILTER_BYTES // 8)
         bits = " | ".join(f"shiftleft(1L, int(shiftright(key, {by}) & 63))" for by in _SHIFTS)
         slot = F.col("key").bitwiseAND(0xFFFFFFFF) % size
         filled = keys.groupBy(slot.cast("int").alias("slot")).agg(F.bit_or(F.expr(bits))).toArrow()
         slots = np.zeros(size, np.int64)
         slots[filled[0].to_numpy()] = filled[1].to_numpy()
-        return cls(keys.sparkSession.sparkContext.broadcast(slots))
+        return cls(keys.sparkSession.sparkContext.broadcast(slots), size < needed)
 
     def may_hold(self, keys: np.ndarray) -> np.ndarray:
         slots = self.slots.value
