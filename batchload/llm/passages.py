@@ -87,18 +87,22 @@ def recurring_stretches(rows: DataFrame, window: int, gram: int) -> DataFrame:
     """
     regions = _recurring_regions(rows, window, gram)
     regions = checkpoint(regions.withColumn("region", F.monotonically_increasing_id()))
-    passages = regions.select("region", F.inline("passages"))
+    passages = regions.select("region", "copies", F.inline("passages"))
     place = F.xxhash64("region", F.floor(F.col("first") / _PLACE_WORDS))
     merges = F.lit(gram == window) | (F.count("*") <= _FEW_PASSAGES)
     group = F.when(merges, F.min(place)).otherwise(F.col("anchor"))
-    groups = checkpoint(passages.groupBy("anchor").agg(group.alias("group")))
+    # The filter lets more single anchors through as the corpus grows. They get no group here.
+    groups = passages.groupBy("anchor").agg(F.when(F.sum("copies") > 1, group).alias("group"))
+    groups = checkpoint(groups.where("group IS NOT NULL"))
+    opens = "filter(all, (p, i) -> i = 0 OR p.group IS DISTINCT FROM all[i - 1].group) AS opens"
     openings = (
-        passages.join(groups.hint("merge"), "anchor")
+        passages.join(groups.hint("merge"), "anchor", "left")
         .select("region", F.struct("first", "group").alias("passage"))
         .repartition("region")
         .groupBy("region")
         .agg(F.sort_array(F.collect_list("passage")).alias("all"))
-        .selectExpr("region", "filter(all, (p, i) -> i = 0 OR p.group != all[i - 1].group) opens")
+        .where("exists(all, p -> p.group IS NOT NULL)")
+        .selectExpr("region", opens)
     )
     stretches = f"""inline(transform(opens, (p, i) -> struct(
         start + p.first AS start,
@@ -112,6 +116,7 @@ def recurring_stretches(rows: DataFrame, window: int, gram: int) -> DataFrame:
         # Passing through a generator keeps the split from being repeated for every stretch.
         .withColumn("words", F.explode(F.array(F.split("text", " "))))
         .selectExpr(*rows.drop("text").columns, stretches)
+        .where("group IS NOT NULL")
         .withColumn("digest", F.unhex(F.md5("text")))
     )
 

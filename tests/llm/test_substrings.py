@@ -6,11 +6,12 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from batchload.llm.passages import anchor_words, recurring_stretches
 from batchload.llm.substrings import remove_repeated_spans
 from batchload.llm.suffix_automaton import RepeatAutomaton
 from batchload.llm.words import Words
 from tests.llm.corpus import documents, identified, prose, with_odd_rows, words_of
-from tests.support import assert_rows
+from tests.support import assert_rows, frame
 
 
 def windows(words, length):
@@ -59,6 +60,19 @@ def test_spans_equal_those_of_all_windows(spark, rows, length, shard_words, broa
     assert_rows(found, brute_force(identified(rows), length))
 
 
+def test_an_overfull_filter_changes_no_span(spark, rows, overfull_filters):
+    found = remove_repeated_spans(documents(spark, rows), 35, 3_000, 600)
+    assert_rows(found, brute_force(identified(rows), 35))
+
+
+def test_text_that_occurs_once_reaches_no_shard(spark, overfull_filters):
+    shared = prose(0, 3_000)
+    texts = [shared, shared, *(prose(n, 300) for n in range(1, 20))]
+    rows = frame(spark, "id int, text string", *enumerate(texts)).selectExpr("*", "1L AS copies")
+    stretches = recurring_stretches(rows, 35, anchor_words(35))
+    assert_rows(stretches.select("id").distinct(), [(0,), (1,)])
+
+
 def test_an_empty_table_has_no_spans(spark):
     assert remove_repeated_spans(documents(spark, [])).collect() == []
 
