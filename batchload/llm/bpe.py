@@ -95,6 +95,7 @@ def shared_chunks(docs: DataFrame, chunk_bytes: int = 512) -> DataFrame:
     """The chunks that several ids hold: document ``KEY``, byte ``start`` and ``end``, and ``text``.
 
     Only hashes are shuffled to find them. A few other chunks slip through the filter with them.
+    Where there are too many hashes for a filter, a join sorts those out before they cost more.
     """
     rows = texts(docs)
 
@@ -104,7 +105,8 @@ def shared_chunks(docs: DataFrame, chunk_bytes: int = 512) -> DataFrame:
 
     holders = map_texts(rows, hashes, "doc_id bigint, key bigint").groupBy("key")
     in_several = (F.min("doc_id") < F.max("doc_id")).alias("in_several")
-    shared = KeyFilter.of(holders.agg(in_several).where("in_several"))
+    keys = checkpoint(holders.agg(in_several).where("in_several").select("key"))
+    shared = KeyFilter.of(keys)
 
     def uses(block: pa.RecordBatch) -> Columns:
         chunks = _Chunks.of(block["text"], chunk_bytes)
@@ -113,9 +115,13 @@ def shared_chunks(docs: DataFrame, chunk_bytes: int = 512) -> DataFrame:
             "start": chunks.starts[wanted],
             "end": chunks.ends[wanted],
             "text": chunks.texts.filter(wanted),
+            "key": chunks.keys[wanted],
         }
 
-    return map_texts(rows, uses, f"{KEY_COLUMNS}, start int, end int, text binary")
+    passed = map_texts(rows, uses, f"{KEY_COLUMNS}, start int, end int, text binary, key bigint")
+    if shared.is_overfull:
+        passed = passed.join(keys.hint("merge"), "key", "left_semi")
+    return passed.drop("key")
 
 
 @dataclass(frozen=True)

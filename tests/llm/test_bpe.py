@@ -68,6 +68,16 @@ def test_a_passage_is_cut_alike_wherever_it_stands(spark):
     assert sum(len(use.text) for use in uses) > 4.5 * distinct
 
 
+def test_an_overfull_filter_changes_no_id(spark, rows, overfull_filters):
+    assert_round_trip(spark, rows, path_of(FILES[0]))
+
+
+def test_an_overfull_filter_passes_on_no_unshared_chunk(spark, overfull_filters):
+    rows = [(n, prose(max(n, 1), 3_000)) for n in range(6)]
+    uses = bpe.shared_chunks(documents(spark, rows))
+    assert_rows(uses.select("doc_id").distinct(), [(0,), (1,)])
+
+
 def test_byte_level_ids_decode_to_the_text(spark):
     path, texts = path_of("byte_bpe_50k.json"), [*ODD_TEXTS, AWKWARD]
     tokenizer = Tokenizer.from_file(path)
