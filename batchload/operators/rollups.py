@@ -1,7 +1,7 @@
 """Roll-ups over time.
 
 Every one aggregates before it shuffles, so a hot tag or period costs one row per task. Gaps are
-filled afterwards, by joining the aggregate to a generated grid.
+filled afterwards, from the aggregate alone.
 """
 
 from __future__ import annotations
@@ -10,12 +10,11 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from batchload.functions.columns import column
 from batchload.functions.periods import EPOCH, GRAINS, floor_time, known_zone, moment
-from batchload.operators.joins import join_on
 
 _BUCKETS_PER_ARRAY = 4096
 # 2**14 registers: a standard error of 0.8% in at most 16 KiB.
@@ -58,18 +57,14 @@ def time_buckets(
 
     count = -((first - span.end) // width) if span.start < span.end else 0
     if tags:
-        grid = _repeat(filled.select(*tags).distinct(), count, "_bucket")
+        gapless = _with_empty_buckets(filled, tags, list(measures), count)
     else:
-        grid = rows.sparkSession.range(count).toDF("_bucket")
+        gapless = rows.sparkSession.range(count).toDF("_bucket").join(filled, "_bucket", "left")
 
-    start = moment(first) + step * F.col("l._bucket")
+    start = moment(first) + step * F.col("_bucket")
     # Of Spark's aggregates, the counts are the ones that can never be null.
     counts = [name for name in measures if not filled.schema[name].nullable]
-    return (
-        join_on(grid, filled, [*tags, "_bucket"], "left", nulls_match=True)
-        .select(*(f"l.{tag}" for tag in tags), start.alias("bucket_start"), *measures)
-        .fillna(0, counts)
-    )
+    return gapless.select(*tags, start.alias("bucket_start"), *measures).fillna(0, counts)
 
 
 def calendar_levels(
@@ -167,12 +162,26 @@ def _periods(time: str, grains: Sequence[str]) -> list[Column]:
     ]
 
 
-def _repeat(rows: DataFrame, count: int, name: str) -> DataFrame:
-    """Each row ``count`` times, numbered from 0. Long runs are cut up and spread over tasks."""
-    last = F.lit(max(count - 1, 0)).cast("bigint")
-    firsts = F.sequence(F.lit(0), last, F.lit(_BUCKETS_PER_ARRAY))
-    pieces = rows.withColumn("_first", F.explode(firsts))
+def _with_empty_buckets(
+    filled: DataFrame, tags: Sequence[str], measures: Sequence[str], count: int
+) -> DataFrame:
+    """All ``count`` buckets of each combination of tags, with null measures in the added ones.
+
+    A filled bucket brings the empty ones after it, and the first also those before it. Long gaps
+    are cut up and spread over tasks.
+    """
+    in_order = Window.partitionBy(*tags).orderBy("_bucket")
+    first = F.when(F.lag("_bucket").over(in_order).isNull(), 0).otherwise(F.col("_bucket"))
+    last = F.coalesce(F.lead("_bucket").over(in_order), F.lit(count)) - 1
+    runs = filled.withColumns({"_first": first, "_last": last})
+    firsts = F.sequence("_first", "_last", F.lit(_BUCKETS_PER_ARRAY))
+    pieces = runs.withColumn("_first", F.explode(firsts))
     if count > _BUCKETS_PER_ARRAY:
-        pieces = pieces.repartition(rows.sparkSession.sparkContext.defaultParallelism)
-    numbers = F.sequence("_first", F.least(F.col("_first") + _BUCKETS_PER_ARRAY - 1, last))
-    return pieces.withColumn(name, F.explode(numbers)).drop("_first")
+        pieces = pieces.repartition(filled.sparkSession.sparkContext.defaultParallelism)
+    numbers = F.sequence("_first", F.least(F.col("_first") + _BUCKETS_PER_ARRAY - 1, "_last"))
+    is_filled = F.col("_number") == F.col("_bucket")
+    return pieces.withColumn("_number", F.explode(numbers)).select(
+        *tags,
+        F.col("_number").alias("_bucket"),
+        *(F.when(is_filled, column(name)).alias(name) for name in measures),
+    )

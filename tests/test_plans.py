@@ -61,6 +61,7 @@ def test_batch_filters_reach_the_scan(spark, data_dir):
         (history.history_runs, 1),
         (history.history_last_ended, 1),
         (rollups.rollup_by_tag, 1),
+        (rollups.rollup_buckets_by_tag, 2),
         (audits.arrival_delay_percentiles, 1),
     ],
     ids=lambda value: getattr(value, "__name__", None),
@@ -71,6 +72,10 @@ def test_jobs_stay_in_the_jvm_and_shuffle_no_more_than_they_must(spark, data_dir
     assert len(re.findall(r"\bExchange ", plan)) == shuffles
 
 
+def test_gaps_are_filled_without_reading_the_source_again(spark, data_dir):
+    assert physical_plan(rollups.rollup_buckets_by_tag(spark, data_dir)).count("FileScan") == 1
+
+
 def test_winners_are_reduced_before_the_shuffle(skewed):
     before_shuffle = physical_plan(latest_per_key(skewed, "key", "value")).partition("Exchange")[2]
     assert "partial_max_by" in before_shuffle
