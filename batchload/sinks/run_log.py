@@ -115,7 +115,8 @@ class RunLog:
 
         Hashing and sorting first makes a retried task hand out the same ids again.
         """
-        highest = self.read().agg(F.max("run_id")).first()[0] if self.table.version.folders else 0
+        states = self.table.read()
+        highest = states.agg(F.max("run_id")).first()[0] if self.table.version.folders else 0
         tasks = runs.sparkSession.sparkContext.defaultParallelism
         identity = ("job_id", "batch", "request_id")
         position = F.monotonically_increasing_id() % _IDS_PER_TASK
