@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import itertools
 import json
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
@@ -35,6 +35,8 @@ from batchload.schema import TIME, Schema, column_types
 from batchload.sources.rows import empty_rows
 from batchload.storage import FileSystem, observed, unique_name
 
+SMALL_FOLDER_BYTES = 32 << 20
+
 _LABEL = "table_partition"
 
 
@@ -208,12 +210,9 @@ class Table:
         self._publish(change.version.followed_by(change.folders, increment))
 
     def compact(self, max_folders: int = 1) -> None:
-        """Rewrite the partitions that small loads have spread over more than ``max_folders``."""
+        """Merge the small folders of every partition that has over ``max_folders`` of them."""
         with self.change() as change:
-            pieces = Counter(change.folders.values())
-            if scattered := {label for label, count in pieces.items() if count > max_folders}:
-                change.drop(scattered)
-                change.insert(change.read(scattered).hint("rebalance"))
+            change.compact(set(change.folders.values()), max_folders)
 
     def unused_folders(self) -> list[str]:
         """The output of loads that is no part of the table. Ask only while no load is running."""
@@ -251,22 +250,18 @@ class Snapshot:
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """All rows, or at least those of ``partitions``."""
-        spark, columns = self._table.spark, self.version.columns
-        paths = [
-            f"{self._table.path}/{folder}" if folder.startswith("data/") else folder
-            for folder in self.version.folders_of(partitions)
-        ]
-        return spark.read.schema(columns).parquet(*paths) if paths else empty_rows(spark, columns)
+        return self._read_folders(self.version.folders_of(partitions))
 
     def partitions_of(self, rows: DataFrame) -> set[str] | None:
-        """The labels of the partitions that ``rows`` fall in, or ``None`` if none could be skipped.
+        """The stored partitions that ``rows`` fall in, or ``None`` if none could be skipped.
 
-        Only these labels, one per folder name, come back from the executors.
+        Only labels of the table's own folders come back from the executors, whatever ``rows`` hold.
         """
         if not self.can_skip_folders:
             return None
-        labels = rows.select(self.version.partitioning.label()).distinct()
-        return {label for (label,) in labels.collect()}
+        stored = ", ".join(map(repr, sorted(set(self.version.folders.values()) - {None})))
+        labels = rows.select(self.version.partitioning.label().alias(_LABEL)).distinct()
+        return {label for (label,) in labels.where(f"{_LABEL} IN ({stored})").collect()}
 
     def partitions_of_batch(
         self, batch: Batches, partition_columns: PartitionColumns = None
@@ -281,6 +276,14 @@ class Snapshot:
             return self.partitions_of(wanted)
         return self.partitions_of(in_batch(self.read(), batch, partition_columns))
 
+    def _location(self, folder: str) -> str:
+        return f"{self._table.path}/{folder}" if folder.startswith("data/") else folder
+
+    def _read_folders(self, folders: Collection[str]) -> DataFrame:
+        spark, columns = self._table.spark, self.version.columns
+        paths = [self._location(folder) for folder in folders]
+        return spark.read.schema(columns).parquet(*paths) if paths else empty_rows(spark, columns)
+
 
 class Change(Snapshot):
     """An unpublished change. Reads still see the version on which it is based."""
@@ -296,6 +299,25 @@ class Change(Snapshot):
         for folder in self.version.folders_of(partitions):
             self.folders.pop(folder, None)
 
+    def written_partitions(self) -> set[str | None]:
+        """The labels of the partitions to which this change has added a folder."""
+        return {self.folders[folder] for folder in self.folders.keys() - self.version.folders}
+
+    def compact(self, partitions: Collection[str | None], max_folders: int) -> None:
+        """Merge the small folders of each of ``partitions`` that has over ``max_folders`` of them.
+
+        Large folders are left alone, so the rows rewritten do not grow with the table.
+        """
+        pieces, small = Counter(self.folders.values()), defaultdict(list)
+        for folder, label in self.folders.items():
+            is_scattered = label in partitions and pieces[label] > max_folders
+            if is_scattered and self._files.size(self._location(folder)) < SMALL_FOLDER_BYTES:
+                small[label].append(folder)
+        if merged := [f for group in small.values() if len(group) > max_folders for f in group]:
+            for folder in merged:
+                del self.folders[folder]
+            self.insert(self._read_folders(merged).hint("rebalance"))
+
     def insert(self, rows: DataFrame, **metrics: Column) -> dict[str, Any]:
         """Add ``rows``, and return their number and any further aggregates over them.
 

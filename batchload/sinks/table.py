@@ -25,11 +25,14 @@ from batchload.storage import scratch_folder
 class TableSink(StrategySink):
     """Loads ``table`` all or nothing.
 
-    See ``StrategySink`` for the settings, and ``MergeRule`` for ``accumulate``.
+    See ``StrategySink`` for the settings, and ``MergeRule`` for ``accumulate``. A load that finds
+    more than ``max_small_folders`` in a partition also merges those, so that a stream or a history
+    does not gain a folder for every write.
     """
 
     table: Table
     accumulate: Mapping[str, str] = field(default_factory=dict, kw_only=True)
+    max_small_folders: int = field(default=32, kw_only=True)
 
     @property
     def name(self) -> str:
@@ -61,6 +64,7 @@ class TableSink(StrategySink):
                 loaded = self._merge(change, incoming, scratch)
             else:
                 loaded = self._insert(change, incoming, batch, within)
+            change.compact(change.written_partitions(), self.max_small_folders)
         return LoadResult.of_input(loaded if before_hook is None else before_hook, self.name)
 
     @property

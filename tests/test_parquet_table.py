@@ -8,6 +8,7 @@ from pyspark import TaskContext
 from batchload import INTEGER, TIME, Partitioning, Schema, Table, TableSink
 from batchload.errors import ConcurrentLoadError, SchemaError
 from batchload.operators.merge import MergeRule, matched
+from batchload.sinks import parquet_table
 from batchload.sinks.parquet_table import Increment
 from tests.support import assert_rows, frame, physical_plan
 
@@ -132,6 +133,34 @@ def test_compaction_merges_only_scattered_partitions(spark, tmp_path):
     assert_rows(table.read(), rows)
 
 
+@pytest.mark.parametrize("partitioning", [Partitioning("day"), None], ids=["by day", "whole"])
+def test_many_small_appends_leave_few_folders(spark, tmp_path, partitioning):
+    table = Table.ensure(spark, str(tmp_path), SCHEMA.struct, partitioning)
+    rows = [(DAYS[0], number, 0) for number in range(5)]
+    for number, row in [*enumerate(rows), (4, rows[4])]:
+        load(table, "insert_append", [row], increment=Increment("s", number), max_small_folders=2)
+        assert len(table.version.folders) <= 2
+    assert table.version.number == len(rows)
+    assert_rows(table.read(), rows)
+
+
+def test_compaction_leaves_large_folders_alone(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(parquet_table, "SMALL_FOLDER_BYTES", 10_000)
+    table = Table.ensure(spark, str(tmp_path), SCHEMA.struct)
+    load(table, "insert_append", [(DAYS[0], number, number) for number in range(5_000)])
+    large = set(table.version.folders)
+    for number in (-1, -2):
+        load(table, "insert_append", [(DAYS[0], number, 0)], max_small_folders=1)
+    assert large < set(table.version.folders) and len(table.version.folders) == 2
+    assert table.read().count() == 5_002
+
+
+def test_only_the_labels_of_stored_partitions_are_gathered(spark, tmp_path):
+    days = spark.range(1, 5_000).selectExpr("timestamp_ntz'2024-03-01' + id * INTERVAL 1 DAY day")
+    stored = parquet_table.Snapshot(filled_table(spark, tmp_path))
+    assert stored.partitions_of(days) == {"2024-03-02", "2024-03-03"}
+
+
 _CHANGE = st.tuples(st.sampled_from([*DAYS, None]), st.integers(0, 4))
 
 
