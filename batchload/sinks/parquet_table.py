@@ -253,15 +253,19 @@ class Snapshot:
         return self._read_folders(self.version.folders_of(partitions))
 
     def partitions_of(self, rows: DataFrame) -> set[str] | None:
-        """The stored partitions that ``rows`` fall in, or ``None`` if none could be skipped.
+        """The labels of the partitions that ``rows`` fall in, or ``None`` if none could be skipped.
 
-        Only labels of the table's own folders come back from the executors, whatever ``rows`` hold.
+        Only these labels come back from the executors. Where the calendar does not keep them few,
+        those that the table has no folder for are left out.
         """
         if not self.can_skip_folders:
             return None
-        stored = ", ".join(map(repr, sorted(set(self.version.folders.values()) - {None})))
-        labels = rows.select(self.version.partitioning.label().alias(_LABEL)).distinct()
-        return {label for (label,) in labels.where(f"{_LABEL} IN ({stored})").collect()}
+        partitioning = self.version.partitioning
+        labels = rows.select(partitioning.label().alias(_LABEL)).distinct()
+        if partitioning.is_finer_than_days:
+            stored = ", ".join(map(repr, sorted(set(self.version.folders.values()) - {None})))
+            labels = labels.where(f"{_LABEL} IN ({stored})")
+        return {label for (label,) in labels.collect()}
 
     def partitions_of_batch(
         self, batch: Batches, partition_columns: PartitionColumns = None

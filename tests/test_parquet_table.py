@@ -156,9 +156,9 @@ def test_compaction_leaves_large_folders_alone(spark, tmp_path, monkeypatch):
 
 
 def test_only_the_labels_of_stored_partitions_are_gathered(spark, tmp_path):
-    days = spark.range(1, 5_000).selectExpr("timestamp_ntz'2024-03-01' + id * INTERVAL 1 DAY day")
-    stored = parquet_table.Snapshot(filled_table(spark, tmp_path))
-    assert stored.partitions_of(days) == {"2024-03-02", "2024-03-03"}
+    table = Table.ensure(spark, str(tmp_path), SCHEMA.struct, Partitioning("id", None))
+    load(table, "insert_append", [(DAYS[0], number, 0) for number in range(3)])
+    assert parquet_table.Snapshot(table).partitions_of(spark.range(1, 5_000)) == {"1", "2"}
 
 
 _CHANGE = st.tuples(st.sampled_from([*DAYS, None]), st.integers(0, 4))
