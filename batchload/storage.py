@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from typing import Any
 
@@ -17,6 +17,11 @@ from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# A task buffers one row group while it writes or reads, so groups of bulky rows are kept small.
+_SCRATCH_TABLE_OPTIONS = {"compression": "zstd", "parquet.block.size": 16 << 20}
+
+Store = Callable[[DataFrame], DataFrame]
+
 
 def unique_name(prefix: str) -> str:
     """A file or table name that no other run uses."""
@@ -141,3 +146,20 @@ def scratch_folder(spark: SparkSession) -> Iterator[str]:
     parent = shared_folder(spark).rstrip("/")
     with FileSystem(spark, parent).own_folder(parent) as folder:
         yield folder
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Store]:
+    """A stand-in for ``checkpoint`` whose results last only until the ``with`` block ends.
+
+    They are compressed Parquet tables, which suits rows with long texts: those take less room than
+    in a checkpoint, and a step that needs only the other columns does not read them.
+    """
+    with scratch_folder(spark) as folder:
+
+        def store(rows: DataFrame) -> DataFrame:
+            path = f"{folder}/{unique_name('table')}"
+            rows.write.options(**_SCRATCH_TABLE_OPTIONS).parquet(path)
+            return spark.read.schema(rows.schema).parquet(path)
+
+        yield store
