@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from batchload.llm.key_filter import KeyFilter
 from batchload.llm.tasks import Columns, map_texts, offsets_of, places_in_runs
 from batchload.llm.words import Words, gram_hashes
-from batchload.storage import checkpoint
+from batchload.storage import Store, checkpoint
 
 _LOW_BITS = np.uint64(0xFFFFFFFF)
 # Together these bound a group of merged passages: so many occurrences of so many words.
@@ -73,7 +73,9 @@ def anchor_words(window: int) -> int:
     return max(2 * window // 5, 1)
 
 
-def recurring_stretches(rows: DataFrame, window: int, gram: int) -> DataFrame:
+def recurring_stretches(
+    rows: DataFrame, window: int, gram: int, store: Store = checkpoint
+) -> DataFrame:
     """The parts of texts that may hold a repeat, in groups that keep equal windows together.
 
     Each of ``rows`` stands for some ``copies`` of a ``text``, which its other columns identify. A
@@ -84,9 +86,11 @@ def recurring_stretches(rows: DataFrame, window: int, gram: int) -> DataFrame:
     choose the same place, so their passages merge, and the words they share are not sent twice.
     Any other anchor is a group of its own, whose short passages have many exact copies. Anchors
     that are whole windows always merge: their stretches are pieces of that one place, and so few.
+
+    ``store`` keeps the tables that hold text, the result among them.
     """
     regions = _recurring_regions(rows, window, gram)
-    regions = checkpoint(regions.withColumn("region", F.monotonically_increasing_id()))
+    regions = store(regions.withColumn("region", F.monotonically_increasing_id()))
     passages = regions.select("region", "copies", F.inline("passages"))
     place = F.xxhash64("region", F.floor(F.col("first") / _PLACE_WORDS))
     merges = F.lit(gram == window) | (F.count("*") <= _FEW_PASSAGES)
@@ -110,7 +114,7 @@ def recurring_stretches(rows: DataFrame, window: int, gram: int) -> DataFrame:
         array_join(slice(words, p.first + 1,
             coalesce(get(opens, i + 1).first + {window - 1}, size(words)) - p.first), ' ') AS text
     )))"""
-    return checkpoint(
+    return store(
         regions.drop("passages")
         .join(openings.hint("merge"), "region")
         # Passing through a generator keeps the split from being repeated for every stretch.
@@ -124,7 +128,7 @@ def recurring_stretches(rows: DataFrame, window: int, gram: int) -> DataFrame:
 def distinct_stretches(stretches: DataFrame) -> DataFrame:
     """One row per ``group`` and ``digest``, with all ``copies``, the ``text`` and its ``words``."""
     distinct = stretches.groupBy("group", "digest", "text").agg(F.sum("copies").alias("copies"))
-    return checkpoint(distinct.withColumn("words", F.size(F.split("text", " "))))
+    return distinct.withColumn("words", F.size(F.split("text", " ")))
 
 
 def _recurring_regions(rows: DataFrame, window: int, gram: int) -> DataFrame:

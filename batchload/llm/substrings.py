@@ -29,7 +29,7 @@ from batchload.llm.suffix_automaton import RepeatAutomaton
 from batchload.llm.tasks import Columns, map_batches, sums_between
 from batchload.llm.words import Words
 from batchload.operators.joins import lookup_table
-from batchload.storage import checkpoint
+from batchload.storage import Store, checkpoint, scratch_tables
 
 _SPAN = "struct<start int, end int>"
 
@@ -52,18 +52,8 @@ def remove_repeated_spans(
     if min_words < 1:
         raise ValueError("min_words must be at least 1")
     rows, gram = texts(docs), anchor_words(min_words)
-    stretches = recurring_stretches(rows.withColumn("copies", F.expr("1L")), min_words, gram)
-    hot, crowded, ordinary = _divide(distinct_stretches(stretches), broadcast_words, shard_words)
-    automata = _broadcast_automata(_shards(hot, shard_words), min_words, gram)
-    repeats = _repeats_in_place(_shards(ordinary, shard_words), min_words)
-    if not crowded.isEmpty():
-        # A common phrase can anchor more different passages than a shard holds. Those are cut
-        # again, with each window as its own anchor.
-        wholes = checkpoint(crowded.selectExpr("digest AS whole", "copies", "text"))
-        parts = recurring_stretches(wholes, min_words, min_words)
-        in_parts = _repeats_in_place(_shards(distinct_stretches(parts), shard_words), min_words)
-        repeats = repeats.union(_merged(_placed(in_parts, parts, ["whole"]), "whole"))
-    found = checkpoint(_placed(repeats, stretches, KEY))
+    with scratch_tables(docs.sparkSession) as store:
+        automata, found = _match_reference(rows, min_words, shard_words, broadcast_words, store)
 
     def stream(block: pa.RecordBatch) -> Columns:
         words = Words.of(block["text"])
@@ -84,6 +74,30 @@ def remove_repeated_spans(
     return map_joined(rows, by_document, found, stream, schema)
 
 
+def _match_reference(
+    rows: DataFrame, min_words: int, shard_words: int, broadcast_words: int, store: Store
+) -> tuple[Broadcast, DataFrame]:
+    """The automata of the hot shards, and each document's repeated ``span`` in the other shards.
+
+    Neither depends on the copies of text that are handed to ``store`` on the way.
+    """
+    gram = anchor_words(min_words)
+    stretches = recurring_stretches(rows.withColumn("copies", F.expr("1L")), min_words, gram, store)
+    reference = store(distinct_stretches(stretches))
+    hot, crowded, ordinary = _divide(reference, broadcast_words, shard_words)
+    automata = _broadcast_automata(_shards(hot, shard_words), min_words, gram)
+    repeats = _repeats_in_place(_shards(ordinary, shard_words), min_words)
+    if not crowded.isEmpty():
+        # A common phrase can anchor more different passages than a shard holds. Those are cut
+        # again, with each window as its own anchor.
+        wholes = store(crowded.selectExpr("digest AS whole", "copies", "text"))
+        parts = recurring_stretches(wholes, min_words, min_words, store)
+        shards = _shards(store(distinct_stretches(parts)), shard_words)
+        in_parts = _repeats_in_place(shards, min_words)
+        repeats = repeats.union(_merged(_placed(in_parts, parts, ["whole"]), "whole"))
+    return automata, checkpoint(_placed(repeats, stretches, KEY))
+
+
 def _divide(
     reference: DataFrame, broadcast_words: int, shard_words: int
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
