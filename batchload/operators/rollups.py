@@ -73,8 +73,8 @@ def calendar_levels(
     """Per grain, period and tags: ``rows``, ``total`` and ``mean`` of ``value``, and ``members``.
 
     ``members`` is the exact number of distinct ``member`` values. The input is reduced once, to
-    one row per member and hour; with each member's hours together, all grains need no more shuffle
-    until the members are counted.
+    one row per member and hour. A member then counts only in its first hour of each period, so the
+    counts add up over hours as the totals do, and no task keeps a table of members for each grain.
     """
     level = rows.where(column(time).isNotNull()).select(
         floor_time(column(time), "hour").alias("_hour"),
@@ -86,18 +86,28 @@ def calendar_levels(
     )
     sums = [F.sum(name).alias(name) for name in ("rows", "measured", "total")]
     total_type = level.agg(*sums).schema["total"].dataType
-    hourly = level.groupBy("_hour", *tags, member).agg(*sums)
-    return (
-        hourly.repartition(*tags, member)
-        .select("*", F.inline(F.array(*_periods("_hour", GRAINS))))
-        .groupBy("grain", "period_start", *tags, member)
+    # No period crosses the turn of a year, so even the busiest member's window is a year of hours.
+    in_order = Window.partitionBy(member, *tags, F.year("_hour")).orderBy("_hour")
+    newcomers = {f"_new_in_{grain}": _new_members(member, grain) for grain in GRAINS}
+    hourly = (
+        level.groupBy("_hour", *tags, member)
         .agg(*sums)
+        .withColumn("_last_seen", F.lag("_hour").over(in_order))
+        .groupBy("_hour", *tags)
+        .agg(*sums, *_named(newcomers))
+    )
+    periods = [
+        period.withField("_new", F.col(name))
+        for period, name in zip(_periods("_hour", GRAINS), newcomers)
+    ]
+    return (
+        hourly.select("*", F.inline(F.array(*periods)))
         .groupBy("grain", "period_start", *tags)
         .agg(
             F.sum("rows").alias("rows"),
             F.sum("total").cast(total_type).alias("total"),
             F.expr("try_divide(double(sum(total)), sum(measured)) AS mean"),
-            F.count(member).alias("members"),
+            F.coalesce(F.sum("_new"), F.lit(0)).alias("members"),
         )
     )
 
@@ -162,6 +172,13 @@ def _periods(time: str, grains: Sequence[str]) -> list[Column]:
     ]
 
 
+def _new_members(member: str, grain: str) -> Column:
+    """Count the members whose ``_last_seen`` hour, if any, is before the period of ``_hour``."""
+    last_seen = F.col("_last_seen")
+    is_new = last_seen.isNull() | (last_seen < floor_time("_hour", grain))
+    return F.count(F.when(is_new, F.col(member)))
+
+
 def _with_empty_buckets(
     filled: DataFrame, tags: Sequence[str], measures: Sequence[str], count: int
 ) -> DataFrame:

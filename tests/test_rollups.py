@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from batchload.jobs.audits import arrival_delay_percentiles
 from batchload.jobs.rollups import rollup_distinct_approx
-from batchload.operators.rollups import TimeRange, by_tag, time_buckets
+from batchload.operators.rollups import TimeRange, by_tag, calendar_levels, time_buckets
 from tests.support import assert_rows, at, duckdb_over, frame, sample_data, write_source
 
 START = at("2024-03-10 01:59")
 SPAN = TimeRange("time", START, at("2024-03-10 02:01:30"))
 MINUTE = timedelta(minutes=1)
+VISITS = "time timestamp_ntz, tag string, value int, member string"
 
 
 @pytest.fixture
@@ -44,6 +45,68 @@ def test_tags_are_labelled_with_the_start_of_the_range(points):
     )
 
 
+def rows_per_step(plan):
+    """How many rows each step of an executed plan put out."""
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        yield from rows_per_step(plan.executedPlan())
+    elif plan.nodeName().endswith("QueryStage"):
+        yield from rows_per_step(plan.plan())
+    elif plan.metrics().contains("numOutputRows"):
+        yield plan.metrics().apply("numOutputRows").value()
+    for number in range(plan.children().size()):
+        yield from rows_per_step(plan.children().apply(number))
+
+
+def test_members_are_not_copied_to_every_grain(spark):
+    visits = [(START, "red", 1, str(number)) for number in range(1_000)]
+    levels = calendar_levels(frame(spark, VISITS, *visits), "time", ["tag"], "value", "member")
+    assert [row.members for row in levels.collect()] == [1_000] * 5
+    assert max(rows_per_step(levels._jdf.queryExecution().executedPlan())) == len(visits)
+
+
+def test_a_member_counts_once_per_period_and_tag(spark):
+    visits = [
+        ("2023-12-31 23:59", "red", 1, "a"),
+        ("2024-01-01 00:00", "red", 2, "a"),
+        ("2024-01-01 00:00", "red", 2, "a"),
+        ("2024-01-01 00:30", "red", None, "b"),
+        ("2024-01-01 05:00", "red", 5, "a"),
+        ("2024-03-10 02:30", "red", 7, "a"),
+        ("2024-04-01 00:00", "red", 9, None),
+        ("2024-03-10 02:30", None, None, "a"),
+    ]
+    expected = [
+        ("hour", "2023-12-31 23:00", "red", 1, 1, 1.0, 1),
+        ("hour", "2024-01-01 00:00", "red", 3, 4, 2.0, 2),
+        ("hour", "2024-01-01 05:00", "red", 1, 5, 5.0, 1),
+        ("hour", "2024-03-10 02:00", "red", 1, 7, 7.0, 1),
+        ("hour", "2024-04-01 00:00", "red", 1, 9, 9.0, 0),
+        ("day", "2023-12-31", "red", 1, 1, 1.0, 1),
+        ("day", "2024-01-01", "red", 4, 9, 3.0, 2),
+        ("day", "2024-03-10", "red", 1, 7, 7.0, 1),
+        ("day", "2024-04-01", "red", 1, 9, 9.0, 0),
+        ("month", "2023-12-01", "red", 1, 1, 1.0, 1),
+        ("month", "2024-01-01", "red", 4, 9, 3.0, 2),
+        ("month", "2024-03-01", "red", 1, 7, 7.0, 1),
+        ("month", "2024-04-01", "red", 1, 9, 9.0, 0),
+        ("quarter", "2023-10-01", "red", 1, 1, 1.0, 1),
+        ("quarter", "2024-01-01", "red", 5, 16, 4.0, 2),
+        ("quarter", "2024-04-01", "red", 1, 9, 9.0, 0),
+        ("year", "2023-01-01", "red", 1, 1, 1.0, 1),
+        ("year", "2024-01-01", "red", 6, 25, 5.0, 2),
+        ("hour", "2024-03-10 02:00", None, 1, None, None, 1),
+        ("day", "2024-03-10", None, 1, None, None, 1),
+        ("month", "2024-03-01", None, 1, None, None, 1),
+        ("quarter", "2024-01-01", None, 1, None, None, 1),
+        ("year", "2024-01-01", None, 1, None, None, 1),
+    ]
+    rows = frame(spark, VISITS, *((at(time), *rest) for time, *rest in visits))
+    assert_rows(
+        calendar_levels(rows, "time", ["tag"], "value", "member"),
+        [(grain, at(start), *rest) for grain, start, *rest in expected],
+    )
+
+
 @pytest.fixture(scope="module", params=["sample", "crowded"])
 def readings_dir(request, spark, tmp_path_factory):
     """The sample, or groups large enough that the estimates cannot be exact."""
